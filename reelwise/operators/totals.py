@@ -1,0 +1,21 @@
+"""Stored tables of sums that are kept current by adding to them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwise.operators.skew import reusable
+from reelwise.sources.store import TableStore
+
+
+def plus_stored(
+    increments: DataFrame, store: TableStore, name: str, keys: Sequence[str]
+) -> DataFrame:
+    """The new sums of the non-null keys in ``increments``: the rows to upsert into the table."""
+    if not store.exists(name):
+        return increments
+    increments = reusable(increments)
+    stored = store.read(name).join(increments, list(keys), "left_semi")
+    sums = (F.sum(column).alias(column) for column in increments.drop(*keys).columns)
+    return increments.unionByName(stored).groupBy(*keys).agg(*sums)
