@@ -35,11 +35,18 @@ NEIGHBOURS = """neighbours AS (
     SELECT movie_id, film_id, max(similarity) AS similarity FROM movie_neighbours GROUP BY ALL
 )"""
 
-_IS_SOUND = "len(features) = 25 AND len([x FOR x IN features IF isfinite(x)]) = 25"
 
-MOVIE_VECTORS = f"movie_vectors AS (SELECT * FROM movie_factors WHERE {_IS_SOUND})"
+def _sound_vectors(table: str) -> str:
+    numbers = "[x FOR x IN t.features IF isfinite(x)]"
+    return f"""(
+        SELECT * REPLACE ({numbers} AS features) FROM {table} t
+        WHERE len(t.features) = 25 AND len({numbers}) = 25
+    )"""
+
+
+MOVIE_VECTORS = f"movie_vectors AS {_sound_vectors('movie_factors')}"
 
-VECTORS = f"user_vectors AS (SELECT * FROM user_factors WHERE {_IS_SOUND}), {MOVIE_VECTORS}"
+VECTORS = f"user_vectors AS {_sound_vectors('user_factors')}, {MOVIE_VECTORS}"
 
 COSINES = f"""{MOVIE_VECTORS}, directed AS (
     SELECT *, sqrt(list_dot_product(features, features)) AS norm FROM movie_vectors WHERE norm > 0

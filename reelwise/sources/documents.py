@@ -4,16 +4,15 @@ A field may be a number in one document and text in the next. So every field is
 VARIANT, which keeps the kind of each value, and the caller says which kinds it accepts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
 
 from reelwise.functions.numbers import plain_decimal, plain_integer
 
-_BROKEN = "_broken_line"
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _BROKEN}
+_MAX_FIELDS = 10_000
 
 
 def write_json_lines(lines: DataFrame, root: str, name: str) -> None:
@@ -36,17 +35,14 @@ def read_collection(
     """
     path, options = f"{root}/{name}", dict(options or {})
     if file_format == "json":
-        options = {**_STRICT_JSON, **options}
-        inferred = spark.read.options(**options).json(path).columns
         lines = spark.read.options(**options).text(path).where(_is_one_object(F.col("value")))
     else:
         table = spark.read.load(path, file_format, **options)
-        inferred, options = table.columns, _STRICT_JSON
-        lines = table.select(F.to_json(F.struct("*")).alias("value"))
-    fields = [field for field in dict.fromkeys([*inferred, *expected]) if field != _BROKEN]
-    schema = StructType([StructField(field, VariantType()) for field in fields])
-    document = F.from_json("value", schema.add(_BROKEN, "string"), options)
-    return lines.select(F.inline(F.array(document))).where(F.col(_BROKEN).isNull()).drop(_BROKEN)
+        lines, options = table.select(F.to_json(F.struct("*")).alias("value")), {}
+    fields = list(dict.fromkeys([*expected, *_infer_fields(lines)]))
+    parsed = F.from_json("value", "map<string, variant>", {"allowSingleQuotes": "false", **options})
+    documents = lines.select(F.explode(F.array(parsed)).alias("document")).dropna()
+    return documents.select(*(F.col("document")[field] for field in fields)).toDF(*_names(fields))
 
 
 def text_field(name: str) -> Column:
@@ -72,3 +68,23 @@ def _is_one_object(line: Column) -> Column:
     """Spark's reader would also unroll an array, and overlook whatever follows an object."""
     values_in_line = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
     return line.rlike(r"^\s*\{") & (values_in_line == 1)
+
+
+def _infer_fields(lines: DataFrame) -> list[str]:
+    """All top-level fields, the commonest first.
+
+    Spark's own inference stops at a single document that repeats a field or differs in case.
+    """
+    counts = lines.select(F.explode(F.json_object_keys("value")).alias("field")).groupBy("field")
+    fields = counts.count().orderBy(F.desc("count"), "field").take(_MAX_FIELDS + 1)
+    if len(fields) > _MAX_FIELDS:
+        raise ValueError(f"The collection has more than {_MAX_FIELDS} different fields")
+    return [row.field for row in fields]
+
+
+def _names(fields: Iterable[str]) -> Iterator[str]:
+    """Column names ignore case, so a rarer spelling of a field gets a number."""
+    spellings = Counter()
+    for field in fields:
+        spellings[field.lower()] += 1
+        yield field if spellings[field.lower()] == 1 else f"{field}#{spellings[field.lower()]}"
