@@ -57,7 +57,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), name)
 
     lower_draw = F.when(draw("low") <= draw("high"), F.col("low")).otherwise(F.col("high"))
-    offers = edges.select(F.explode(F.array("low", "high")).alias("node"), lower_draw.alias("offer"))
+    offers = edges.select(F.explode(F.array("low", "high")), lower_draw).toDF("node", "offer")
     return materialize(offers.groupBy("node").agg(F.min_by("offer", draw("offer")).alias("leader")))
 
 

@@ -5,8 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_CELLS_PER_PRODUCT = 1 << 20
-
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
@@ -22,7 +20,6 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def row_slices(rows: int, columns: int) -> Iterator[slice]:
-    """Cut ``rows`` so that each slice's product with ``columns`` vectors takes a few megabytes."""
-    step = max(1, _CELLS_PER_PRODUCT // max(columns, 1))
-    return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
+def slices(length: int, step: int) -> Iterator[slice]:
+    """Cut ``length`` places into runs of at most ``step``."""
+    return (slice(start, min(start + step, length)) for start in range(0, length, step))

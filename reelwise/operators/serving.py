@@ -67,6 +67,14 @@ def alive(writes: DataFrame, now: int, lifetime: int = LIST_LIFETIME) -> DataFra
     return latest(writes.where(F.col("written_at").between(now - lifetime + 1, now)), lifetime)
 
 
+def within_reach(
+    writes: DataFrame, askers: DataFrame, time: str, lifetime: int = LIST_LIFETIME
+) -> DataFrame:
+    """The stretch of a long log that can matter to ``askers``, as a filter that skips files."""
+    first, last = askers.agg(F.min(time), F.max(time)).first()
+    return writes.where(F.col("written_at").between((first or 0) - lifetime, last))
+
+
 def alive_at(
     askers: DataFrame,
     time: str,
@@ -86,7 +94,8 @@ def alive_at(
     seconds = F.array(written_at, period_start(written_at, lifetime) + lifetime)
     relevant = prune(writes.where(F.col("list_name").isin(*list_names)), askers, "user_id")
     timeline = (
-        relevant.select("user_id", F.explode(seconds).alias(time), "list_name", _write().alias("write"))
+        relevant.withColumn("write", _write())
+        .select("user_id", F.explode(seconds).alias(time), "list_name", "write")
         .unionByName(askers.select("user_id", time), allowMissingColumns=True)
         .groupBy("user_id", time)
         .agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelwise.defaults import CHART_LENGTH, NEIGHBOUR_ABOVE, SEED, SERVING_RANK
 from reelwise.functions.vectors import dot, unit
 from reelwise.operators import tiles
-from reelwise.operators.matrices import row_slices, to_lists, to_matrix
+from reelwise.operators.matrices import slices, to_lists, to_matrix
 from reelwise.operators.ranking import running_count
 from reelwise.operators.skew import reusable, skew_join
 from reelwise.sources.scratch import materialize
@@ -24,6 +24,7 @@ PAIR = ["movie_id", "film_id"]
 _BUCKET_SIZE = 1_024
 _MIN_HASH_BITS = 5
 _MAX_HASH_BITS = 20
+_HASHED_AT_ONCE = 256
 
 
 def all_pairs(
@@ -64,7 +65,7 @@ def most_pairs(
 
     def add_buckets(batches):
         for batch in batches:
-            for some in row_slices(len(batch), tables * bits):
+            for some in slices(len(batch), _HASHED_AT_ONCE):
                 rows = batch[some]
                 signs = (to_matrix(rows["features"]) @ planes > 0).reshape(-1, tables, bits)
                 buckets = signs @ (1 << np.arange(bits, dtype=np.int32))

@@ -16,14 +16,18 @@ _MAX_HOT_KEYS = 1_000
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for a broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+    return _size(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(rows)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` is computed from would fit in one broadcast."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(scans.apply(i)) for i in range(scans.size())) <= _broadcast_limit(rows)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` in a form that is cheap to read several times: written out, unless they are few."""
-    return rows if is_small(rows) else materialize(rows)
+    """``rows`` in a form that is cheap to read several times: written out, unless they are so."""
+    return rows if reads_little(rows) else materialize(rows)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -63,7 +67,7 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, left_semi or left_anti equi-join that spreads hot keys over many tasks.
 
-    If a side is small, Spark broadcasts it and no key is shuffled. Otherwise the rows of each hot
+    A small ``lookup`` is broadcast, and few ``facts`` need no care. Otherwise the rows of each hot
     key are salted into slices, and their partners are copied to every slice.
 
     ``like`` is a frame that is cheap to scan and has the keys in about the proportions of
@@ -73,7 +77,9 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti") or (many and how != "inner"):
         raise ValueError(f"Cannot salt a {'many-to-many ' if many else ''}{how} join")
     keys = list(keys)
-    if is_small(facts if like is None else like) or is_small(lookup):
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    if reads_little(facts if like is None else like):
         return facts.join(lookup, keys, how)
     if like is None:
         facts = like = materialize(facts)
@@ -89,15 +95,21 @@ def skew_join(
     return facts.join(lookup, [*keys, *salts], how).drop(*salts)
 
 
-def prune(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Shed rows whose key is not wanted, where that takes no shuffle; otherwise keep them all.
+def prune(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Shed rows whose keys are not wanted, where that takes no shuffle; otherwise keep them all.
 
     This lets a small batch of events or requests skip most of a large table before its shuffle.
     """
-    wanted = wanted.select(key)
-    if is_small(wanted) and not is_small(rows):
-        return rows.join(F.broadcast(wanted), key, "left_semi")
-    return rows
+    wanted = wanted.select(*keys)
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else rows
+
+
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:

@@ -11,13 +11,13 @@ tasks like any other work.
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelwise.operators.matrices import row_slices, to_matrix
 from reelwise.operators.ranking import top_k
+from reelwise.operators.skew import skew_join
+from reelwise.operators.tile_products import best_in_tile, similar_in_tile
 from reelwise.session import parallelism
 
 BLOCK_SIZE = 20_000
@@ -58,12 +58,13 @@ def similar_pairs(vectors: DataFrame, threshold: float, tiles: int) -> DataFrame
     copies = (
         vectors.withColumn("block", _block_of("id", F.col("blocks")))
         .withColumn("other", _each_block(F.col("blocks")))
-        .withColumns({"tile": F.shiftright(high * (high + 1), 1) + low, "side": F.sign(block - other)})
+        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+        .withColumn("side", F.sign(block - other))
         .drop("blocks", "block", "other")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _similar_in_tile(pa.Table.from_batches(batches).sort_by("id"), threshold)
+        yield from similar_in_tile(pa.Table.from_batches(batches), threshold)
 
     schema = "id bigint, other_id bigint, similarity double"
     return _by_tile(copies, tiles).applyInArrow(compare, schema)
@@ -75,14 +76,18 @@ def best_matches(
     """(id, rank, item_id, score): each query's ``k`` items with the highest dot product.
 
     Ties go to the lower item id. Both inputs also have ``other_blocks``, the ``blocks`` of the
-    other one. ``banned`` holds distinct pairs that may not match, shaped like ``queries`` but
-    with ``item_id`` in place of ``features``; each goes only to the one tile where it matters.
+    other one. ``banned`` holds pairs that may not match, shaped like ``queries`` but with one of
+    the items as ``item_id`` in place of ``features``. Each goes only to the one tile where it
+    matters, in an array that cannot outgrow a block.
     """
     blocks, other_blocks = F.col("blocks"), F.col("other_blocks")
     queries = queries.withColumn("other", _each_block(other_blocks))
+    queries = queries.withColumn("banned", F.array().cast("array<bigint>"))
     if banned is not None:
-        banned = banned.withColumn("other", _block_of("item_id", other_blocks))
-        queries = queries.unionByName(banned, allowMissingColumns=True)
+        item_block = _block_of("item_id", other_blocks).alias("other")
+        per_tile = banned.groupBy("group", "blocks", "other_blocks", "id", item_block)
+        bans = per_tile.agg(F.collect_set("item_id").alias("banned"))
+        queries = queries.unionByName(bans.withColumn("features", F.array()))
     queries = queries.withColumn("tile", _block_of("id", blocks) * other_blocks + F.col("other"))
     items = items.withColumn("other", _each_block(other_blocks))
     items = items.withColumn("tile", F.col("other") * blocks + _block_of("id", blocks))
@@ -90,7 +95,7 @@ def best_matches(
         _by_tile(rows.drop("blocks", "other_blocks", "other"), tiles) for rows in (queries, items)
     )
     winners = query_tiles.cogroup(item_tiles).applyInArrow(
-        lambda query_rows, item_rows: _best_in_tile(query_rows, item_rows, k),
+        lambda query_rows, item_rows: best_in_tile(query_rows, item_rows, k),
         "id bigint, item_id bigint, score double",
     )
     ranked = top_k(winners, ["id"], [F.desc("score"), "item_id"], k)
@@ -108,16 +113,17 @@ def best_of_all(
     item_blocks = block_count(items.count(), block_size)
     wanted = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / item_blocks)
     query_blocks = block_count(queries.count(), block_size, wanted)
-    queries = as_one_group(queries, "id", query_blocks, copies=item_blocks)
-    items = as_one_group(items, "id", item_blocks, copies=query_blocks)
     if banned is not None:
-        banned = banned.select(
+        item_ids = items.select(F.col("id").alias("item_id"))
+        banned = skew_join(banned, item_ids, ["item_id"], "left_semi", like=banned).select(
             F.lit(0).alias("group"),
             F.lit(query_blocks).alias("blocks"),
             F.lit(item_blocks).alias("other_blocks"),
             F.col("id").cast("bigint"),
             F.col("item_id").cast("bigint"),
         )
+    queries = as_one_group(queries, "id", query_blocks, copies=item_blocks)
+    items = as_one_group(items, "id", item_blocks, copies=query_blocks)
     return best_matches(
         queries.withColumn("other_blocks", F.lit(item_blocks)),
         items.withColumn("other_blocks", F.lit(query_blocks)),
@@ -141,74 +147,3 @@ def _by_tile(rows: DataFrame, tiles: int) -> GroupedData:
     task = F.pmod(F.hash("group") + F.col("tile"), F.lit(tasks)).cast("int")
     dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
     return dealt.groupBy("task", "group", "tile")
-
-
-def _similar_in_tile(tile: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
-    ids, side, vectors = tile["id"].to_numpy(), tile["side"].to_numpy(), to_matrix(tile["features"])
-    meetings = to_matrix(tile["met_before"]).T if "met_before" in tile.column_names else []
-    # Scaling by a power of two changes no digit, and keeps squares from overflowing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
-    lengths = np.linalg.norm(vectors, axis=1)
-    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    right_vectors, right_lengths = vectors[right].T, lengths[right]
-    for some in row_slices(len(left), len(right)):
-        cosines = vectors[left[some]] @ right_vectors
-        cosines /= np.outer(lengths[left[some]], right_lengths)
-        rows, columns = np.nonzero(cosines > threshold)
-        a, b = left[some][rows], right[columns]
-        kept = np.flatnonzero((side[a] != 0) | (a < b))
-        for meeting in meetings:
-            kept = kept[meeting[a[kept]] != meeting[b[kept]]]
-        if len(kept):
-            a, b = ids[a[kept]], ids[b[kept]]
-            similarity = np.minimum(cosines[rows[kept], columns[kept]], 1.0)
-            yield pa.record_batch(
-                [np.append(a, b), np.append(b, a), np.tile(similarity, 2)],
-                ["id", "other_id", "similarity"],
-            )
-
-
-def _best_in_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    banned = queries.filter(queries["features"].is_null()).sort_by("id")
-    queries = queries.filter(queries["features"].is_valid()).sort_by("id")
-    items = items.sort_by("id")
-    query_ids, item_ids = queries["id"].to_numpy(), items["id"].to_numpy()
-    if not len(queries) or not len(items):
-        return pa.table({"id": query_ids[:0], "item_id": item_ids[:0], "score": np.empty(0)})
-    query_vectors, item_vectors = to_matrix(queries["features"]), to_matrix(items["features"])
-    banned_rows, banned_columns = _banned_cells(banned, query_ids, item_ids)
-    twins, originals = _twins(item_vectors)
-    picks = []
-    for some in row_slices(len(queries), len(items)):
-        scores = query_vectors[some] @ item_vectors.T
-        # Identical items must tie exactly, wherever the matrix product has placed them.
-        scores[:, twins] = scores[:, originals]
-        here = slice(*np.searchsorted(banned_rows, [some.start, some.stop]))
-        scores[banned_rows[here] - some.start, banned_columns[here]] = -np.inf
-        rows = np.arange(len(scores))
-        for _ in range(k):
-            best = scores.argmax(axis=1)
-            picks.append(np.array([rows + some.start, best])[:, scores[rows, best] > -np.inf])
-            scores[rows, best] = -np.inf
-    rows, columns = np.hstack(picks)
-    # Summed from left to right, a score is the same to the last bit in every tile.
-    score = sum(x[rows] * y[columns] for x, y in zip(query_vectors.T, item_vectors.T))
-    return pa.table({"id": query_ids[rows], "item_id": item_ids[columns], "score": score})
-
-
-def _banned_cells(
-    banned: pa.Table, query_ids: np.ndarray, item_ids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    if not len(banned):
-        return np.empty(0, int), np.empty(0, int)
-    queries, items = banned["id"].to_numpy(), banned["item_id"].to_numpy()
-    present = np.isin(queries, query_ids) & np.isin(items, item_ids)
-    return np.searchsorted(query_ids, queries[present]), np.searchsorted(item_ids, items[present])
-
-
-def _twins(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that repeat an earlier row, and those earlier rows."""
-    whole_rows = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
-    _, first, inverse = np.unique(whole_rows, return_index=True, return_inverse=True)
-    twins = np.flatnonzero(first[inverse] != np.arange(len(vectors)))
-    return twins, first[inverse][twins]

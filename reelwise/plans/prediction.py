@@ -8,7 +8,7 @@ from reelwise.operators import evaluation, popularity, recommend
 from reelwise.operators.events import PAIR, accepted
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.ranking import sorted_by
-from reelwise.operators.ratings import seen, triples
+from reelwise.operators.ratings import triples
 from reelwise.operators.skew import skew_join
 from reelwise.plans.statistics import genre_membership
 from reelwise.sources.scratch import materialize
@@ -81,7 +81,7 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     model = stored_model(spark, data_dir)
     listed = FactorModel(model.users, model.movies.join(movies, "movie_id", "semi"), model.rank)
-    best = materialize(recommend.for_users(listed, seen=seen(ratings)))
+    best = materialize(recommend.for_users(listed, seen=ratings))
     titled = skew_join(best, movies.select("movie_id", "title"), ["movie_id"], like=best)
     return titled.select("user_id", "rank", "movie_id", "title", "score")
 

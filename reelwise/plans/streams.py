@@ -6,7 +6,7 @@ Run again on the same store, each takes up only what has arrived since.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.defaults import RECENT_LIST
-from reelwise.operators import heavy_hitters, similarity
+from reelwise.operators import heavy_hitters, online, similarity
 from reelwise.operators.ratings import newest, seen
 from reelwise.operators.serving import LIST_KEY, named
 from reelwise.plans.prediction import stored_model
@@ -174,5 +174,5 @@ def _ready_for_scoring(spark: SparkSession, data_dir: str, store: TableStore | N
     if not store.exists(scoring.RECENT):
         store.replace(scoring.RECENT, newest(ratings).drop("rated_at"))
     if not store.exists(scoring.NEIGHBOURS):
-        store.replace(scoring.NEIGHBOURS, similarity.strongest(neighbours))
+        store.replace(scoring.NEIGHBOURS, online.neighbour_lists(similarity.strongest(neighbours)))
     return store

@@ -1,6 +1,7 @@
 """Jobs that train, evaluate and update factor models."""
 
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from reelwise.operators.skew import skew_join
 from reelwise.session import side_by_side
 from reelwise.sources.scratch import materialize
 from reelwise.sources.store import TableStore
-from reelwise.sources.tables import read_table, read_tables
+from reelwise.sources.tables import read_table, read_tables, small_table
 
 __all__ = [
     "als_warm_start",
@@ -44,9 +45,23 @@ SMALL_MODEL = "small_model"
 SERVING_MODEL = "serving_model"
 WARM_MODEL = "warm_model"
 
+_TRIAL_SCHEMA = (
+    "factor_rank int, penalty double, scored_rows bigint, train_rmse double, test_rmse double, "
+    "baseline_rmse double, is_best boolean"
+)
+
+
+class _Trial(NamedTuple):
+    rank: int
+    penalty: float
+    scored_rows: int
+    train_rmse: float | None
+    test_rmse: float | None
+    baseline_rmse: float | None
+
 
 def store_test_results(ratings: DataFrame, store: TableStore, seed: int = SEED) -> DataFrame:
-    """Train on 80% of the ratings, and store predictions for the rest with a summary of the split."""
+    """Train on 80% of the ratings, and store predictions for the rest and the split's sizes."""
     training, held_out = split(ratings)
     with RatingMatrix(training) as matrix:
         model = matrix.fit(EVALUATION_RANK, seed=seed).model.save(store, HOLDOUT_MODEL)
@@ -145,7 +160,7 @@ def tune_als(
     training, held_out = split(read_table(spark, data_dir, "ratings"))
     held_out = materialize(held_out)
 
-    def trial(setting: tuple[int, float]) -> tuple:
+    def attempt(setting: tuple[int, float]) -> _Trial:
         rank, penalty = setting
         fit = matrix.fit(rank, penalty=penalty, seed=seed)
         (train_rmse,) = fit.progress.agg(F.max_by("rmse", "iteration")).first()
@@ -153,17 +168,12 @@ def tune_als(
         scored_rows, test_rmse, baseline_rmse = (
             fit.model.predict(held_out).agg(F.count("*"), *map(root_mean_square, errors)).first()
         )
-        return test_rmse, rank, penalty, scored_rows, train_rmse, baseline_rmse
+        return _Trial(rank, penalty, scored_rows, train_rmse, test_rmse, baseline_rmse)
 
     with RatingMatrix(training) as matrix:
-        trials = sorted(side_by_side(spark, trial, product(ranks, penalties)))
-    return spark.createDataFrame(
-        [(*result, place == 0) for place, result in enumerate(trials)],
-        "test_rmse double, factor_rank int, penalty double, scored_rows bigint, "
-        "train_rmse double, baseline_rmse double, is_best boolean",
-    ).select(
-        "factor_rank", "penalty", "scored_rows", "train_rmse", "test_rmse", "baseline_rmse", "is_best"
-    )
+        trials = side_by_side(spark, attempt, sorted(product(ranks, penalties)))
+    best = min(trials, key=lambda trial: trial.test_rmse or 0.0)
+    return small_table(spark, _TRIAL_SCHEMA, [(*trial, trial is best) for trial in trials])
 
 
 def predict_events_saved_model(

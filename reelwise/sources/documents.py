@@ -75,8 +75,8 @@ def _infer_fields(lines: DataFrame) -> list[str]:
 
     Spark's own inference stops at a single document that repeats a field or differs in case.
     """
-    counts = lines.select(F.explode(F.json_object_keys("value")).alias("field")).groupBy("field")
-    fields = counts.count().orderBy(F.desc("count"), "field").take(_MAX_FIELDS + 1)
+    uses = lines.select(F.explode(F.array_distinct(F.json_object_keys("value"))).alias("field"))
+    fields = uses.groupBy("field").count().orderBy(F.desc("count"), "field").take(_MAX_FIELDS + 1)
     if len(fields) > _MAX_FIELDS:
         raise ValueError(f"The collection has more than {_MAX_FIELDS} different fields")
     return [row.field for row in fields]

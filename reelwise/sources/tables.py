@@ -1,6 +1,11 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, under declared schemas."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
@@ -38,3 +43,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Scan several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A handful of Python rows under a DDL schema, as a table that Spark knows to be small."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))

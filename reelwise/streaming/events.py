@@ -50,7 +50,9 @@ def keep_trending_charts(
     return for_each_batch(hours.agg(F.count("*").alias("rating_count")), store, "trending", apply)
 
 
-def keep_hourly_errors(events: DataFrame, model: FactorModel, store: TableStore) -> DataStreamWriter:
+def keep_hourly_errors(
+    events: DataFrame, model: FactorModel, store: TableStore
+) -> DataStreamWriter:
     """Add each batch's events, predictions and squared errors to ``HOURLY_ERRORS``."""
     keys = ["hour_start"]
 

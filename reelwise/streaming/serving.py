@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelwise.defaults import HOUR, LIST_LIFETIME
+from reelwise.defaults import HOUR
 from reelwise.operators import list_store, serving
 from reelwise.operators.list_store import LISTS
 from reelwise.sources.store import TableStore
@@ -44,8 +44,7 @@ def answer_requests(
     """Answer each request once, and append what it was shown to ``REPLY_LOG``."""
 
     def apply(batch: Batch) -> None:
-        first, last = batch.rows.agg(F.min("requested_at"), F.max("requested_at")).first()
-        in_reach = writes.where(F.col("written_at").between(F.lit(first) - LIST_LIFETIME, last))
+        in_reach = serving.within_reach(writes, batch.rows, "requested_at")
         batch.append(REPLY_LOG, serving.shown(serving.replies(batch.rows, in_reach, movies)))
 
     return for_each_batch(requests, store, "requests", apply)

@@ -32,7 +32,8 @@ _GENRE_TEXTS = [
 ]
 _TAGS = [None, "", "  ", " Fun ", "fun", "FUN", "\tfun", "É", "e\u0301", "🎬", "\uff21", "a\nb"]
 _ODD_SENT_AT = ["", " 1719666721", "1719666721\n", "1719666721.5", "1719666721000", "-5", "٣", "0"]
-_ODD_ITEMS = ["", "null", " 5", "+5", "5\n", "007", "9" * 20, "5:", "5:null", "5:1:2", "5:1e0", "5:4"]
+_ODD_IDS = ["", "null", " 5", "+5", "5\n", "007", "9" * 20]
+_ODD_ITEMS = [*_ODD_IDS, "5:", "5:null", "5:1:2", "5:1e0", "5:4"]
 
 _CSV_FILES = {
     "ratings-00000.csv": [
@@ -112,10 +113,10 @@ def build() -> dict[str, list[tuple]]:
         for number, text in enumerate(texts, start=1)
     ]
     events = [draw.event(event_id) for event_id in range(1_500)]
+    listed = [movie for movie in MOVIES if movie % 9 and movie not in (3, 4)]
     tables = {
         "ratings": [draw.rating() for _ in range(3_000)] + [(GUEST, BLOCKBUSTER, 4.0, 5)] * 300,
-        "movies": [draw.catalogue_row(movie) for movie in MOVIES if movie % 9 and movie not in (3, 4)]
-        + [(3, None, None), (4, "Same", "War")],
+        "movies": [*map(draw.catalogue_row, listed), (3, None, None), (4, "Same", "War")],
         "genre_labels": [(genre,) for genre in GENRES],
         "movie_tags": [(*draw.rating()[:2], draw.choice(_TAGS), None) for _ in range(600)],
         "csv_lines": [(line_id, *line) for line_id, line in enumerate(lines)],
@@ -176,6 +177,7 @@ class _Draws(random.Random):
         centres = numbers.normal(size=(6, SERVING_RANK))[numbers.integers(6, size=len(ids))]
         vectors = (0.4 * centres + 0.25 * numbers.normal(size=centres.shape)).tolist()
         tail = vectors[0][1:]
-        vectors[:7] = [[0.0] * SERVING_RANK, [NAN, *tail], [INF, *tail], [None, *tail], tail, [], tail * 2]
+        vectors[:4] = [[0.0] * SERVING_RANK, [NAN, *tail], [INF, *tail], [None, *tail]]
+        vectors[4:7] = [tail, [], tail * 2]
         vectors[-7:] = [[2 * x for x in vectors[-1]]] * 7
         return list(zip(ids, vectors))
