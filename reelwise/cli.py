@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the offline stages on a folder of CSV files."""
+"""Run single jobs, or run the offline stages on a folder of CSV files and serve from them."""
 
 import argparse
 import inspect
@@ -20,6 +20,7 @@ from reelwise.plans import (
 )
 from reelwise.session import start_session
 from reelwise.sources.store import MissingTableError, TableStore
+from reelwise.sources.tables import read_table
 
 _PLANS = (
     ingest,
@@ -57,10 +58,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if "store" in options:
         options["store"] = TableStore(spark, args.store, args.store_format)
     try:
-        if args.command == "run":
-            result = JOBS[args.job](spark, args.data, **options)
-        else:
-            result = offline.run_stages(args.csv, stages=args.stages, **options)
+        result = _execute(spark, args, options)
     except (FileNotFoundError, MissingTableError) as missing:
         parser.exit(1, f"{missing}\n")
     if args.output:
@@ -69,6 +67,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(truncate=60)
 
 
+def _execute(spark: SparkSession, args: argparse.Namespace, options: dict) -> DataFrame:
+    if args.command == "offline":
+        return offline.run_stages(args.csv, stages=args.stages, **options)
+    if args.command == "serve":
+        return offline.serve(options["store"], read_table(spark, args.data, "user_requests"))
+    if args.command == "score":
+        return offline.score(options["store"], read_table(spark, args.data, "rating_events"))
+    return JOBS[args.job](spark, args.data, **options)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelwise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -87,7 +95,13 @@ def _parser() -> argparse.ArgumentParser:
     stages.add_argument("--now", required=True, type=int, help="the run's time in epoch seconds")
     stages.add_argument("--stages", nargs="+", choices=offline.STAGES, default=offline.STAGES)
 
-    for command in (run, stages):
+    serve = commands.add_parser("serve", help="answer user_requests from an offline run's lists")
+    score = commands.add_parser("score", help="score rating_events with an offline run's tables")
+    for command in (serve, score):
+        command.add_argument("--data", required=True, help="the folder of input tables")
+        command.add_argument("--store", required=True, help="the store of the offline run")
+
+    for command in (run, stages, serve, score):
         command.add_argument("--store-format", default="parquet", help="the store's file format")
         command.add_argument("--output", help="a new folder for the result (default: show it)")
     return parser

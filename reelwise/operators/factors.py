@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.defaults import SERVING_RANK
 from reelwise.functions.vectors import dot, is_vector
-from reelwise.operators.skew import prune, reads_little, skew_join
+from reelwise.operators.skew import is_small, prune, skew_join
 from reelwise.sources.store import TableStore
 
 
@@ -62,7 +62,7 @@ class FactorModel:
         # Users come first: theirs is the larger table, so its shuffle moves the narrow rows.
         users = self.users.select("user_id", F.col("features").alias("user_vector"))
         movies = self.movies.select("movie_id", F.col("features").alias("movie_vector"))
-        if how == "left" and not reads_little(users):
+        if how == "left" and not is_small(users):
             # Spark cannot broadcast the left side of a left join, however few the pairs are.
             users, movies = prune(users, pairs, "user_id"), prune(movies, pairs, "movie_id")
         rows = skew_join(pairs, users, ["user_id"], how, like=pairs)

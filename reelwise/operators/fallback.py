@@ -48,10 +48,10 @@ def popular_unseen(
         .where(mask != -1)
     )
     first_pages = top_k(open_pages, ["user_id"], ["page"], k).join(wanted, "user_id")
-    free_places = (
-        first_pages.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_PAGE_LENGTH - 1))))
-        .where(F.bit_get(mask, "bit") == 0)
-        .select("user_id", (page * _PAGE_LENGTH + F.col("bit")).alias("place"))
+    bits = F.sequence(F.lit(0), F.lit(_PAGE_LENGTH - 1))
+    first_free_bits = F.slice(F.filter(bits, lambda bit: F.bit_get(mask, bit) == 0), 1, k)
+    free_places = first_pages.withColumn("bit", F.explode(first_free_bits)).select(
+        "user_id", (page * _PAGE_LENGTH + F.col("bit")).alias("place")
     )
     chosen = top_k(free_places, ["user_id"], ["place"], k)
     return skew_join(chosen, chart, ["place"]).select("user_id", "rank", "movie_id")

@@ -10,7 +10,6 @@ from reelwise.defaults import CHART_LENGTH, DAY, HOUR
 from reelwise.functions.calendar import year_month
 from reelwise.functions.numbers import finite
 from reelwise.operators.ranking import top_k
-from reelwise.operators.skew import skew_join
 
 
 def most_rated_first() -> list[Column]:
@@ -73,24 +72,22 @@ def monthly_charts(ratings: DataFrame, movies: DataFrame, k: int = CHART_LENGTH)
     )
 
 
-def windows_holding(hour_start: Column) -> Column:
-    """The ends of the 24 day-long windows that hold an hour."""
-    return F.sequence(hour_start + HOUR, hour_start + DAY, F.lit(HOUR))
+def trending_charts(hourly: DataFrame, changed: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
+    """The ``k`` most-rated movies of every day-long window that holds a ``changed`` hour_start.
 
-
-def trending_charts(hourly: DataFrame, hours: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
-    """The ``k`` most-rated movies of every day-long window that holds one of ``hours``.
-
-    ``hourly`` is (hour_start, movie_id, rating_count). Only the hours inside those windows are
-    shuffled.
+    ``hourly`` is (hour_start, movie_id, rating_count). Only the hours inside those windows fan out
+    and are shuffled. Times have at most ten digits, so there are under three million hours, and
+    any set of them can be broadcast.
     """
-    window_end = F.col("window_end")
-    windows = hours.select(F.explode(windows_holding(F.col("hour_start"))).alias("window_end"))
-    members = windows.distinct().withColumn(
-        "hour_start", F.explode(F.sequence(window_end - DAY, window_end - HOUR, F.lit(HOUR)))
-    )
+    hour, end, step = F.col("hour_start"), F.col("window_end"), F.lit(HOUR)
+    windows_of_hour = F.explode(F.sequence(hour + HOUR, hour + DAY, step)).alias("window_end")
+    hours_of_window = F.explode(F.sequence(end - DAY, end - HOUR, step)).alias("hour_start")
+    windows = changed.select(hour).distinct().select(windows_of_hour).distinct()
+    hours = windows.select(hours_of_window).distinct()
     totals = (
-        skew_join(hourly, members, ["hour_start"], like=hourly)
+        hourly.join(F.broadcast(hours), "hour_start", "left_semi")
+        .select(windows_of_hour, "movie_id", "rating_count")
+        .join(F.broadcast(windows), "window_end", "left_semi")
         .groupBy("window_end", "movie_id")
         .agg(F.sum("rating_count").alias("rating_count"))
     )

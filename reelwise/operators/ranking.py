@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.operators.skew import hot_keys, is_small
+from reelwise.operators.skew import hot_keys, is_tiny
 from reelwise.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -41,7 +41,7 @@ def running_count(
         window = Window.partitionBy(*group).orderBy(*order)
         return F.count_if(step).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    if keys and (is_small(rows) or not hot_keys(rows, keys)):
+    if keys and (is_tiny(rows) or not hot_keys(rows, keys)):
         return rows.withColumn(name, count_within(*keys))
 
     ranges = materialize(

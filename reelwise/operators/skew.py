@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from reelwise.session import parallelism
 from reelwise.sources.scratch import materialize
 
+_TINY_SHARE = 0.1
 _SAMPLE_SHARE = 0.02
+_SLICES_PER_TASK = 4
 _MIN_SAMPLED_ROWS = 8
 _MAX_HOT_KEYS = 1_000
 
@@ -19,15 +21,14 @@ def is_small(rows: DataFrame) -> bool:
     return _size(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(rows)
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` is computed from would fit in one broadcast."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_size(scans.apply(i)) for i in range(scans.size())) <= _broadcast_limit(rows)
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from so little input that looking for hot keys would not pay."""
+    return _input_size(rows) <= _broadcast_limit(rows) * _TINY_SHARE
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` in a form that is cheap to read several times: written out, unless they are so."""
-    return rows if reads_little(rows) else materialize(rows)
+    """``rows`` in a form that is cheap to read again: written out, unless their input is small."""
+    return rows if _input_size(rows) <= _broadcast_limit(rows) else materialize(rows)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -47,7 +48,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if not counts:
         return {}
     total, *frequent = counts
-    slices_in_all = 2 * parallelism(rows.sparkSession)
+    slices_in_all = _SLICES_PER_TASK * parallelism(rows.sparkSession)
     slices = {
         key["fingerprint"]: math.ceil(slices_in_all * key["count"] / total["count"])
         for key in frequent
@@ -79,7 +80,7 @@ def skew_join(
     keys = list(keys)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if reads_little(facts if like is None else like):
+    if is_tiny(facts if like is None else like):
         return facts.join(lookup, keys, how)
     if like is None:
         facts = like = materialize(facts)
@@ -92,6 +93,9 @@ def skew_join(
     if hot_lookup:
         lookup, facts = _salt(lookup, facts, keys, hot_lookup, "_lookup_slice")
         salts.append("_lookup_slice")
+    if salts and is_small(facts):
+        # Broadcasting the facts would bring all slices of a key back together in one task.
+        facts = facts.hint("merge")
     return facts.join(lookup, [*keys, *salts], how).drop(*salts)
 
 
@@ -108,6 +112,11 @@ def _size(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def _input_size(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(scans.apply(place)) for place in range(scans.size()))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -30,6 +30,10 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def entry_count(self) -> int:
+        """How many files and folders this folder has, hidden ones included."""
+        return len(self._fs.listStatus(self._hadoop_path))
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 

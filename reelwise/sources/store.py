@@ -68,6 +68,7 @@ class TableStore:
         self.file_format = file_format
         self.options = dict(options or {})
         self._retention = retention
+        self._last_seen: dict[str, int] = {}
         self._written: set[str] = set()
         self._superseded: dict[str, deque[tuple[float, str]]] = defaultdict(deque)
 
@@ -79,8 +80,10 @@ class TableStore:
     def version(self, name: str, number: int | None = None) -> Version:
         """A completed version of a table, by default the newest; number 0 if there is none."""
         versions = Location(self.spark, self._path(name, "versions"))
-        files = [_file_name(number)] if number else versions.names()
-        return Version(**json.loads((versions / files[-1]).read_text())) if files else Version()
+        number = number or self._newest_number(versions)
+        if not number:
+            return Version()
+        return Version(**json.loads((versions / _file_name(number)).read_text()))
 
     def exists(self, name: str) -> bool:
         """Whether the table has a completed version."""
@@ -139,6 +142,16 @@ class TableStore:
             raise ValueError(f"'{name}' is not a table name")
         return f"{self.root}/{quote(name, safe='')}/{entry}"
 
+    def _newest_number(self, versions: Location) -> int:
+        """Count on from the version seen last, so that a stream need not list its whole past."""
+        number = self._last_seen.get(versions.path)
+        if not number or not (versions / _file_name(number)).exists():
+            number = max((int(file.removesuffix(".json")) for file in versions.names()), default=0)
+        while (versions / _file_name(number + 1)).exists():
+            number += 1
+        self._last_seen[versions.path] = number
+        return number
+
     def _scan(self, name: str, version: Version, folders: Sequence[str]) -> DataFrame:
         paths = [self._path(name, folder) for folder in folders]
         schema = StructType.fromJson(version.schema)

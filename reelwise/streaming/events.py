@@ -42,8 +42,7 @@ def keep_trending_charts(
 
     def apply(batch: Batch) -> None:
         batch.upsert(HOURLY_COUNTS, batch.rows, ["hour_start", "movie_id"])
-        touched = batch.rows.select("hour_start").distinct()
-        charts = popularity.trending_charts(store.read(HOURLY_COUNTS), touched, k)
+        charts = popularity.trending_charts(store.read(HOURLY_COUNTS), batch.rows, k)
         batch.upsert(TRENDING_CHARTS, charts, ["window_end", "rank"])
 
     hours = _valid_by_hour(events).groupBy("hour_start", "movie_id")
