@@ -13,7 +13,8 @@ from reelwise.sources.store import TableStore
 
 def sound_vectors(vectors: DataFrame, rank: int = SERVING_RANK) -> DataFrame:
     """The rows whose ``features`` are ``rank`` finite numbers. Others count as missing."""
-    return vectors.where(is_vector(F.col("features"), rank))
+    sound = vectors.where(is_vector(F.col("features"), rank))
+    return sound.withColumn("features", F.col("features").cast("array<double>"))
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,12 @@ class FactorModel:
     def from_tables(
         cls, users: DataFrame, movies: DataFrame, rank: int = SERVING_RANK
     ) -> "FactorModel":
-        """A model from vectors that came from elsewhere and may be damaged."""
-        return cls(sound_vectors(users, rank), sound_vectors(movies, rank), rank)
+        """A model from vectors that came from elsewhere and may be damaged.
+
+        The ids may also be called ``id``, as in the factors of Spark ML's ``ALSModel``.
+        """
+        users = sound_vectors(users.withColumnRenamed("id", "user_id"), rank)
+        return cls(users, sound_vectors(movies.withColumnRenamed("id", "movie_id"), rank), rank)
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> "FactorModel":

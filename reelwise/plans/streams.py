@@ -1,6 +1,7 @@
 """Jobs that run a stream over everything in an input table and return the table it maintains.
 
-Run again on the same store, each takes up only what has arrived since.
+Run again on the same store, each carries on where it stopped. The three jobs that score events
+are alternatives that keep the same tables, so each needs a store of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,7 +115,8 @@ def serving_store_stream(
 ) -> DataFrame:
     """Apply a stream of list writes to the list store, as upserts that live for 24 hours."""
     store = store or TableStore.temporary(spark)
-    drain(serving.keep_lists(read_stream(store, data_dir, "list_writes"), store))
+    # A backlog comes in few, large batches, so each can afford to remove what has expired.
+    drain(serving.keep_lists(read_stream(store, data_dir, "list_writes"), store, purge_every=1))
     return serving.current_lists(store).select(*LIST_KEY, "packed", "expires_at")
 
 

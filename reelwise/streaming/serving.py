@@ -25,7 +25,8 @@ def keep_lists(writes: DataFrame, store: TableStore, purge_every: int = HOUR) ->
         if not batch.is_applied(LISTS):
             times = [batch.rows.agg(F.max("written_at")).first()[0], _clock(store)]
             clock = max((time for time in times if time is not None), default=None)
-            list_store.upsert(store, batch.rows, batch.marks(clock=clock))
+            alive = batch.rows.where(F.col("expires_at") > F.lit(clock))
+            list_store.upsert(store, alive, batch.marks(clock=clock))
         clock, purged_at = _clock(store), store.version(LISTS).marks.get("purged_at")
         if clock is not None and (purged_at is None or clock - purged_at >= purge_every):
             list_store.purge(store, clock, {"purged_at": clock})

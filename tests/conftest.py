@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from reelwise.sources.store import TableStore
 from tests import awkward_tables
-from tests.support import setting, write_tables
+from tests.support import without_broadcasts, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,5 +48,5 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def nothing_is_small(spark):
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with without_broadcasts(spark):
         yield

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -78,6 +78,10 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def without_broadcasts(spark: SparkSession) -> AbstractContextManager:
+    return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwise.defaults import DAY, PENALTY, SNAPSHOT_TIME
 from reelwise.operators import als, list_store
+from reelwise.operators.evaluation import overall_error
 from reelwise.operators.factors import FactorModel
 from reelwise.plans import neighbours, publishing, publishing_sql, training
 from reelwise.plans.shared_sql import VALID_EVENTS, VECTORS
@@ -106,7 +107,8 @@ def test_held_out_accuracy_is_on_a_par_with_spark_ml(spark, planted):
     theirs = ALS(rank=2, maxIter=15, regParam=PENALTY, seed=1, **columns).setNumBlocks(2).fit(train)
     error = rmse(held_out, vectors_of(ours.users), vectors_of(ours.movies))
     assert error < 0.2 * np.std([rating for *_, rating in held_out])
-    assert error < 1.2 * rmse(held_out, *map(vectors_of, (theirs.userFactors, theirs.itemFactors)))
+    adopted = FactorModel.from_tables(theirs.userFactors, theirs.itemFactors, theirs.rank)
+    assert error < 1.2 * overall_error(adopted.predict(frame(spark, SCHEMA, held_out))).first().rmse
 
 
 def test_the_seed_decides_the_model_and_the_layout_does_not(spark, planted):

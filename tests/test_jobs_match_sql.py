@@ -1,5 +1,8 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from reelwise.plans import (
@@ -22,7 +25,7 @@ from reelwise.plans import (
     training,
     training_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, without_broadcasts
 
 STATEMENTS = {
     ingest.ingest_dataset: ingest_sql.STORED_COLUMN_COUNTS,
@@ -101,17 +104,54 @@ STATEMENTS = {
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
-@every_job
-def test_on_sample_tables(spark, sample_dir, job):
-    assert assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir) > 0
+@contextmanager
+def compared(request, spark, data_dir):
+    """Start comparing the selected jobs of a class. Small jobs mostly plan, so they overlap."""
+
+    def compare(job):
+        return assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    jobs = [item.callspec.params["job"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def matching_rows(cls, request, spark, sample_dir):
+        with compared(request, spark, sample_dir) as outcomes:
+            yield outcomes
 
+    @every_job
+    def test_job(self, matching_rows, job):
+        assert matching_rows[job].result() > 0
 
-@every_job
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, nothing_is_small, job):
+
+class TestOnAwkwardTables:
     """With no table counting as small, jobs take the paths that they take at scale."""
-    assert assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir) > 0
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def matching_rows(cls, request, spark, awkward_dir):
+        with without_broadcasts(spark), compared(request, spark, awkward_dir) as outcomes:
+            yield outcomes
+
+    @every_job
+    def test_job(self, matching_rows, job):
+        assert matching_rows[job].result() > 0
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def matching_rows(cls, request, spark, empty_dir):
+        with compared(request, spark, empty_dir) as outcomes:
+            yield outcomes
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+    @every_job
+    def test_job(self, matching_rows, job):
+        """Only reports with a fixed number of rows have any."""
+        assert matching_rows[job].result() <= 2
