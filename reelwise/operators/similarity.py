@@ -7,7 +7,6 @@ similarity), where the film is a neighbour of the movie.
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ _BUCKET_SIZE = 1_024
 _MIN_HASH_BITS = 5
 _MAX_HASH_BITS = 20
 _HASHED_AT_ONCE = 256
+_ENTRIES_PER_TASK = 200_000
 
 
 def all_pairs(
@@ -61,35 +61,16 @@ def most_pairs(
     bits = min(max((count // _BUCKET_SIZE).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
     tables = math.ceil(math.log1p(-recall) / math.log1p(-same_bucket))
-    planes = np.random.default_rng(seed).normal(size=(rank, tables * bits))
-
-    def add_buckets(batches):
-        for batch in batches:
-            for some in slices(len(batch), _HASHED_AT_ONCE):
-                rows = batch[some]
-                signs = (to_matrix(rows["features"]) @ planes > 0).reshape(-1, tables, bits)
-                buckets = signs @ (1 << np.arange(bits, dtype=np.int32))
-                yield rows.append_column("buckets", to_lists(buckets))
-
-    tile_count = max(tables, count * tables // block_size)
-    hashed = materialize(
-        vectors.repartition(math.ceil(count * tables / block_size / 8) or 1, "id").mapInArrow(
-            add_buckets, "id bigint, features array<double>, buckets array<int>"
-        )
-    )
-    table = F.col("table").cast("bigint")
-    entries = hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).select(
-        (F.shiftleft(table, bits) + F.col("bucket")).alias("group"),
-        "id",
-        "features",
-        F.slice("buckets", 1, F.col("table")).alias("met_before"),
-    )
+    planes = np.random.default_rng(seed).normal(size=(rank, tables, bits))
+    tasks = 1 + count * tables // _ENTRIES_PER_TASK
+    entries = _bucket_entries(vectors.repartition(tasks, "id"), planes)
     crowded = materialize(
         entries.groupBy("group")
         .agg(F.ceil(F.count("*") / block_size).alias("blocks"))
         .where(F.col("blocks") > 1)
     )
     grouped = skew_join(entries, crowded, ["group"], "left", like=entries).fillna({"blocks": 1})
+    tile_count = max(tables, count * tables // block_size)
     return tiles.similar_pairs(grouped, threshold, tile_count).toDF(*PAIR, "similarity")
 
 
@@ -165,6 +146,28 @@ def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _bucket_entries(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
+    """Each vector once per hash table: its bucket as ``group``, earlier ones as ``met_before``."""
+    _, _, bits = planes.shape
+
+    def add_buckets(batches):
+        for batch in batches:
+            for some in slices(len(batch), _HASHED_AT_ONCE):
+                signs = np.tensordot(to_matrix(batch[some]["features"]), planes, axes=1) > 0
+                buckets = signs @ (1 << np.arange(bits, dtype=np.int32))
+                yield batch[some].append_column("buckets", to_lists(buckets))
+
+    schema = "id bigint, features array<double>, buckets array<int>"
+    hashed = materialize(vectors.mapInArrow(add_buckets, schema))
+    table = F.col("table")
+    return hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).select(
+        (F.shiftleft(table.cast("bigint"), bits) + F.col("bucket")).alias("group"),
+        "id",
+        "features",
+        F.slice("buckets", 1, table).alias("met_before"),
+    )
+
+
 def _with_direction(vectors: DataFrame) -> DataFrame:
     """An all-zero vector has no cosine with anything."""
     return vectors.where((F.array_max("features") != 0) | (F.array_min("features") != 0))

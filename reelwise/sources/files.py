@@ -18,26 +18,31 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._fs.exists(self._hadoop_path)
 
     def is_folder(self) -> bool:
+        """Whether there is a folder here."""
         return self._fs.isDirectory(self._hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if it does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
-
-    def entry_count(self) -> int:
-        """How many files and folders this folder has, hidden ones included."""
-        return len(self._fs.listStatus(self._hadoop_path))
+        # The paths cross from the JVM as one text, because a call per entry would be slow.
+        jvm = self.spark._jvm
+        entries = self._fs.listStatus(self._hadoop_path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith((".", "_")))
 
     def make_folder(self) -> None:
+        """Make this folder and any missing parents."""
         self._fs.mkdirs(self._hadoop_path)
 
     def read_text(self) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -61,7 +66,9 @@ class Location:
             raise FileExistsError(f"Cannot move {self.path} to {target.path}")
 
     def remove(self) -> None:
+        """Delete this and all below it. Only for what the caller itself made in this run."""
         self._fs.delete(self._hadoop_path, True)
 
     def remove_at_exit(self) -> None:
+        """``remove`` when the application ends."""
         self._fs.deleteOnExit(self._hadoop_path)

@@ -99,6 +99,28 @@ def test_hot_users_and_movies_get_the_exact_solution(spark, planted):
     assert_rows(fit.model.users.select("user_id", "rating_count"), counts.items())
 
 
+@pytest.mark.parametrize(("users", "movies"), [(1, 900), (900, 1), (110, 110)])
+def test_when_one_side_or_both_are_all_hot(spark, users, movies):
+    numbers = np.random.default_rng(2)
+    triples = [(u, m, numbers.uniform(1, 5)) for u in range(users) for m in range(movies)]
+    start = {user: numbers.normal(size=2) for user in range(users)}
+    given = frame(spark, "user_factors", [(user, x.tolist()) for user, x in start.items()])
+    with als.RatingMatrix(frame(spark, SCHEMA, triples), cells_per_block=400) as matrix:
+        assert sum(map(len, matrix.hot_ids.values())) == (220 if users == movies else 1)
+        fit = matrix.fit(2, iterations=2, start=given)
+    assert_rows(fit.progress, alternate(triples, start, 2)[2])
+
+
+def test_iterations_do_not_shuffle_the_ratings_again(spark, planted, monkeypatch, capsys):
+    with als.RatingMatrix(frame(spark, SCHEMA, planted)) as matrix:
+        monkeypatch.setattr(als, "materialize", lambda messages: messages.explain() or messages)
+        matrix.fit(2, iterations=1)
+    lines = capsys.readouterr().out.splitlines()
+    scans = [n for n, line in enumerate(lines) if "InMemoryTableScan" in line]
+    assert len(scans) == 3
+    assert all("Sort" in lines[n - 1] and "CoGroups" in lines[n - 2] for n in scans)
+
+
 def test_held_out_accuracy_is_on_a_par_with_spark_ml(spark, planted):
     held_out = planted[::10]
     train = frame(spark, SCHEMA, [row for n, row in enumerate(planted) if n % 10])
