@@ -60,3 +60,8 @@ def decimal_text(number: Column) -> Column:
     text = number.cast("string")
     positional = F.call_function("format_number", number, F.lit(_POSITIONAL_FORMAT))
     return F.when(text.contains("E"), positional).otherwise(text)
+
+
+def single_bit(place: Column) -> Column:
+    """A 64-bit mask in which only the bit at ``place``, 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))

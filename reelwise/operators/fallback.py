@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.defaults import LIST_LENGTH
 from reelwise.functions.lists import in_rank_order
+from reelwise.functions.numbers import single_bit
 from reelwise.operators import popularity
 from reelwise.operators.ranking import running_count, top_k
 from reelwise.operators.skew import prune, skew_join
@@ -31,11 +32,10 @@ def popular_unseen(
 
     place, page, mask = F.col("place"), F.col("page"), F.col("mask")
     rated = prune(ratings, users, "user_id").select("user_id", "movie_id")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % _PAGE_LENGTH).cast("int"))
     touched = (
         skew_join(rated, chart, ["movie_id"], like=rated)
         .groupBy("user_id", F.floor(place / _PAGE_LENGTH).alias("page"))
-        .agg(F.bit_or(bit).alias("mask"))
+        .agg(F.bit_or(single_bit(place % _PAGE_LENGTH)).alias("mask"))
     )
     untouched = F.lit(0).cast("bigint").alias("mask")
     with_next = F.array(F.struct(page, mask), F.struct((page + 1).alias("page"), untouched))

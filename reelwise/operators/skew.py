@@ -5,20 +5,31 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from reelwise.functions.numbers import single_bit
 from reelwise.session import parallelism
 from reelwise.sources.scratch import materialize
 
+# Input is tiny up to this share of the broadcast limit; one side dwarfs another by this factor.
 _TINY_SHARE = 0.1
+_DWARFING = 10
+
+# Hot keys are cut into slices of a quarter of a task's fair share. Where even more keys are hot,
+# the rest have under 0.1% of the rows each and are left to Spark's adaptive skew handling.
 _SAMPLE_SHARE = 0.02
 _SLICES_PER_TASK = 4
 _MIN_SAMPLED_ROWS = 8
 _MAX_HOT_KEYS = 1_000
 
+# A bitmap has 64 bits in each word. More bytes of keys than this would set most of them.
+_BITMAP_WORDS = 2**20
+_MAX_BITMAP_INPUT = 2**29
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for a broadcast."""
-    return _size(rows._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(rows)
+    return _estimated_size(rows) <= _broadcast_limit(rows)
 
 
 def is_tiny(rows: DataFrame) -> bool:
@@ -39,7 +50,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     counts = (
         rows.select(*keys)
         .sample(_SAMPLE_SHARE, seed=0)
-        .select(_fingerprint(keys).alias("fingerprint"))
+        .select(_fingerprint(rows, keys).alias("fingerprint"))
         .rollup("fingerprint")
         .count()
         .orderBy(F.desc("count"), F.asc_nulls_first("fingerprint"))
@@ -68,22 +79,25 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, left_semi or left_anti equi-join that spreads hot keys over many tasks.
 
-    A small ``lookup`` is broadcast, and few ``facts`` need no care. Otherwise the rows of each hot
-    key are salted into slices, and their partners are copied to every slice.
+    A small ``lookup`` is broadcast, and one that dwarfs ``facts`` is pruned first. The rows of each
+    hot key are then salted into slices, and their partners are copied to every slice.
 
-    ``like`` is a frame that is cheap to scan and has the keys in about the proportions of
-    ``facts``. Without it ``facts`` is written out first, so that sampling it does not compute it
-    twice. ``many`` says that a key may also be hot in ``lookup``, and needs an inner join.
+    ``like`` is a frame that is cheap to scan and has all keys of ``facts``, in about the same
+    proportions. Without it ``facts`` is written out first, so that sampling does not compute it
+    twice. ``many`` says that a key may also be hot in ``lookup``, and needs an inner join. A key
+    has the same type on both sides, except that integers may differ in width.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (many and how != "inner"):
         raise ValueError(f"Cannot salt a {'many-to-many ' if many else ''}{how} join")
     keys = list(keys)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if is_tiny(facts if like is None else like):
-        return facts.join(lookup, keys, how)
     if like is None:
-        facts = like = materialize(facts)
+        facts = like = facts if is_tiny(facts) else materialize(facts)
+    if _input_size(lookup) > max(_broadcast_limit(lookup), _DWARFING * _input_size(like)):
+        lookup = prune(lookup, like, *keys)
+    if is_tiny(like):
+        return facts.join(lookup, keys, how)
     hot_facts = hot_keys(like, keys)
     hot_lookup = hot_keys(lookup, keys) if many else {}
     salts = []
@@ -100,12 +114,33 @@ def skew_join(
 
 
 def prune(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """Shed rows whose keys are not wanted, where that takes no shuffle; otherwise keep them all.
+    """Shed most rows whose keys are not in ``wanted``, without shuffling ``rows``.
 
-    This lets a small batch of events or requests skip most of a large table before its shuffle.
+    This lets a batch of events or requests skip most of a large table. Few keys are broadcast as
+    they are, and more as a bitmap of their hashes, whose size is fixed. Beyond that, and for a
+    tiny table, it would not pay, and all rows stay.
     """
+    if is_tiny(rows):
+        return rows
     wanted = wanted.select(*keys)
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else rows
+    if is_small(wanted):
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    if _estimated_size(wanted) > _MAX_BITMAP_INPUT:
+        return rows
+    word, bit = _bitmap_place(wanted, keys)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(single_bit(bit)).alias("_bits"))
+    word, bit = _bitmap_place(rows, keys)
+    is_marked = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
+def _bitmap_place(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
+    fingerprint = _fingerprint(rows, keys)
+    return F.pmod(F.shiftright(fingerprint, 6), _BITMAP_WORDS), F.pmod(fingerprint, 64).cast("int")
+
+
+def _estimated_size(rows: DataFrame) -> int:
+    return _size(rows._jdf.queryExecution().optimizedPlan())
 
 
 def _size(plan) -> int:
@@ -121,21 +156,25 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    """Keys are hashed as text, so that an int and a bigint of one value agree."""
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Integers are widened before hashing, so that an int and a bigint of one value agree."""
+    is_integer = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    return F.xxhash64(*(F.col(key).cast("bigint") if key in is_integer else key for key in keys))
 
 
 def _salt(
     sliced: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Mapping[int, int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    fingerprint = _fingerprint(keys)
     by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    slices = F.when(fingerprint.isin(*hot), by_key[fingerprint]).otherwise(1)
+
+    def slices(rows: DataFrame) -> Column:
+        fingerprint = _fingerprint(rows, keys)
+        return F.when(fingerprint.isin(*hot), by_key[fingerprint]).otherwise(1)
+
     # Unlike a random salt, this one is the same when a lost task runs again. The partition id
     # takes part so that exact copies of a row are spread as well.
     row_hash = F.xxhash64(F.spark_partition_id(), *sliced.columns)
     return (
-        sliced.withColumn(salt, F.pmod(row_hash, slices).cast("int")),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1))),
+        sliced.withColumn(salt, F.pmod(row_hash, slices(sliced)).cast("int")),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), slices(copied) - 1))),
     )

@@ -7,7 +7,7 @@ from reelwise.defaults import DAY
 from reelwise.functions import calendar, lists
 from reelwise.operators import catalogue, events, genres, popularity
 from reelwise.operators.ratings import newest, seen
-from reelwise.operators.totals import plus_stored
+from reelwise.operators.stored import plus_stored
 from reelwise.sources.scratch import materialize
 from reelwise.sources.store import TableStore
 from reelwise.sources.tables import read_table, read_tables

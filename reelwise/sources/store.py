@@ -9,7 +9,7 @@ time.
 import json
 import time
 from collections import defaultdict, deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from urllib.parse import quote
@@ -86,18 +86,28 @@ class TableStore:
         """Whether the table has a completed version."""
         return self.version(name).number > 0
 
-    def read(self, name: str, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes do not change the result."""
+    def read(
+        self,
+        name: str,
+        version: Version | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of a version, by default the newest. Later writes do not change the result.
+
+        ``narrow`` may drop rows by their keys. It runs before upserts are merged in, which spares
+        a reader of a few keys the shuffle of the whole table.
+        """
         version = version or self.version(name)
         if not version.number:
             raise MissingTableError(f"The store at {self.root} has no table '{name}'")
-        rows = self._scan(name, version, version.folders)
+        rows = narrow(self._scan(name, version, version.folders))
         if not version.upserts:
             return rows
         changed = self._scan(name, version, version.upserts)
         same_key = [rows[key].eqNullSafe(changed[key]) for key in version.keys]
         unchanged = rows.join(changed, same_key, "left_anti")
-        return unchanged.unionByName(self._newest_upserted(name, version))
+        upserts = [narrow(self._scan(name, version, [folder])) for folder in version.upserts]
+        return unchanged.unionByName(_last_of_each_key(upserts, version.keys))
 
     def replace(self, name: str, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -144,18 +154,6 @@ class TableStore:
         schema = StructType.fromJson(version.schema)
         return self.spark.read.load(paths, self.file_format, schema, **self.options)
 
-    def _newest_upserted(self, name: str, version: Version) -> DataFrame:
-        scans = [self._scan(name, version, [folder]) for folder in version.upserts]
-        if len(scans) == 1:
-            return scans[0]
-        numbered = (scan.withColumn("_age", F.lit(-place)) for place, scan in enumerate(scans))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .groupBy(*version.keys)
-            .agg(F.min_by(F.struct(*scans[0].columns), "_age").alias("_row"))
-            .select("_row.*")
-        )
-
     def _version_to_extend(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Version:
         old = self.version(name)
         if old.number:
@@ -190,5 +188,17 @@ class TableStore:
             Location(self.spark, path).remove()
 
 
+def _last_of_each_key(upserts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    if len(upserts) == 1:
+        return upserts[0]
+    numbered = (rows.withColumn("_place", F.lit(place)) for place, rows in enumerate(upserts))
+    return (
+        reduce(DataFrame.unionByName, numbered)
+        .groupBy(*keys)
+        .agg(F.max_by(F.struct(*upserts[0].columns), "_place").alias("_row"))
+        .select("_row.*")
+    )
+
+
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"

@@ -10,7 +10,7 @@ from reelwise.operators import popularity
 from reelwise.operators.evaluation import error
 from reelwise.operators.events import accepted, rejected
 from reelwise.operators.factors import FactorModel
-from reelwise.operators.totals import plus_stored
+from reelwise.operators.stored import plus_stored
 from reelwise.sources.store import TableStore
 from reelwise.streaming.batches import Batch, first_deliveries, for_each_batch
 

@@ -11,6 +11,7 @@ from reelwise.defaults import CHART_LENGTH, RECENT_LENGTH
 from reelwise.functions.numbers import is_finite
 from reelwise.operators import genres, heavy_hitters, popularity
 from reelwise.operators.ratings import newest
+from reelwise.operators.stored import with_stored
 from reelwise.sources.store import TableStore
 from reelwise.streaming.batches import Batch, for_each_batch
 
@@ -56,11 +57,8 @@ def keep_recent_ratings(
     """
 
     def apply(batch: Batch) -> None:
-        rows = batch.rows
-        if store.exists(RECENT_RATINGS):
-            earlier = store.read(RECENT_RATINGS).join(rows, "user_id", "left_semi")
-            rows = newest(rows.unionByName(earlier), k)
-        batch.upsert(RECENT_RATINGS, rows, ["user_id", "rank"])
+        rows = with_stored(batch.rows, store, RECENT_RATINGS, ["user_id"])
+        batch.upsert(RECENT_RATINGS, newest(rows, k), ["user_id", "rank"])
 
     return for_each_batch(ratings, store, "recent_ratings", apply, lambda rows: newest(rows, k))
 

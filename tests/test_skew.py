@@ -61,10 +61,21 @@ def test_joins_that_salting_would_break_are_refused(facts):
         skew_join(facts, facts, ["key"], "left", many=True)
 
 
-def test_pruning_broadcasts_only_what_is_small(spark, facts):
-    wanted = spark.range(7, 8).toDF("key")
-    assert prune(facts, wanted, "key").count() == ROWS / 3
-    assert prune(facts, spark.range(10**9).toDF("key"), "key") is facts
+def test_pruning_happens_only_where_it_pays(spark):
+    few, large, huge = (spark.range(size).toDF("key") for size in (3, 10**6, 10**9))
+    assert prune(large, few, "key").count() == 3
+    assert prune(large, huge, "key") is large
+    assert prune(few, few, "key") is few
+
+
+def test_a_bitmap_prunes_before_a_shuffle_and_loses_no_row(spark, facts, nothing_is_small, capsys):
+    wanted = spark.range(-1_000, 1_000).select(F.col("id").cast("int").alias("key"))
+    pruned = prune(facts.distinct(), wanted, "key")
+    pruned.explain()
+    after_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning(key")[0]
+    assert "Join" not in after_shuffle
+    kept, needed = set(rows_of(pruned)), set(rows_of(facts.where("key < 1000")))
+    assert needed <= kept and len(kept) < 1.05 * len(needed)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
