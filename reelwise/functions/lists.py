@@ -3,7 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelwise.functions.numbers import decimal_text, plain_decimal, plain_integer
+from reelwise.functions.numbers import (
+    PLAIN_DECIMAL,
+    PLAIN_INTEGER,
+    decimal_text,
+    matches,
+    plain_integer,
+)
 
 
 def split_genres(genres: Column) -> Column:
@@ -22,10 +28,16 @@ def rated_item(movie_id: Column, rating: Column) -> Column:
     return F.concat(movie_id.cast("string"), F.lit(":"), decimal_text(rating))
 
 
+def is_rated_item(item: Column) -> Column:
+    """Whether the text is a 64-bit integer, a colon and a decimal number."""
+    movie_id, _ = parse_rated_item(item)
+    return matches(item, f"{PLAIN_INTEGER}:{PLAIN_DECIMAL}") & movie_id.isNotNull()
+
+
 def parse_rated_item(item: Column) -> tuple[Column, Column]:
-    """The movie and the rating of a ``movie:rating`` item; at least one is null if malformed."""
-    parts = F.split(item, ":", 2)
-    return plain_integer(F.get(parts, 0)), plain_decimal(F.get(parts, 1))
+    """The movie and the rating of an item that passes ``is_rated_item``."""
+    movie_id, rating = F.substring_index(item, ":", 1), F.substring_index(item, ":", -1)
+    return movie_id.try_cast("bigint"), rating.try_cast("double")
 
 
 def in_rank_order(value: Column, rank: str = "rank") -> Column:

@@ -6,9 +6,10 @@ Spark's own casts accept padding and suffixes such as ``4d``, so a pattern is ch
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PLAIN_INTEGER = r"-?[0-9]+"
+PLAIN_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
+
 _SIGNED_INTEGER = r"[+-]?[0-9]+"
-_PLAIN_INTEGER = r"-?[0-9]+"
-_PLAIN_DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
 _ANY_NUMBER = r"\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*"
 _EPOCH_SECONDS = r"[0-9]{1,10}"
 
@@ -16,8 +17,13 @@ _EPOCH_SECONDS = r"[0-9]{1,10}"
 _POSITIONAL_FORMAT = "0.0" + "#" * 330
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Whether all of the text matches the regular expression."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
 def _parse(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
+    return F.when(matches(text, pattern), text.try_cast(data_type))
 
 
 def signed_integer(text: Column) -> Column:
@@ -32,12 +38,12 @@ def any_number(text: Column) -> Column:
 
 def plain_integer(text: Column) -> Column:
     """A 64-bit integer of ASCII digits with an optional minus, else null."""
-    return _parse(text, _PLAIN_INTEGER, "bigint")
+    return _parse(text, PLAIN_INTEGER, "bigint")
 
 
 def plain_decimal(text: Column) -> Column:
     """ASCII digits with an optional minus and an optional fraction, else null."""
-    return _parse(text, _PLAIN_DECIMAL, "double")
+    return _parse(text, PLAIN_DECIMAL, "double")
 
 
 def epoch_seconds(text: Column) -> Column:

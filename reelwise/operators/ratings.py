@@ -9,10 +9,14 @@ from reelwise.operators.ranking import top_k
 from reelwise.operators.skew import skew_join
 
 
+def identified(ratings: DataFrame) -> DataFrame:
+    """The rows with a user and a movie."""
+    return ratings.where(F.isnotnull("user_id") & F.isnotnull("movie_id"))
+
+
 def usable(ratings: DataFrame) -> DataFrame:
     """The rows with a user, a movie and a finite rating. Repeats and odd values stay."""
-    has_ids = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-    return ratings.where(has_ids & is_finite("rating"))
+    return identified(ratings).where(is_finite("rating"))
 
 
 def triples(ratings: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def newest(ratings: DataFrame, k: int = RECENT_LENGTH) -> DataFrame:
 
 def seen(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """The distinct (user_id, movie_id) that were rated at all, optionally of some users only."""
-    pairs = ratings.select("user_id", "movie_id").dropna()
+    pairs = identified(ratings).select("user_id", "movie_id")
     if users is not None:
         wanted = users.select("user_id").distinct()
         pairs = skew_join(pairs, wanted, ["user_id"], "left_semi", like=pairs)

@@ -14,6 +14,7 @@ from reelwise.defaults import HOUR, LIST_LIFETIME, RECOMMENDED_LIST
 from reelwise.functions.calendar import period_start
 from reelwise.functions.lists import (
     in_rank_order,
+    is_rated_item,
     listed_movies,
     parse_rated_item,
     rated_item,
@@ -46,8 +47,8 @@ def unpack_recommendations(lists: DataFrame) -> DataFrame:
 def unpack_recent(lists: DataFrame) -> DataFrame:
     """Replace ``packed`` by rank, movie_id and rating. A malformed item leaves a gap."""
     movie_id, rating = parse_rated_item(F.col("item"))
-    rows = _items(lists).withColumns({"movie_id": movie_id, "rating": rating})
-    return rows.dropna(subset=["movie_id", "rating"]).drop("item")
+    rows = _items(lists).where(is_rated_item(F.col("item")))
+    return rows.withColumns({"movie_id": movie_id, "rating": rating}).drop("item")
 
 
 def named(writes: DataFrame, list_name: str) -> DataFrame:
@@ -90,38 +91,18 @@ def alive_at(
     second and cut into periods of one lifetime. Every write also opens the following period, the
     only other one that it can reach. So a window holds at most ``lifetime`` rows, for any user.
     """
-    written_at = F.col("written_at")
-    seconds = F.array(written_at, period_start(written_at, lifetime) + lifetime)
-    relevant = prune(writes.where(F.col("list_name").isin(*list_names)), askers, "user_id")
-    timeline = (
-        relevant.withColumn("write", _write())
-        .select("user_id", F.explode(seconds).alias(time), "list_name", "write")
-        .unionByName(askers.select("user_id", time), allowMissingColumns=True)
-        .groupBy("user_id", time)
-        .agg(
-            F.bool_or(F.col("write").isNull()).alias("is_asked"),
-            *(
-                F.max(F.when(F.col("list_name") == name, F.col("write"))).alias(name)
-                for name in list_names
-            ),
-        )
-    )
-    so_far = (
-        Window.partitionBy("user_id", period_start(F.col(time), lifetime))
-        .orderBy(time)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    period = period_start(F.col(time), lifetime)
+    so_far = Window.partitionBy("user_id", period).orderBy(time)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def if_alive(name: str) -> Column:
+        return F.when(F.col(time) - F.col(name).written_at < lifetime, F.col(name)).alias(name)
+
     return (
-        timeline.withColumns({name: F.last(name, True).over(so_far) for name in list_names})
+        _timeline(askers, time, writes, list_names, lifetime)
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in list_names})
         .where("is_asked")
-        .select(
-            "user_id",
-            time,
-            *(
-                F.when(F.col(time) - F.col(name).written_at < lifetime, F.col(name)).alias(name)
-                for name in list_names
-            ),
-        )
+        .select("user_id", time, *map(if_alive, list_names))
     )
 
 
@@ -206,6 +187,23 @@ def _write() -> Column:
     return F.struct("written_at", "write_id", "packed")
 
 
+def _timeline(
+    askers: DataFrame, time: str, writes: DataFrame, list_names: Sequence[str], lifetime: int
+) -> DataFrame:
+    """Per user and second: whether it ``is_asked`` about, and each list's winning write."""
+    written_at = F.col("written_at")
+    seconds = F.array(written_at, period_start(written_at, lifetime) + lifetime)
+    relevant = prune(writes.where(F.col("list_name").isin(*list_names)), askers, "user_id")
+    winners = (F.max(F.when(F.col("list_name") == n, F.col("write"))).alias(n) for n in list_names)
+    return (
+        relevant.withColumn("write", _write())
+        .select("user_id", F.explode(seconds).alias(time), "list_name", "write")
+        .unionByName(askers.select("user_id", time), allowMissingColumns=True)
+        .groupBy("user_id", time)
+        .agg(F.bool_or(F.isnull("write")).alias("is_asked"), *winners)
+    )
+
+
 def _pack(ranked: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
     return ranked.groupBy(*keys).agg(F.array_join(in_rank_order(item), ",").alias("packed"))
 

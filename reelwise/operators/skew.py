@@ -15,11 +15,14 @@ from reelwise.sources.scratch import materialize
 _TINY_SHARE = 0.1
 _DWARFING = 10
 
+# Hot keys are sought in a sample of this share, or of so many input bytes if that is less.
+_SAMPLE_SHARE = 0.02
+_SAMPLE_BYTES = 2**27
+_MIN_SAMPLED_ROWS = 8
+
 # Hot keys are cut into slices of a quarter of a task's fair share. Where even more keys are hot,
 # the rest have under 0.1% of the rows each and are left to Spark's adaptive skew handling.
-_SAMPLE_SHARE = 0.02
 _SLICES_PER_TASK = 4
-_MIN_SAMPLED_ROWS = 8
 _MAX_HOT_KEYS = 1_000
 
 # A bitmap has 64 bits in each word. More bytes of keys than this would set most of them.
@@ -47,12 +50,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     The figures come from a sample. They steer only where rows are sent, never what is returned.
     """
+    share = min(_SAMPLE_SHARE, _SAMPLE_BYTES / max(_input_size(rows), 1))
     counts = (
         rows.select(*keys)
-        .sample(_SAMPLE_SHARE, seed=0)
+        .sample(share, seed=0)
         .select(_fingerprint(rows, keys).alias("fingerprint"))
         .rollup("fingerprint")
         .count()
+        .where(F.col("count") >= _MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"), F.asc_nulls_first("fingerprint"))
         .take(1 + _MAX_HOT_KEYS)
     )
@@ -63,7 +68,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     slices = {
         key["fingerprint"]: math.ceil(slices_in_all * key["count"] / total["count"])
         for key in frequent
-        if key["count"] >= _MIN_SAMPLED_ROWS
     }
     return {fingerprint: count for fingerprint, count in slices.items() if count > 1}
 

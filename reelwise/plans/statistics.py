@@ -168,7 +168,7 @@ def incremental_movie_stats(
     """
     store = store or TableStore.temporary(spark)
     if not store.exists(MOVIE_TOTALS):
-        history = read_table(spark, data_dir, "ratings").dropna(subset="movie_id")
+        history = read_table(spark, data_dir, "ratings").where(F.isnotnull("movie_id"))
         totals = history.groupBy("movie_id").agg(*popularity.rating_totals())
         store.replace(MOVIE_TOTALS, totals.withColumn("added_count", F.lit(0).cast("bigint")))
 

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
 from reelwise.functions.numbers import plain_decimal, plain_integer
 
@@ -35,14 +36,14 @@ def read_collection(
     """
     path, options = f"{root}/{name}", dict(options or {})
     if file_format == "json":
-        lines = spark.read.options(**options).text(path).where(_is_one_object(F.col("value")))
+        options = {"allowSingleQuotes": "false", **options}
+        lines = spark.read.options(**options).text(path).where(_is_one_object(options))
     else:
         table = spark.read.load(path, file_format, **options)
         lines, options = table.select(F.to_json(F.struct("*")).alias("value")), {}
     fields = list(dict.fromkeys([*expected, *_infer_fields(lines)]))
-    parsed = F.from_json("value", "map<string, variant>", {"allowSingleQuotes": "false", **options})
-    documents = lines.select(F.explode(F.array(parsed)).alias("document")).dropna()
-    return documents.select(*(F.col("document")[field] for field in fields)).toDF(*_names(fields))
+    documents = lines.withColumn("document", F.from_json("value", "map<string, variant>", options))
+    return documents.select(*(_field(field, options) for field in fields)).toDF(*_names(fields))
 
 
 def text_field(name: str) -> Column:
@@ -64,10 +65,18 @@ def number_field(name: str) -> Column:
     return number.otherwise(plain_decimal(text_field(name)))
 
 
-def _is_one_object(line: Column) -> Column:
+def _is_one_object(options: Mapping[str, str]) -> Column:
     """Spark's reader would also unroll an array, and overlook whatever follows an object."""
-    values_in_line = F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))
-    return line.rlike(r"^\s*\{") & (values_in_line == 1)
+    line = F.col("value")
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<struct<>>", options)
+    return line.rlike(r"^\s*\{") & (F.size(objects) == 1)
+
+
+def _field(name: str, options: Mapping[str, str]) -> Column:
+    """If one value cannot be a VARIANT, as when it repeats a key, the others are read singly."""
+    document, alone = F.col("document"), StructType().add(name, VariantType())
+    singly = F.from_json("value", alone, options)[name]
+    return F.when(document.isNotNull(), document[name]).otherwise(singly)
 
 
 def _infer_fields(lines: DataFrame) -> list[str]:

@@ -16,7 +16,6 @@ from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwise.defaults import DAY
@@ -100,14 +99,16 @@ class TableStore:
         version = version or self.version(name)
         if not version.number:
             raise MissingTableError(f"The store at {self.root} has no table '{name}'")
-        rows = narrow(self._scan(name, version, version.folders))
-        if not version.upserts:
-            return rows
-        changed = self._scan(name, version, version.upserts)
-        same_key = [rows[key].eqNullSafe(changed[key]) for key in version.keys]
-        unchanged = rows.join(changed, same_key, "left_anti")
-        upserts = [narrow(self._scan(name, version, [folder])) for folder in version.upserts]
-        return unchanged.unionByName(_last_of_each_key(upserts, version.keys))
+        layers = [version.folders, *([folder] for folder in version.upserts)]
+        parts = []
+        for age, folders in enumerate(layers):
+            rows = narrow(self._scan(name, version, folders))
+            if later := version.upserts[age:]:
+                newer = narrow(self._scan(name, version, later))
+                same_key = [rows[key].eqNullSafe(newer[key]) for key in version.keys]
+                rows = rows.join(newer, same_key, "left_anti")
+            parts.append(rows)
+        return reduce(DataFrame.unionByName, parts)
 
     def replace(self, name: str, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -125,7 +126,7 @@ class TableStore:
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None
     ) -> None:
-        """Insert or replace ``rows``, which hold each key once. Null keys match each other.
+        """Let ``rows`` replace all stored rows with the same ``keys``. Null keys match too.
 
         Only the changed rows are written; the rest of the table stays where it is.
         """
@@ -188,17 +189,5 @@ class TableStore:
             Location(self.spark, path).remove()
 
 
-def _last_of_each_key(upserts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    if len(upserts) == 1:
-        return upserts[0]
-    numbered = (rows.withColumn("_place", F.lit(place)) for place, rows in enumerate(upserts))
-    return (
-        reduce(DataFrame.unionByName, numbered)
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*upserts[0].columns), "_place").alias("_row"))
-        .select("_row.*")
-    )
-
-
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"

@@ -43,7 +43,7 @@ def keep_trending_charts(
     def apply(batch: Batch) -> None:
         batch.upsert(HOURLY_COUNTS, batch.rows, ["hour_start", "movie_id"])
         charts = popularity.trending_charts(store.read(HOURLY_COUNTS), batch.rows, k)
-        batch.upsert(TRENDING_CHARTS, charts, ["window_end", "rank"])
+        batch.upsert(TRENDING_CHARTS, charts, ["window_end"])
 
     hours = _valid_by_hour(events).groupBy("hour_start", "movie_id")
     return for_each_batch(hours.agg(F.count("*").alias("rating_count")), store, "trending", apply)

@@ -58,7 +58,7 @@ def keep_recent_ratings(
 
     def apply(batch: Batch) -> None:
         rows = with_stored(batch.rows, store, RECENT_RATINGS, ["user_id"])
-        batch.upsert(RECENT_RATINGS, newest(rows, k), ["user_id", "rank"])
+        batch.upsert(RECENT_RATINGS, newest(rows, k), ["user_id"])
 
     return for_each_batch(ratings, store, "recent_ratings", apply, lambda rows: newest(rows, k))
 

@@ -63,6 +63,9 @@ _CSV_FILES = {
         "1,2,c:\\new\\,3",
         "1,2,   ,3",
         '1,2,"",3',
+        '1,2," ",3',
+        '1,2,"""",3',
+        "1,2,\ta\u2028b\x85,3",
         "1,2,007,3",
         "1,2,null",
         "x,2,e\u0301 🎬,3,surplus",
@@ -90,6 +93,9 @@ _DOCUMENTS = [
     '{"_id": {"$oid": "d"}, "userId": true, "movieId": [1], "rating": "good", "note": 5}',
     '{"_id": 7, "userId": " 1", "movieId": 99999999999999999999, "rating": null}',
     '{"_id": "e", "rating": true, "note": "", "USERID": 5}',
+    '{"_id": "f", "audit": {"by": 1, "by": 2}, "userId": 3}',
+    '{"_id": "g", "huge": 1e999, "long": 0.' + "1" * 60 + ', "rating": 0.30000000000000004}',
+    '{"_id": "h", "": 1, "a.b": 2, "`": 3, "userId": -9223372036854775808, "rating": -0.5}',
     "{}",
     '  {"_id": "padded"}  ',
     '[{"_id": "in an array"}]',

@@ -53,6 +53,13 @@ def test_upserts_match_null_keys_and_survive_compaction(spark, store):
     assert store.version("t").marks == {"step": 10}
 
 
+def test_an_upsert_replaces_all_rows_of_a_key(spark, store):
+    store.upsert("t", frame(spark, SCHEMA, [(1, "a"), (1, "b"), (2, "c")]), ["key"])
+    store.upsert("t", frame(spark, SCHEMA, [(1, "d"), (3, "e"), (3, "f")]), ["key"])
+    assert_rows(store.read("t"), [(1, "d"), (2, "c"), (3, "e"), (3, "f")])
+    assert_rows(store.read("t", narrow=lambda rows: rows.where("key = 1")), [(1, "d")])
+
+
 def test_appends_add_up_and_must_keep_the_schema(spark, store):
     store.append("t", frame(spark, SCHEMA, [(1, "a")]))
     store.append("t", frame(spark, SCHEMA, [(1, "a")]))
