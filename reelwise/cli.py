@@ -50,6 +50,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, job in JOBS.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
+    if args.command == "describe":
+        print(inspect.getdoc(JOBS[args.job]))
+        return
     options = {name: value for name in _JOB_OPTIONS if (value := vars(args).get(name)) is not None}
     if args.command == "run":
         if unused := set(options) - set(inspect.signature(JOBS[args.job]).parameters):
@@ -82,6 +85,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="say what each job does")
 
+    describe = commands.add_parser("describe", help="say what one job returns")
+    describe.add_argument("job", choices=JOBS, metavar="job", help="a name from 'reelwise list'")
+
     run = commands.add_parser("run", help="run one job on a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'reelwise list'")
     run.add_argument("--data", required=True, help="the folder of input tables")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelwise.defaults import CHART_LENGTH, NEIGHBOUR_ABOVE, SEED, SERVING_RANK
 from reelwise.functions.vectors import dot, unit
-from reelwise.operators import tiles
+from reelwise.operators import search, tiles
 from reelwise.operators.matrices import slices, to_lists, to_matrix
 from reelwise.operators.ranking import running_count
 from reelwise.operators.skew import reusable, skew_join
@@ -20,7 +20,7 @@ from reelwise.sources.scratch import materialize
 
 PAIR = ["movie_id", "film_id"]
 
-_BUCKET_SIZE = 1_024
+_BUCKET_SIZE = 4_096
 _MIN_HASH_BITS = 5
 _MAX_HASH_BITS = 20
 _HASHED_AT_ONCE = 256
@@ -37,7 +37,7 @@ def all_pairs(
     vectors = _with_direction(vectors)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     blocks = tiles.block_count(vectors.count(), block_size, wanted=math.isqrt(4 * cores))
-    grouped = tiles.as_one_group(vectors, "movie_id", blocks, copies=blocks)
+    grouped = tiles.as_one_group(vectors, blocks, copies=blocks)
     pairs = tiles.similar_pairs(grouped, threshold, tiles=blocks * (blocks + 1) // 2)
     return pairs.toDF(*PAIR, "similarity")
 
@@ -56,7 +56,7 @@ def most_pairs(
     the threshold is found with probability ``recall``, a closer one more surely. Buckets multiply
     with the catalogue, so the work grows about as its size to the power 1.5.
     """
-    vectors = _with_direction(vectors).select(F.col("movie_id").alias("id"), "features")
+    vectors = _with_direction(vectors)
     count = vectors.count()
     bits = min(max((count // _BUCKET_SIZE).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
@@ -81,10 +81,10 @@ def nearest(
     block_size: int = tiles.BLOCK_SIZE,
 ) -> DataFrame:
     """Each movie's ``k`` most similar others above ``threshold``, without listing all pairs."""
-    units = materialize(_unit_vectors(vectors).toDF("id", "features"))
+    units = materialize(_unit_vectors(vectors))
     itself = units.select("id", F.col("id").alias("item_id"))
     return (
-        tiles.best_of_all(units, units, k, itself, block_size)
+        search.best_items(units, units, k, itself, block_size)
         .where(F.col("score") > threshold)
         .toDF("movie_id", "rank", "film_id", "similarity")
     )
@@ -169,9 +169,10 @@ def _bucket_entries(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
 
 
 def _with_direction(vectors: DataFrame) -> DataFrame:
-    """An all-zero vector has no cosine with anything."""
-    return vectors.where((F.array_max("features") != 0) | (F.array_min("features") != 0))
+    """(id, features) without the all-zero vectors, which have no cosine with anything."""
+    has_direction = (F.array_max("features") != 0) | (F.array_min("features") != 0)
+    return tiles.plain_vectors(vectors, "movie_id").where(has_direction)
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    return _with_direction(vectors).select("movie_id", unit(F.col("features")).alias("features"))
+    return _with_direction(vectors).withColumn("features", unit(F.col("features")))

@@ -32,18 +32,19 @@ def block_count(vectors: int, block_size: int = BLOCK_SIZE, wanted: int = 1) ->
     return max(1, math.ceil(vectors / block_size), min(wanted, vectors // _MIN_BLOCK_SIZE))
 
 
-def as_one_group(vectors: DataFrame, id_column: str, blocks: int, copies: int) -> DataFrame:
-    """A whole table of vectors in the shape that this module takes.
+def plain_vectors(vectors: DataFrame, id_column: str) -> DataFrame:
+    """Just (id, features), with the types that tasks rely on."""
+    features = F.col("features").cast("array<double>")
+    return vectors.select(F.col(id_column).cast("bigint").alias("id"), features)
+
+
+def as_one_group(vectors: DataFrame, blocks: int, copies: int) -> DataFrame:
+    """A whole table of (id, features) in the shape that this module takes.
 
     If each is about to go to many tiles (``copies``), the table is spread out first, so that the
     copying is shared between tasks too.
     """
-    rows = vectors.select(
-        F.lit(0).cast("bigint").alias("group"),
-        F.lit(blocks).alias("blocks"),
-        F.col(id_column).cast("bigint").alias("id"),
-        F.col("features").cast("array<double>"),
-    )
+    rows = vectors.withColumns({"group": F.lit(0).cast("bigint"), "blocks": F.lit(blocks)})
     return rows.repartition(blocks, "id") if copies > _TILES_PER_TASK else rows
 
 
@@ -78,7 +79,8 @@ def best_matches(
     Ties go to the lower item id. Both inputs also have ``other_blocks``, the ``blocks`` of the
     other one. ``banned`` holds pairs that may not match, shaped like ``queries`` but with one of
     the items as ``item_id`` in place of ``features``. Each goes only to the one tile where it
-    matters, in an array that cannot outgrow a block.
+    matters, in an array that cannot outgrow a block. If queries have a ``floor``, items that score
+    below it may be left out.
     """
     blocks, other_blocks = F.col("blocks"), F.col("other_blocks")
     queries = queries.withColumn("other", _each_block(other_blocks))
@@ -86,8 +88,8 @@ def best_matches(
     if banned is not None:
         item_block = _block_of("item_id", other_blocks).alias("other")
         per_tile = banned.groupBy("group", "blocks", "other_blocks", "id", item_block)
-        bans = per_tile.agg(F.collect_set("item_id").alias("banned"))
-        queries = queries.unionByName(bans.withColumn("features", F.array()))
+        bans = per_tile.agg(F.collect_set("item_id").alias("banned"), F.array().alias("features"))
+        queries = queries.unionByName(bans, allowMissingColumns=True)
     queries = queries.withColumn("tile", _block_of("id", blocks) * other_blocks + F.col("other"))
     items = items.withColumn("other", _each_block(other_blocks))
     items = items.withColumn("tile", F.col("other") * blocks + _block_of("id", blocks))
@@ -98,21 +100,31 @@ def best_matches(
         lambda query_rows, item_rows: best_in_tile(query_rows, item_rows, k),
         "id bigint, item_id bigint, score double",
     )
-    ranked = top_k(winners, ["id"], [F.desc("score"), "item_id"], k)
-    return ranked.select("id", "rank", "item_id", "score")
+    return ranked(winners, k)
+
+
+def ranked(matches: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best (id, item_id, score) of each query, with their ``rank``."""
+    best = top_k(matches, ["id"], [F.desc("score"), "item_id"], k)
+    return best.select("id", "rank", "item_id", "score")
 
 
 def best_of_all(
     queries: DataFrame,
     items: DataFrame,
+    counts: tuple[int, int],
     k: int,
     banned: DataFrame | None = None,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """``best_matches`` between two plain (id, features) tables; ``banned`` is (id, item_id)."""
-    item_blocks = block_count(items.count(), block_size)
+    """``best_matches`` between two plain (id, features) tables, whose row ``counts`` are known.
+
+    ``banned`` is (id, item_id).
+    """
+    query_count, item_count = counts
+    item_blocks = block_count(item_count, block_size)
     wanted = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / item_blocks)
-    query_blocks = block_count(queries.count(), block_size, wanted)
+    query_blocks = block_count(query_count, block_size, wanted)
     if banned is not None:
         item_ids = items.select(F.col("id").alias("item_id"))
         banned = skew_join(banned, item_ids, ["item_id"], "left_semi", like=banned).select(
@@ -122,8 +134,8 @@ def best_of_all(
             F.col("id").cast("bigint"),
             F.col("item_id").cast("bigint"),
         )
-    queries = as_one_group(queries, "id", query_blocks, copies=item_blocks)
-    items = as_one_group(items, "id", item_blocks, copies=query_blocks)
+    queries = as_one_group(queries, query_blocks, copies=item_blocks)
+    items = as_one_group(items, item_blocks, copies=query_blocks)
     return best_matches(
         queries.withColumn("other_blocks", F.lit(item_blocks)),
         items.withColumn("other_blocks", F.lit(query_blocks)),

@@ -34,50 +34,81 @@ def stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict a rating for each (user, movie) that the events name."""
+    """Predict a rating for each (user, movie) that the events name.
+
+    Returns (user_id, movie_id, predicted). Pairs with a missing vector drop out.
+    """
     pairs = read_table(spark, data_dir, "rating_events").select(*PAIR).distinct()
     return stored_model(spark, data_dir).predict(pairs)
 
 
 def observed_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every historical rating beside its prediction, sorted by user."""
+    """Every historical rating beside its prediction, sorted by user.
+
+    Returns (user_id, movie_id, observed, predicted), one row for each rating that has a prediction.
+    """
     return sorted_by(_scored(spark, data_dir).withColumnRenamed("rating", "observed"), *PAIR)
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The root mean squared error over the whole history."""
+    """The root mean squared error over the whole history.
+
+    Returns one row: (scored_rows, unscored_rows, rmse). A rating is unscored if a vector is
+    missing.
+    """
     history = triples(read_table(spark, data_dir, "ratings"))
     return evaluation.overall_error(stored_model(spark, data_dir).predict_all(history))
 
 
 def rmse_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In which genres the model predicts well or badly."""
+    """In which genres the model predicts well or badly.
+
+    Returns (genre, scored_rows, rmse, mean_error). A positive mean error says that users like the
+    genre more than the model expects.
+    """
     return evaluation.error_by_genre(_scored(spark, data_dir), genre_membership(spark, data_dir))
 
 
 def rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error and the missing vectors for light and heavy raters."""
+    """The error and the missing vectors for light and heavy raters.
+
+    Returns (band, user_count, no_user_rows, no_movie_rows, scored_rows, rmse). Band 10 holds the
+    users with 10 to 99 ratings, and so on.
+    """
     history = triples(read_table(spark, data_dir, "ratings"))
     return evaluation.error_by_activity(stored_model(spark, data_dir).predict_all(history))
 
 
 def prediction_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of each movie's absolute error."""
+    """Estimate the median and the tail of each movie's absolute error.
+
+    Returns (movie_id, scored_rows, p50, p90, p99). Each quantile is an error that really occurs.
+    """
     return evaluation.error_quantiles(_scored(spark, data_dir))
 
 
 def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's five movies with the highest predicted rating, rated before or not."""
+    """Every user's five movies with the highest predicted rating, rated before or not.
+
+    Returns (user_id, rank, movie_id, score). The lists are exact.
+    """
     return recommend.for_users(stored_model(spark, data_dir))
 
 
 def recommend_for_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly every user's top five, without scoring every user against every movie."""
+    """Nearly every user's top five, without scoring every user against every movie.
+
+    Returns (user_id, rank, movie_id, score). Scores are exact, and all but a few percent of the
+    movies are among the user's true five.
+    """
     return recommend.for_users_approx(stored_model(spark, data_dir))
 
 
 def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's five best catalogue movies that they have not rated, with titles."""
+    """Every user's five best catalogue movies that they have not rated, with titles.
+
+    Returns (user_id, rank, movie_id, title, score). The lists are exact.
+    """
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     model = stored_model(spark, data_dir)
     listed = FactorModel(model.users, model.movies.join(movies, "movie_id", "semi"), model.rank)
@@ -87,7 +118,11 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the model's top five, and the five most-rated movies, against what users then liked."""
+    """Test the model's top five, and the five most-rated movies, against what users then liked.
+
+    A user likes a movie by a valid event above 3. Returns (method, user_count, hit_count,
+    precision_at_5, recall_at_5, mrr) over the users who have a vector and liked something.
+    """
     raw_events, ratings = read_tables(spark, data_dir, "rating_events", "ratings")
     model = stored_model(spark, data_dir)
     likes = accepted(raw_events).where(F.col("rating") > LIKED_ABOVE).select(*PAIR)

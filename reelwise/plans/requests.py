@@ -20,50 +20,78 @@ __all__ = [
 
 
 def lookup_serving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every request, the user's two lists as they were at that moment."""
+    """For every request, the user's two lists as they were at that moment.
+
+    Returns (request_id, user_id, recs_packed, recent_packed). A list that had expired, or was never
+    written, is null.
+    """
     requests, writes = read_tables(spark, data_dir, "user_requests", "list_writes")
     found = serving.look_up(requests, writes, [RECOMMENDED_LIST, RECENT_LIST])
     return found.select("request_id", "user_id", "recs_packed", "recent_packed")
 
 
 def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request with the user's live recommendations, with titles and genres."""
+    """Answer every request with the user's live recommendations, with titles and genres.
+
+    Returns (request_id, user_id, recommended), an array of (movie_id, title, genres) in list order.
+    Malformed items and unknown movies are skipped, and without a live list the array is empty.
+    """
     return serving.replies(*read_tables(spark, data_dir, "user_requests", "list_writes", "movies"))
 
 
 def serve_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request; without a usable list, show the most-rated movies not yet seen."""
+    """Answer every request; without a usable list, show the most-rated movies not yet seen.
+
+    Returns (request_id, rank, movie_id, origin), the origin being stored or popular.
+    """
     ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
     return fallback.fill_empty_replies(serve_recommendations(spark, data_dir), ratings, movies)
 
 
 def movie_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the reply that each user would get if the stored model's lists were published."""
+    """Preview the reply that each user would get if the stored model's lists were published.
+
+    Returns (user_id, recommended) for the users with a catalogue movie among their five.
+    """
     movies = read_table(spark, data_dir, "movies")
     return serving.describe(recommend_for_users(spark, data_dir), movies)
 
 
 def serving_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, how many requests found a live list, an expired one or none."""
+    """Per hour, how many requests found a live list, an expired one or none.
+
+    Many expired lists mean that publishing is too rare. Returns (hour_start, request_count,
+    user_count, live_count, expired_count, unknown_count).
+    """
     return serving.hit_rate(*read_tables(spark, data_dir, "user_requests", "list_writes"))
 
 
 def recommendation_exposure(
     spark: SparkSession, data_dir: str, now: int = SNAPSHOT_TIME
 ) -> DataFrame:
-    """How often each catalogue movie is being recommended, beside how often it is rated."""
+    """How often each catalogue movie is being recommended, beside how often it is rated.
+
+    Shows whether the live lists crowd around a few movies. Returns (movie_id, list_count,
+    first_count, list_share, rating_count).
+    """
     writes, movies, ratings = read_tables(spark, data_dir, "list_writes", "movies", "ratings")
     live = serving.alive(serving.named(writes, RECOMMENDED_LIST), now)
     return serving.exposure(live, movies, popularity.counts(ratings))
 
 
 def unpack_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every logged list of recent ratings back into rows."""
+    """Turn every logged list of recent ratings back into rows.
+
+    Returns (write_id, user_id, rank, movie_id, rating), also for expired lists.
+    """
     return serving.unpack_recent(_logged(spark, data_dir, RECENT_LIST))
 
 
 def unpack_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every logged list of recommendations back into ranked rows."""
+    """Turn every logged list of recommendations back into ranked rows.
+
+    Returns (write_id, user_id, rank, movie_id), also for expired lists.
+    """
     return serving.unpack_recommendations(_logged(spark, data_dir, RECOMMENDED_LIST))
 
 

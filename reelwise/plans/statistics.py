@@ -59,7 +59,11 @@ def store_genre_charts(ratings: DataFrame, members: DataFrame, store: TableStore
 
 
 def rating_counts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Store the ranking of movies by their number of ratings."""
+    """Store the ranking of movies by their number of ratings.
+
+    Returns (movie_id, rating_count). Every row counts, whatever its user, rating or time; rows
+    without a movie show as a null id with a count of 0.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     return store_rating_counts(ratings, store or TableStore.temporary(spark))
 
@@ -67,74 +71,122 @@ def rating_counts(spark: SparkSession, data_dir: str, store: TableStore | None =
 def monthly_rating_counts(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Store the ranking of movies by their number of ratings in each UTC month."""
+    """Store the ranking of movies by their number of ratings in each UTC month.
+
+    Returns (year_month, movie_id, rating_count) over all history. Missing or absurd times, such as
+    milliseconds, fall into a null month.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     return store_monthly_counts(ratings, store or TableStore.temporary(spark))
 
 
 def average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's plain mean rating."""
+    """Each movie's plain mean rating.
+
+    Returns (movie_id, avg_rating). Null, NaN and infinite ratings are skipped; one rating is
+    enough, and repeats all count.
+    """
     return popularity.averages(read_table(spark, data_dir, "ratings"))
 
 
 def movies_with_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue movies that have been rated, with their mean rating."""
+    """The catalogue movies that have been rated, with their mean rating.
+
+    Returns (movie_id, title, genres, avg_rating).
+    """
     return read_table(spark, data_dir, "movies").join(average_rating(spark, data_dir), "movie_id")
 
 
 def genre_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every catalogue movie to the genre labels that its genres text contains."""
+    """Match every catalogue movie to the genre labels that its genres text contains.
+
+    Returns (genre, movie_id). This is what being in a genre means for every other job.
+    """
     return genres.membership(*read_tables(spark, data_dir, "movies", "genre_labels"))
 
 
 def genre_top_k(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Store each movie's average rating and the ten best-rated movies of every genre."""
+    """Store each movie's average rating and the ten best-rated movies of every genre.
+
+    Returns (genre, rank, movie_id, avg_rating). Only catalogue movies compete, with no minimum
+    number of ratings, and a movie may chart in several genres.
+    """
     ratings, members = read_table(spark, data_dir, "ratings"), genre_membership(spark, data_dir)
     return store_genre_charts(ratings, members, store or TableStore.temporary(spark))
 
 
 def genre_top_k_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per genre, holding its ten best-rated movies in order."""
+    """One record per genre, holding its ten best-rated movies in order.
+
+    The charts of ``genre_top_k`` in the shape that a page shows: (genre, top_movies), an array of
+    (movie_id, avg_rating).
+    """
     charts = genres.best_rated(average_rating(spark, data_dir), genre_membership(spark, data_dir))
     return genres.nest_charts(charts)
 
 
 def genre_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's number of ratings and mean rating from month to month."""
+    """Each genre's number of ratings and mean rating from month to month.
+
+    Returns (genre, year_month, rating_count, avg_rating, previous_count). The previous count is
+    that of the calendar month before, so it is 0 after a gap.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     return genres.monthly_trends(ratings, genre_membership(spark, data_dir))
 
 
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's taste by genre."""
+    """Each user's taste by genre.
+
+    Returns (user_id, genre, rating_count, liked_count, avg_rating). A rating counts in every genre
+    of its movie, and is liked if above 3.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     return genres.user_profiles(ratings, genre_membership(spark, data_dir))
 
 
 def monthly_audience_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many users rated each genre, per month and (as month 0) over all time."""
+    """Estimate how many users rated each genre, per month and (as month 0) over all time.
+
+    Returns (genre, year_month, rating_count, user_estimate). The count is exact, and the estimate
+    is typically within 1%.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     return genres.audience(ratings, genre_membership(spark, data_dir))
 
 
 def monthly_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's chart of the ten most-rated movies, with titles."""
+    """Each month's chart of the ten most-rated movies, with titles.
+
+    Returns (year_month, rank, movie_id, title, rating_count, avg_rating). Undated ratings and
+    movies outside the catalogue take no part.
+    """
     return popularity.monthly_charts(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per movie: title, popularity, mean rating and leading tags."""
+    """One record per movie: title, popularity, mean rating and leading tags.
+
+    Returns (movie_id, title, rating_count, avg_rating, top_tags) for the whole catalogue. Tags are
+    ranked by distinct users, so repeating one does not promote it.
+    """
     return catalogue.profiles(*read_tables(spark, data_dir, "movies", "ratings", "movie_tags"))
 
 
 def split_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's genres as a list."""
+    """Each movie's genres as a list.
+
+    Returns (movie_id, genre_list). Items keep their order, case and spaces; the list is never null.
+    """
     genre_list = lists.split_genres(F.col("genres")).alias("genre_list")
     return read_table(spark, data_dir, "movies").select("movie_id", genre_list)
 
 
 def year_month(spark: SparkSession, data_dir: str, zone: str = "America/New_York") -> DataFrame:
-    """Count ratings by their month in UTC and in another zone, to show how many change month."""
+    """Count ratings by their month in UTC and in another zone, to show how many change month.
+
+    Returns (utc_month, local_month, row_count), months being ``year * 100 + month``.
+    """
     rated_at = F.col("rated_at")
     months = read_table(spark, data_dir, "ratings").groupBy(
         calendar.year_month(rated_at).alias("utc_month"),
@@ -144,17 +196,27 @@ def year_month(spark: SparkSession, data_dir: str, zone: str = "America/New_York
 
 
 def find_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Title and genres of every movie that a rating event names."""
+    """Title and genres of every movie that a rating event names.
+
+    Returns (movie_id, title, genres) once per movie. Ids that the catalogue lacks give no row.
+    """
     return catalogue.find(*read_tables(spark, data_dir, "movies", "rating_events"))
 
 
 def seen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that each requesting user has already rated."""
+    """The movies that each requesting user has already rated.
+
+    Returns all distinct (user_id, movie_id). A row without a rating value still makes a movie seen.
+    """
     return seen(*read_tables(spark, data_dir, "ratings", "user_requests"))
 
 
 def recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's five newest ratings."""
+    """Each user's five newest ratings.
+
+    Returns (user_id, rank, movie_id, rating, rated_at): the taste that online scoring goes by. A
+    movie that was rated twice takes two places.
+    """
     return newest(read_table(spark, data_dir, "ratings"))
 
 
@@ -163,8 +225,9 @@ def incremental_movie_stats(
 ) -> DataFrame:
     """Keep each movie's count and mean current by adding events, one UTC day at a time.
 
-    The history is read only to start the table. A day is committed together with a mark, so a
-    day that is offered again, or again after a stop, is skipped. Offer a day once it is complete.
+    The history is read only to start the table. A day is committed together with a mark, so a day
+    that is offered again, or again after a stop, is skipped. Offer a day once it is complete.
+    Returns (movie_id, rating_count, added_count, avg_rating).
     """
     store = store or TableStore.temporary(spark)
     if not store.exists(MOVIE_TOTALS):

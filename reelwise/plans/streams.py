@@ -37,7 +37,10 @@ __all__ = [
 def recent_ratings_stream(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Keep each user's five newest ratings current as ratings stream in."""
+    """Keep each user's five newest ratings current as ratings stream in.
+
+    Ends in the rows of ``recent_ratings``, in whatever order the ratings arrive.
+    """
     store = store or TableStore.temporary(spark)
     drain(statistics.keep_recent_ratings(read_stream(store, data_dir, "ratings"), store))
     return store.read(statistics.RECENT_RATINGS)
@@ -46,7 +49,10 @@ def recent_ratings_stream(
 def monthly_rating_counts_stream(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Keep the monthly popularity table current as ratings stream in, late ones included."""
+    """Keep the monthly popularity table current as ratings stream in, late ones included.
+
+    Ends in the rows of ``monthly_rating_counts``.
+    """
     store = store or TableStore.temporary(spark)
     drain(statistics.keep_monthly_counts(read_stream(store, data_dir, "ratings"), store))
     return store.read(statistics.MONTHLY_COUNTS)
@@ -55,7 +61,10 @@ def monthly_rating_counts_stream(
 def genre_top_k_stream(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Keep each movie's count and mean, and every genre's top ten, current."""
+    """Keep each movie's count and mean, and every genre's top ten, current.
+
+    Returns (genre, rank, movie_id, rating_count, avg_rating), counting finite ratings only.
+    """
     store = store or TableStore.temporary(spark)
     members = materialize(genre_membership(spark, data_dir))
     drain(statistics.keep_genre_charts(read_stream(store, data_dir, "ratings"), members, store))
@@ -65,7 +74,11 @@ def genre_top_k_stream(
 def popular_movies_approx(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, share: float = 0.005
 ) -> DataFrame:
-    """Track the movies that have a given share of all ratings, in state of a fixed size."""
+    """Track the movies that have a given share of all ratings, in state of a fixed size.
+
+    Returns (movie_id, count_estimate, total_rows). An estimate is at most 0.05% of all rows too
+    low, so a movie just under the share may be reported too.
+    """
     store = store or TableStore.temporary(spark)
     drain(statistics.keep_popularity_summary(read_stream(store, data_dir, "ratings"), store))
     return heavy_hitters.report(store.read(statistics.POPULARITY_SUMMARY), share)
@@ -74,7 +87,10 @@ def popular_movies_approx(
 def ingest_rating_events_stream(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Validate a stream of events; append each good one exactly once, quarantine the others."""
+    """Validate a stream of events; append each good one exactly once, quarantine the others.
+
+    Returns (event_id, user_id, movie_id, rating, rated_at, year_month).
+    """
     store = store or TableStore.temporary(spark)
     drain(events.ingest(read_stream(store, data_dir, "rating_events"), store))
     return store.read(events.ACCEPTED)
@@ -83,7 +99,11 @@ def ingest_rating_events_stream(
 def trending_movies_stream(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Keep an hourly chart of the ten movies rated most in the 24 hours before."""
+    """Keep an hourly chart of the ten movies rated most in the 24 hours before.
+
+    Valid events count at the client's time, however late they arrive. Returns (window_end, rank,
+    movie_id, rating_count).
+    """
     store = store or TableStore.temporary(spark)
     drain(events.keep_trending_charts(read_stream(store, data_dir, "rating_events"), store))
     return store.read(events.TRENDING_CHARTS)
@@ -92,7 +112,10 @@ def trending_movies_stream(
 def prediction_error_stream(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Watch the stored model's error and coverage on live ratings, hour by hour."""
+    """Watch the stored model's error and coverage on live ratings, hour by hour.
+
+    Returns (hour_start, event_count, scored_count, rmse) by the client's time of valid events.
+    """
     store = store or TableStore.temporary(spark)
     stream = read_stream(store, data_dir, "rating_events")
     drain(events.keep_hourly_errors(stream, stored_model(spark, data_dir), store))
@@ -102,7 +125,10 @@ def prediction_error_stream(
 def serve_requests_stream(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Answer a stream of requests from the logged lists, and log what each one was shown."""
+    """Answer a stream of requests from the logged lists, and log what each one was shown.
+
+    Returns (request_id, user_id, rank, movie_id, title); rank 0 records an empty reply.
+    """
     store = store or TableStore.temporary(spark)
     writes, movies = read_tables(spark, data_dir, "list_writes", "movies")
     requests = read_stream(store, data_dir, "user_requests")
@@ -113,7 +139,10 @@ def serve_requests_stream(
 def serving_store_stream(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Apply a stream of list writes to the list store, as upserts that live for 24 hours."""
+    """Apply a stream of list writes to the list store, as upserts that live for 24 hours.
+
+    Returns the (list_name, user_id, packed, expires_at) that are alive at the latest write's time.
+    """
     store = store or TableStore.temporary(spark)
     # A backlog comes in few, large batches, so each can afford to remove what has expired.
     drain(serving.keep_lists(read_stream(store, data_dir, "list_writes"), store, purge_every=1))
@@ -123,7 +152,10 @@ def serving_store_stream(
 def online_recommend_stream(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Rank unseen neighbours for a stream of events by the rating history, and log the rankings."""
+    """Rank unseen neighbours for a stream of events by the rating history, and log the rankings.
+
+    Returns (event_id, user_id, film_id, score, rank). Copies of an event are scored once.
+    """
     store = _ready_for_scoring(spark, data_dir, store)
     rated = seen(read_table(spark, data_dir, "ratings"))
     drain(scoring.score_events(read_stream(store, data_dir, "rating_events"), rated, store))
@@ -136,7 +168,8 @@ def online_recommend_live_state(
     """Score valid events in one stream while another keeps the expiring recent lists current.
 
     An event is scored by the newest live list from before its own second: one that the user's
-    earlier events wrote, or else one from the write log.
+    earlier events wrote, or else one from the write log. Returns (event_id, user_id, film_id,
+    score, rank).
     """
     store = _ready_for_scoring(spark, data_dir, store)
     log, ratings, writes = read_tables(spark, data_dir, "rating_events", "ratings", "list_writes")

@@ -92,13 +92,19 @@ def stored_test_error(store: TableStore) -> DataFrame:
 def rating_triples(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Store the (user, movie, rating) triples that training reads."""
+    """Store the (user, movie, rating) triples that training reads.
+
+    Returns (user_id, movie_id, rating) for every row that has both ids and a finite rating.
+    """
     store = store or TableStore.temporary(spark)
     return store.replace(TRAINING_TRIPLES, _history(spark, data_dir))
 
 
 def split_ratings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Mark about 80% of the ratings 'train' and the others 'test', repeatably."""
+    """Mark about 80% of the ratings 'train' and the others 'test', repeatably.
+
+    Returns (user_id, movie_id, rating, side). All ratings of one user and movie share a side.
+    """
     side = F.when(is_training_row(seed=seed), "train").otherwise("test")
     return _history(spark, data_dir).withColumn("side", side)
 
@@ -106,7 +112,10 @@ def split_ratings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 def train_als(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Train the rank-10 model on all ratings, and store its user and movie vectors."""
+    """Train the rank-10 model on all ratings, and store its user and movie vectors.
+
+    Returns (side, entity_id, rating_count, features), the side being user or movie.
+    """
     fit = als.train(_history(spark, data_dir), EVALUATION_RANK, seed=seed)
     model = fit.model.save(store or TableStore.temporary(spark), SMALL_MODEL)
     vectors = model.users.select(F.lit("user"), "*").union(model.movies.select(F.lit("movie"), "*"))
@@ -116,7 +125,10 @@ def train_als(
 def item_factors(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Train the rank-25 model on all ratings, and store one vector per movie."""
+    """Train the rank-25 model on all ratings, and store one vector per movie.
+
+    Returns (movie_id, rating_count, features) for every rated movie, catalogued or not.
+    """
     store = store or TableStore.temporary(spark)
     fit = als.train(_history(spark, data_dir), SERVING_RANK, seed=seed)
     return store.replace(MOVIE_VECTORS, fit.model.movies)
@@ -125,14 +137,21 @@ def item_factors(
 def learned_item_similarity(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Learn movie vectors from the ratings, and list each movie's ten most similar movies."""
+    """Learn movie vectors from the ratings, and list each movie's ten most similar movies.
+
+    Returns (movie_id, rank, film_id, similarity), leaving out cosines of 0.6 and below.
+    """
     return similarity.nearest(item_factors(spark, data_dir, store, seed))
 
 
 def evaluate_holdout(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Train on 80% of the ratings, and store its predictions beside the held-out ones."""
+    """Train on 80% of the ratings, and store its predictions beside the held-out ones.
+
+    Returns (user_id, movie_id, observed, predicted), stored in order of user. A held-out rating
+    whose user or movie never occurs in training cannot be predicted and is left out.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     return store_test_results(ratings, store or TableStore.temporary(spark), seed)
 
@@ -140,7 +159,10 @@ def evaluate_holdout(
 def holdout_rmse(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, seed: int = SEED
 ) -> DataFrame:
-    """The hold-out error of the rank-10 model, beside that of always predicting the mean."""
+    """The hold-out error of the rank-10 model, beside that of always predicting the mean.
+
+    Returns one row: (train_rows, scored_rows, dropped_rows, rmse, baseline_rmse).
+    """
     store = store or TableStore.temporary(spark)
     evaluate_holdout(spark, data_dir, store, seed)
     return stored_test_error(store)
@@ -156,6 +178,7 @@ def tune_als(
     """Compare ranks and penalties on one hold-out set, and mark the best.
 
     The training ratings are shuffled into blocks once, and all candidates are fitted to those.
+    Returns a row per candidate with its errors on the training and the held-out ratings.
     """
     training, held_out = split(read_table(spark, data_dir, "ratings"))
     held_out = materialize(held_out)
@@ -179,7 +202,11 @@ def tune_als(
 def predict_events_saved_model(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Train on the history, save the model, load it and predict the events that came afterwards."""
+    """Train on the history, save the model, load it and predict the events that came afterwards.
+
+    Returns (event_id, user_id, movie_id, observed, is_cold, predicted) per valid event. An event is
+    cold, and has no prediction, if its user or movie is new to the model.
+    """
     store = store or TableStore.temporary(spark)
     als.train(_history(spark, data_dir), SERVING_RANK, seed=seed).model.save(store, SERVING_MODEL)
     valid = valid_once(read_table(spark, data_dir, "rating_events"))
@@ -189,7 +216,11 @@ def predict_events_saved_model(
 
 
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give users who just rated a fresh vector against the stored movie vectors."""
+    """Give users who just rated a fresh vector against the stored movie vectors.
+
+    This serves new users without retraining. Each vector is the best fit to the user's history and
+    valid events together. Returns (user_id, rating_count, features).
+    """
     raw_events, vectors = read_tables(spark, data_dir, "rating_events", "movie_factors")
     history, new = _history(spark, data_dir), triples(valid_once(raw_events))
     earlier = skew_join(history, new.select(USER).distinct(), [USER], "left_semi", like=history)
@@ -199,7 +230,11 @@ def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_in_movies(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Give rated movies without a vector one, and add them to a stored copy of the vectors."""
+    """Give rated movies without a vector one, and add them to a stored copy of the vectors.
+
+    This makes new movies recommendable without retraining. A damaged vector counts as none. Returns
+    the new (movie_id, rating_count, features).
+    """
     store = store or TableStore.temporary(spark)
     raw_events, users, movies = read_tables(
         spark, data_dir, "rating_events", "user_factors", "movie_factors"
@@ -215,7 +250,11 @@ def fold_in_movies(
 def als_warm_start(
     spark: SparkSession, data_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Retrain from the stored user vectors, store the result and report each iteration's error."""
+    """Retrain from the stored user vectors, store the result and report each iteration's error.
+
+    Only users with a stored vector take part. Returns (iteration, train_rows, loss, rmse); the loss
+    includes the penalty and never rises.
+    """
     start = sound_vectors(read_table(spark, data_dir, "user_factors"))
     rows = als.with_vector(_history(spark, data_dir), USER, start)
     fit = als.train(rows, SERVING_RANK, start=start)

@@ -1,10 +1,13 @@
 """Similar pairs and best matches, exact and approximate, against brute force."""
 
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelwise.operators import recommend, similarity
+from reelwise.operators import recommend, similarity, tiles
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.matrices import to_lists
 from reelwise.operators.tile_products import best_in_tile
@@ -70,6 +73,25 @@ def test_best_unseen_movies_in_many_tiles_or_few(spark, block_size):
     assert_rows(found, true_lists(users, movies, 5, seen))
 
 
+def test_users_who_lean_one_way_retire_early_with_exact_lists(spark, monkeypatch):
+    """One user points the other way, one nowhere, and one has seen all the leading movies."""
+    numbers = np.random.default_rng(9)
+    users, movies = 3 + numbers.normal(size=(200, 6)), numbers.normal(size=(2_000, 6))
+    users[0], users[1], movies[-3:] = -users[0], 0, movies[movies.sum(axis=1).argmax()]
+    seen = [(2, movie) for _, _, movie, _ in true_lists(users[2:3], movies, 1_500)]
+    compare, pairs_sent = tiles.best_of_all, []
+
+    def counting(queries, items, *options):
+        pairs_sent.append(queries.count() * items.count())
+        return compare(queries, items, *options)
+
+    monkeypatch.setattr(tiles, "best_of_all", counting)
+    ratings = frame(spark, "user_id int, movie_id int", seen)
+    found = recommend.for_users(model_of(spark, users, movies), 5, ratings, block_size=100)
+    assert_rows(found, true_lists(users, movies, 5, seen))
+    assert sum(pairs_sent) < len(users) * len(movies) / 3
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_skipping_strips_never_loses_a_winner(seed):
     """Users lean one way, both ways or nowhere; whole numbers make ties common."""
@@ -90,6 +112,18 @@ def test_skipping_strips_never_loses_a_winner(seed):
     assert rows_of(found) == sorted((user, movie, score) for user, _, movie, score in expected)
 
 
+def test_nearest_neighbours_across_tiers(spark):
+    vectors = np.random.default_rng(10).normal(size=(300, 5))
+    by_movie = groupby(sorted(true_pairs(vectors), key=lambda p: (p[0], -p[2])), itemgetter(0))
+    expected = [
+        (movie, rank, film, cosine)
+        for _, pairs in by_movie
+        for rank, (movie, film, cosine) in zip((1, 2, 3), pairs)
+    ]
+    found = similarity.nearest(table(spark, "movie_factors", vectors), 3, block_size=60)
+    assert_rows(found, expected)
+
+
 def assert_most_pairs(found, expected):
     found, cosines = rows_of(found), {(a, b): cosine for a, b, cosine in expected}
     pairs = {(a, b) for a, b, _ in found}
