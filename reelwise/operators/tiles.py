@@ -158,4 +158,5 @@ def _by_tile(rows: DataFrame, tiles: int) -> GroupedData:
     tasks = min(tiles, _MAX_TASKS, max(parallelism(rows.sparkSession), tiles // _TILES_PER_TASK))
     task = F.pmod(F.hash("group") + F.col("tile"), F.lit(tasks)).cast("int")
     dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
-    return dealt.groupBy("task", "group", "tile")
+    # Naming the columns afresh lets Spark tell the sides apart when a table meets itself.
+    return dealt.toDF(*dealt.columns).groupBy("task", "group", "tile")

@@ -118,8 +118,8 @@ def genre_top_k(spark: SparkSession, data_dir: str, store: TableStore | None = N
 def genre_top_k_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per genre, holding its ten best-rated movies in order.
 
-    The charts of ``genre_top_k`` in the shape that a page shows: (genre, top_movies), an array of
-    (movie_id, avg_rating).
+    Returns the charts of ``genre_top_k`` in the shape that a page shows: (genre, top_movies), an
+    array of (movie_id, avg_rating).
     """
     charts = genres.best_rated(average_rating(spark, data_dir), genre_membership(spark, data_dir))
     return genres.nest_charts(charts)

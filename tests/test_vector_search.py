@@ -112,7 +112,8 @@ def test_skipping_strips_never_loses_a_winner(seed):
     assert rows_of(found) == sorted((user, movie, score) for user, _, movie, score in expected)
 
 
-def test_nearest_neighbours_across_tiers(spark):
+@pytest.mark.parametrize("block_size", [60, 20_000])
+def test_nearest_neighbours_in_tiers_or_one_tile(spark, block_size):
     vectors = np.random.default_rng(10).normal(size=(300, 5))
     by_movie = groupby(sorted(true_pairs(vectors), key=lambda p: (p[0], -p[2])), itemgetter(0))
     expected = [
@@ -120,7 +121,7 @@ def test_nearest_neighbours_across_tiers(spark):
         for _, pairs in by_movie
         for rank, (movie, film, cosine) in zip((1, 2, 3), pairs)
     ]
-    found = similarity.nearest(table(spark, "movie_factors", vectors), 3, block_size=60)
+    found = similarity.nearest(table(spark, "movie_factors", vectors), 3, block_size=block_size)
     assert_rows(found, expected)
 
 
