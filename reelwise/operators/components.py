@@ -1,4 +1,4 @@
-"""Connected groups of movies, by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components, by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
 In each pass every node joins the neighbour with the lowest hash. That shrinks the graph by a
 constant factor whatever its shape, so even a long chain takes logarithmically many passes.
@@ -24,7 +24,18 @@ def connected_groups(links: DataFrame, few_links: int = _FEW_LINKS) -> DataFrame
     Direction and repeats do not matter, and a movie's link to itself is no link. A group's id is
     its lowest movie id.
     """
-    edges = _simple_edges(links, "movie_id", "film_id")
+    components = connected_components(links, "movie_id", "film_id", few_links)
+    return components.toDF("movie_id", "group_id", "group_size")
+
+
+def connected_components(
+    links: DataFrame, one: str, other: str, few_links: int = _FEW_LINKS
+) -> DataFrame:
+    """(node, component_id, component_size) for the links between two columns of integers.
+
+    A component's id is its lowest node. A node linked only to itself is left out.
+    """
+    edges = _simple_edges(links, one, other)
     passes = []
     for number in count():
         passes.append(_leaders(edges, number))
@@ -37,10 +48,10 @@ def connected_groups(links: DataFrame, few_links: int = _FEW_LINKS) -> DataFrame
         joined = skew_join(leaders, later, ["leader"], "left", like=leaders)
         labels = materialize(joined.select("node", F.coalesce("label", "leader").alias("label")))
     groups = labels.groupBy("label").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+        F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
     return skew_join(labels, groups, ["label"], like=labels).select(
-        F.col("node").alias("movie_id"), "group_id", "group_size"
+        "node", "component_id", "component_size"
     )
 
 
