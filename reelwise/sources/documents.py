@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType, VariantType
 
 from reelwise.functions.numbers import plain_decimal, plain_integer
 
-_MAX_FIELDS = 10_000
+OTHER_FIELDS = "other_fields"
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def write_json_lines(lines: DataFrame, root: str, name: str) -> None:
@@ -28,22 +30,32 @@ def read_collection(
     file_format: str = "json",
     options: Mapping[str, str] | None = None,
     expected: Sequence[str] = (),
+    inferred_columns: int = 100,
 ) -> DataFrame:
-    """Scan a collection into one VARIANT column per field, inferred from all its documents.
+    """Scan a collection into VARIANT columns, inferred from all its documents.
 
-    Lines that are not a complete JSON object are skipped. An ``expected`` field that no document
-    has becomes a column of nulls.
+    The ``expected`` fields get a column, of nulls if no document has them, and so do the
+    ``inferred_columns`` commonest fields. Any others, however many, are in the last column, the
+    map ``OTHER_FIELDS``. Lines that are not exactly one JSON object are skipped.
     """
-    path, options = f"{root}/{name}", dict(options or {})
-    if file_format == "json":
-        options = {"allowSingleQuotes": "false", **options}
-        lines = spark.read.options(**options).text(path).where(_is_one_object(options))
-    else:
-        table = spark.read.load(path, file_format, **options)
-        lines, options = table.select(F.to_json(F.struct("*")).alias("value")), {}
-    fields = list(dict.fromkeys([*expected, *_infer_fields(lines)]))
+    lines, options = _lines(spark, f"{root}/{name}", file_format, options or {})
+    commonest = _inventory(lines).orderBy(F.desc("documents"), "field").take(inferred_columns)
+    fields = list(dict.fromkeys([*expected, *(row.field for row in commonest)]))
     documents = lines.withColumn("document", F.from_json("value", "map<string, variant>", options))
-    return documents.select(*(_field(field, options) for field in fields)).toDF(*_names(fields))
+    columns = [*(_field(field, options) for field in fields), _other_fields(fields)]
+    return documents.select(*columns).toDF(*_names([*fields, OTHER_FIELDS]))
+
+
+def field_inventory(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    file_format: str = "json",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """(field, documents) for every top-level field of a collection."""
+    lines, _ = _lines(spark, f"{root}/{name}", file_format, options or {})
+    return _inventory(lines)
 
 
 def text_field(name: str) -> Column:
@@ -65,11 +77,34 @@ def number_field(name: str) -> Column:
     return number.otherwise(plain_decimal(text_field(name)))
 
 
+def _lines(
+    spark: SparkSession, path: str, file_format: str, options: Mapping[str, str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Each document as JSON text in ``value``, and the options with which to parse that."""
+    if file_format != "json":
+        table = spark.read.load(path, file_format, **options)
+        return table.select(F.to_json(F.struct("*")).alias("value")), {}
+    options = {**_STRICT_JSON, **options}
+    return spark.read.options(**options).text(path).where(_is_one_object(options)), options
+
+
 def _is_one_object(options: Mapping[str, str]) -> Column:
-    """Spark's reader would also unroll an array, and overlook whatever follows an object."""
+    """Spark's parser would also unroll an array, and overlook whatever follows a value.
+
+    So the line is parsed inside an array, in which a marker must come right after it. The marker
+    is a hash of the line, which the line itself cannot hold.
+    """
     line = F.col("value")
-    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<struct<>>", options)
-    return line.rlike(r"^\s*\{") & (F.size(objects) == 1)
+    marker = F.hex(F.xxhash64(line))
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"end_of_line":"'), marker, F.lit('"}]'))
+    objects = F.from_json(wrapped, "array<struct<end_of_line: string>>", options)
+    return line.rlike(r"^\s*\{") & (F.get(objects, 1).end_of_line == marker)
+
+
+def _other_fields(fields: Sequence[str]) -> Column:
+    document = F.col("document")
+    others = F.array_except(F.map_keys(document), F.lit(list(fields)))
+    return F.map_from_arrays(others, F.transform(others, lambda field: document[field]))
 
 
 def _field(name: str, options: Mapping[str, str]) -> Column:
@@ -79,16 +114,10 @@ def _field(name: str, options: Mapping[str, str]) -> Column:
     return F.when(document.isNotNull(), document[name]).otherwise(singly)
 
 
-def _infer_fields(lines: DataFrame) -> list[str]:
-    """All top-level fields, the commonest first.
-
-    Spark's own inference stops at a single document that repeats a field or differs in case.
-    """
+def _inventory(lines: DataFrame) -> DataFrame:
+    """Spark's own inference stops at a single document that repeats a field or differs in case."""
     uses = lines.select(F.explode(F.array_distinct(F.json_object_keys("value"))).alias("field"))
-    fields = uses.groupBy("field").count().orderBy(F.desc("count"), "field").take(_MAX_FIELDS + 1)
-    if len(fields) > _MAX_FIELDS:
-        raise ValueError(f"The collection has more than {_MAX_FIELDS} different fields")
-    return [row.field for row in fields]
+    return uses.groupBy("field").agg(F.count("*").alias("documents"))
 
 
 def _names(fields: Iterable[str]) -> Iterator[str]:

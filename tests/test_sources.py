@@ -2,8 +2,9 @@
 
 import gzip
 
+from reelwise.plans.ingest import read_document_table
 from reelwise.sources import csv_files, documents
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, write_tables
 
 
 def test_a_long_file_is_cut_into_ordered_pieces_that_each_have_the_header(spark, tmp_path):
@@ -42,7 +43,7 @@ def test_a_rare_field_is_found_and_a_repeated_one_does_no_harm(spark, tmp_path):
     lines = ['{"id": 1}'] * 500 + ['{"id": "2", "ID": 9, "rare": "x", "twice": 1, "twice": 1}']
     documents.write_json_lines(frame(spark, "line string", zip(lines)), str(tmp_path), "c")
     collection = documents.read_collection(spark, str(tmp_path), "c", expected=["absent"])
-    assert collection.columns == ["absent", "id", "ID#2", "rare", "twice"]
+    assert collection.columns == ["absent", "id", "ID#2", "rare", "twice", documents.OTHER_FIELDS]
     typed = collection.select(documents.integer_field("id"), documents.text_field("rare"))
     assert_rows(typed.distinct(), [(1, None), (2, "x")])
 
@@ -53,3 +54,27 @@ def test_a_collection_may_have_another_format(spark, tmp_path):
     collection = documents.read_collection(spark, str(tmp_path), "c", "orc")
     typed = collection.select(documents.integer_field("id"), documents.number_field("rating"))
     assert_rows(typed, [(7, 3.5), (None, None)])
+
+
+def test_any_number_of_fields_is_read(spark, tmp_path):
+    lines = [f'{{"userId": {n}, "extra {n}": {n}}}' for n in range(10_050)]
+    data_dir = write_tables(tmp_path / "data", {"train_documents": enumerate(lines)})
+    assert_rows(read_document_table(spark, data_dir).select("user_id"), zip(range(10_050)))
+
+    documents.write_json_lines(frame(spark, "line string", zip(lines)), str(tmp_path), "c")
+    assert documents.field_inventory(spark, str(tmp_path), "c").count() == 10_051
+    collection = documents.read_collection(spark, str(tmp_path), "c", inferred_columns=1)
+    others = collection.selectExpr(f"explode({documents.OTHER_FIELDS})")
+    typed = others.select("key", documents.integer_field("value"))
+    assert_rows(typed, [(f"extra {n}", n) for n in range(10_050)])
+
+
+def test_only_a_line_that_is_exactly_one_object_gives_a_row(spark, tmp_path):
+    # These lines are deliberately corrupted for the test.
+    bad = '{"_id":"bad","userId":1}'
+    endings = ["]", "] junk", ",", " junk", f",{bad}", f",{bad}]", f"] {bad}", bad, "}"]
+    lines = [bad + ending for ending in [*endings, ',{"end_of_line":"0"}]']]
+    lines += [f"[{bad}]", f"[{bad}", bad[:-1], '{"rating":NaN}', '{"rating":-Infinity}', "NaN"]
+    lines += [' {"_id":"good]","end_of_line":[1]} ', "{}"]
+    data_dir = write_tables(tmp_path, {"train_documents": enumerate(lines)})
+    assert_rows(read_document_table(spark, data_dir).select("document_id"), [("good]",), (None,)])
