@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelwise.defaults import CHART_LENGTH, NEIGHBOUR_ABOVE, SEED, SERVING_RANK
 from reelwise.functions.vectors import dot, unit
-from reelwise.operators import search, tiles
+from reelwise.operators import regions, search, tiles
 from reelwise.operators.matrices import slices, to_lists, to_matrix
 from reelwise.operators.ranking import running_count
 from reelwise.operators.skew import reusable, skew_join
@@ -32,14 +32,23 @@ def all_pairs(
 ) -> DataFrame:
     """The exact similarity table: both directions of every pair strictly above ``threshold``.
 
-    The arithmetic grows with the square of the catalogue; see ``most_pairs`` for a larger one.
+    Unless the vectors form clusters, the arithmetic grows with the square of the catalogue; see
+    ``most_pairs`` for a larger one.
     """
-    vectors = _with_direction(vectors)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = tiles.block_count(vectors.count(), block_size, wanted=math.isqrt(4 * cores))
-    grouped = tiles.as_one_group(vectors, blocks, copies=blocks)
-    pairs = tiles.similar_pairs(grouped, threshold, tiles=blocks * (blocks + 1) // 2)
-    return pairs.toDF(*PAIR, "similarity")
+    everything = _with_direction(vectors).withColumn("is_wanted", F.lit(True))
+    return _exact_pairs(everything, threshold, block_size)
+
+
+def pairs_around(
+    vectors: DataFrame,
+    movies: DataFrame,
+    threshold: float = NEIGHBOUR_ABOVE,
+    block_size: int = tiles.BLOCK_SIZE,
+) -> DataFrame:
+    """The rows of the exact similarity table that have one of ``movies`` at either end."""
+    wanted = movies.select(F.col("movie_id").alias("id"), F.lit(True).alias("is_wanted")).distinct()
+    marked = _with_direction(vectors).join(wanted, "id", "left").fillna({"is_wanted": False})
+    return _exact_pairs(materialize(marked), threshold, block_size)
 
 
 def most_pairs(
@@ -84,7 +93,7 @@ def nearest(
     units = materialize(_unit_vectors(vectors))
     itself = units.select("id", F.col("id").alias("item_id"))
     return (
-        search.best_items(units, units, k, itself, block_size)
+        search.best_items(units, units, k, itself, block_size, floor=threshold)
         .where(F.col("score") > threshold)
         .toDF("movie_id", "rank", "film_id", "similarity")
     )
@@ -168,6 +177,11 @@ def _bucket_entries(vectors: DataFrame, planes: np.ndarray) -> DataFrame:
     )
 
 
+def _exact_pairs(vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    copies, tile_count = regions.copies_for_tiles(vectors, threshold, block_size)
+    return tiles.pairs_between(copies, threshold, tile_count).toDF(*PAIR, "similarity")
+
+
 def _with_direction(vectors: DataFrame) -> DataFrame:
     """(id, features) without the all-zero vectors, which have no cosine with anything."""
     has_direction = (F.array_max("features") != 0) | (F.array_min("features") != 0)

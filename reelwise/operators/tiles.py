@@ -54,14 +54,19 @@ def similar_pairs(vectors: DataFrame, threshold: float, tiles: int) -> DataFrame
     Each pair is computed once and returned in both directions. If ``vectors`` has an array column
     ``met_before``, pairs that agree anywhere in it are left to the group where they met first.
     """
+    copies = vectors.withColumn("block", block_of("id", F.col("blocks")))
+    copies = copies.withColumn("other", _each_block(F.col("blocks"))).drop("blocks")
+    return pairs_between(copies, threshold, tiles)
+
+
+def pairs_between(copies: DataFrame, threshold: float, tiles: int) -> DataFrame:
+    """``similar_pairs`` from a copy of each vector for every ``other`` that its ``block`` meets."""
     block, other = F.col("block"), F.col("other")
     low, high = F.least(block, other), F.greatest(block, other)
     copies = (
-        vectors.withColumn("block", _block_of("id", F.col("blocks")))
-        .withColumn("other", _each_block(F.col("blocks")))
-        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
+        copies.withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
         .withColumn("side", F.sign(block - other))
-        .drop("blocks", "block", "other")
+        .drop("block", "other")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,13 +91,13 @@ def best_matches(
     queries = queries.withColumn("other", _each_block(other_blocks))
     queries = queries.withColumn("banned", F.array().cast("array<bigint>"))
     if banned is not None:
-        item_block = _block_of("item_id", other_blocks).alias("other")
+        item_block = block_of("item_id", other_blocks).alias("other")
         per_tile = banned.groupBy("group", "blocks", "other_blocks", "id", item_block)
         bans = per_tile.agg(F.collect_set("item_id").alias("banned"), F.array().alias("features"))
         queries = queries.unionByName(bans, allowMissingColumns=True)
-    queries = queries.withColumn("tile", _block_of("id", blocks) * other_blocks + F.col("other"))
+    queries = queries.withColumn("tile", block_of("id", blocks) * other_blocks + F.col("other"))
     items = items.withColumn("other", _each_block(other_blocks))
-    items = items.withColumn("tile", F.col("other") * blocks + _block_of("id", blocks))
+    items = items.withColumn("tile", F.col("other") * blocks + block_of("id", blocks))
     query_tiles, item_tiles = (
         _by_tile(rows.drop("blocks", "other_blocks", "other"), tiles) for rows in (queries, items)
     )
@@ -145,7 +150,7 @@ def best_of_all(
     )
 
 
-def _block_of(id_column: str, blocks: Column) -> Column:
+def block_of(id_column: str, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(id_column), blocks)
 
 

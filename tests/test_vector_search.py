@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelwise.operators import recommend, similarity, tiles
+from reelwise.operators import directions, recommend, similarity, tiles
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.matrices import to_lists
 from reelwise.operators.tile_products import best_in_tile
@@ -63,6 +63,46 @@ def test_all_pairs_in_many_tiles_or_few(spark, block_size):
     assert_rows(found, true_pairs(vectors))
 
 
+@pytest.fixture
+def share_of_tiles(monkeypatch):
+    """For each exact similarity table, the share of all pairs of blocks that were compared."""
+    compare, shares = tiles.pairs_between, []
+
+    def counting(copies, *options):
+        met = copies.select("block", "other").distinct().collect()
+        shares.append(len(met) / len({row.block for row in met}) ** 2)
+        return compare(copies, *options)
+
+    monkeypatch.setattr(tiles, "pairs_between", counting)
+    return shares
+
+
+def test_tiles_between_distant_clusters_are_skipped(spark, share_of_tiles):
+    numbers = np.random.default_rng(11)
+    vectors = numbers.normal(size=(12, 25)).repeat(60, axis=0) + numbers.normal(0, 0.15, (720, 25))
+    found = similarity.all_pairs(table(spark, "movie_factors", vectors), block_size=40)
+    assert_rows(found, true_pairs(vectors))
+    assert share_of_tiles[0] < 0.35
+
+
+def test_pairs_around_some_movies_skip_those_among_the_others(spark, share_of_tiles):
+    vectors, wanted = crowd(400, 6, seed=12), {1, 3, 10, 11, 999}
+    movies = frame(spark, "movie_id bigint", zip([*wanted, 3, None]))
+    found = similarity.pairs_around(table(spark, "movie_factors", vectors), movies, block_size=60)
+    assert_rows(found, [pair for pair in true_pairs(vectors) if wanted & set(pair[:2])])
+    assert share_of_tiles[0] < 0.35
+
+
+def test_centres_come_from_all_vectors_whatever_their_partitions(spark):
+    matrix = crowd(500, 5, seed=13)
+    vectors = tiles.plain_vectors(table(spark, "user_factors", matrix), "user_id")
+    one, other = (directions.centres_of(vectors.repartition(n), 7, passes=2) for n in (1, 6))
+    assert np.array_equal(one, other)
+    mean = sum(vector / np.linalg.norm(vector) for vector in matrix if vector.any())
+    (centre,) = directions.centres_of(vectors, 1, passes=1)
+    np.testing.assert_allclose(centre, mean / np.linalg.norm(mean), atol=1e-6)
+
+
 @pytest.mark.parametrize("block_size", [30, 20_000])
 def test_best_unseen_movies_in_many_tiles_or_few(spark, block_size):
     users, movies = crowd(100, 4, seed=2), crowd(300, 4, seed=3)
