@@ -39,7 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(plans, name) for plans in _PLANS for name in plans.__all__
 }
 
-_JOB_OPTIONS = ("store", "now", "seed")
+_JOB_OPTIONS = ("store", "now", "seed", "namespace")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -55,11 +55,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     options = {name: value for name in _JOB_OPTIONS if (value := vars(args).get(name)) is not None}
     if args.command == "run":
-        if unused := set(options) - set(inspect.signature(JOBS[args.job]).parameters):
+        accepted = set(inspect.signature(JOBS[args.job]).parameters)
+        if unused := set(options) - accepted:
             parser.error(f"{args.job} takes no --{min(unused)}")
+        if "store" in options and "now" in accepted - set(options):
+            parser.error(f"{args.job} dates what it stores, so --store needs --now")
     spark = spark or start_session()
     if "store" in options:
-        options["store"] = TableStore(spark, args.store, args.store_format)
+        options["store"] = TableStore(spark, args.store, args.store_format, buckets=args.buckets)
     try:
         result = _execute(spark, args, options)
     except (FileNotFoundError, MissingTableError) as missing:
@@ -94,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--store", help="where the job keeps its tables (default: a temporary store)")
     run.add_argument("--now", type=int, help="the present time in epoch seconds")
     run.add_argument("--seed", type=int, help="the seed for training")
+    run.add_argument("--namespace", help="where in the session's catalog the job keeps its tables")
 
     stages = commands.add_parser("offline", help="run or resume the stages from CSV to lists")
     stages.add_argument("--csv", required=True, help="the folder of delivered CSV files")
@@ -109,5 +113,6 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, stages, serve, score):
         command.add_argument("--store-format", default="parquet", help="the store's file format")
+        command.add_argument("--buckets", type=int, help="buckets of a new table with keys")
         command.add_argument("--output", help="a new folder for the result (default: show it)")
     return parser

@@ -22,9 +22,3 @@ def unit(features: Column) -> Column:
     """The vector scaled to length one. The entries of an all-zero vector become null."""
     length = F.aggregate(features, F.lit(0.0), F.hypot)
     return F.zip_with(features, F.array_repeat(length, F.size(features)), F.try_divide)
-
-
-def cosine(left: Column, right: Column) -> Column:
-    """The cosine of two vectors of any length; null if either is null, all zero or not finite."""
-    products = F.zip_with(unit(left), unit(right), lambda x, y: x * y)
-    return F.nanvl(F.aggregate(products, F.lit(0.0), lambda total, x: total + x), F.lit(None))

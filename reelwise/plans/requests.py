@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.defaults import RECENT_LIST, RECOMMENDED_LIST, SNAPSHOT_TIME
-from reelwise.operators import fallback, popularity, serving
+from reelwise.operators import fallback, popularity, serving, uptake
+from reelwise.operators.events import valid_once
 from reelwise.plans.prediction import recommend_for_users
 from reelwise.sources.tables import read_table, read_tables
 
@@ -11,6 +12,7 @@ __all__ = [
     "lookup_serving",
     "movie_response",
     "recommendation_exposure",
+    "recommendation_uptake",
     "serve_recommendations",
     "serve_with_fallback",
     "serving_hit_rate",
@@ -66,6 +68,17 @@ def serving_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.hit_rate(*read_tables(spark, data_dir, "user_requests", "list_writes"))
 
 
+def recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and list position, how often served movies were rated and liked within 24 hours.
+
+    A valid event is credited to the last request before it that showed its movie to its user.
+    Returns (day_start, rank, shown_count, rated_count, liked_count).
+    """
+    tables = read_tables(spark, data_dir, "user_requests", "list_writes", "movies")
+    events = valid_once(read_table(spark, data_dir, "rating_events"))
+    return uptake.by_day_and_rank(uptake.showings(*tables), events)
+
+
 def recommendation_exposure(
     spark: SparkSession, data_dir: str, now: int = SNAPSHOT_TIME
 ) -> DataFrame:

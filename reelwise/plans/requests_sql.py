@@ -4,6 +4,7 @@ from reelwise.plans.shared_sql import (
     GENRE_LIST,
     LIVE_LISTS,
     TOP_FIVE,
+    VALID_EVENTS,
     list_at,
     movie_items,
     rated_items,
@@ -92,3 +93,21 @@ FROM movies m LEFT JOIN {movie_items("live")} USING (movie_id) GROUP BY m.movie_
 RECENT_ITEMS = f"SELECT * FROM {rated_items(_logged('recent'))}"
 
 RECOMMENDED_ITEMS = f"SELECT * FROM {movie_items(_logged('recs'))}"
+
+UPTAKE_BY_DAY_AND_RANK = f"""
+WITH {_SHOWN}, {VALID_EVENTS}, showings AS (
+    SELECT request_id, user_id, requested_at, rank, movie_id
+    FROM user_requests JOIN shown USING (request_id)
+), credits AS (
+    SELECT request_id, rank, rating FROM valid_events JOIN showings USING (user_id, movie_id)
+    WHERE received_at - requested_at BETWEEN 1 AND 86400
+    QUALIFY row_number() OVER (
+        PARTITION BY event_id ORDER BY requested_at DESC, request_id DESC
+    ) = 1
+), credited AS (
+    SELECT request_id, rank, max(rating) AS best FROM credits GROUP BY ALL
+)
+SELECT floor(requested_at / 86400)::BIGINT * 86400 AS day_start, rank, count(*) AS shown_count,
+       count(best) AS rated_count, count(*) FILTER (best > 3) AS liked_count
+FROM showings LEFT JOIN credited USING (request_id, rank) GROUP BY ALL
+"""

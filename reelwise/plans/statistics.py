@@ -1,16 +1,16 @@
 """Jobs that describe the ratings and the catalogue: popularity, genres, profiles."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.defaults import DAY
 from reelwise.functions import calendar, lists
-from reelwise.operators import catalogue, events, genres, popularity
+from reelwise.operators import catalogue, events, genres, popularity, running_totals
 from reelwise.operators.ratings import newest, seen
-from reelwise.operators.stored import plus_stored
-from reelwise.sources.scratch import materialize
+from reelwise.sources.named_tables import NamedTables, scratch_namespace
 from reelwise.sources.store import TableStore
-from reelwise.sources.tables import read_table, read_tables
+from reelwise.sources.tables import read_table, read_tables, small_table
 
 __all__ = [
     "average_rating",
@@ -25,6 +25,7 @@ __all__ = [
     "monthly_top_movies",
     "movie_profiles",
     "movies_with_average",
+    "named_table_statistics",
     "rating_counts",
     "recent_ratings",
     "seen_movies",
@@ -39,6 +40,11 @@ AVERAGES = "average_ratings"
 GENRE_CHARTS = "genre_charts"
 MOVIE_TOTALS = "movie_totals"
 
+_NAMED_STATISTICS_SCHEMA = (
+    "table_name string, genre string, year_month int, movie_id bigint, rank int, "
+    "rating_count bigint, avg_rating double"
+)
+
 
 def store_rating_counts(ratings: DataFrame, store: TableStore) -> DataFrame:
     """Replace the all-time popularity table, largest count first."""
@@ -225,26 +231,53 @@ def incremental_movie_stats(
 ) -> DataFrame:
     """Keep each movie's count and mean current by adding events, one UTC day at a time.
 
-    The history is read only to start the table. A day is committed together with a mark, so a day
-    that is offered again, or again after a stop, is skipped. Offer a day once it is complete.
-    Returns (movie_id, rating_count, added_count, avg_rating).
+    The history is read only to start the table. A day that is offered again adds only the events
+    that it has gained, so the job may run at any time of day, and again after a stop. Returns
+    (movie_id, rating_count, added_count, avg_rating).
     """
     store = store or TableStore.temporary(spark)
     if not store.exists(MOVIE_TOTALS):
-        history = read_table(spark, data_dir, "ratings").where(F.isnotnull("movie_id"))
-        totals = history.groupBy("movie_id").agg(*popularity.rating_totals())
-        store.replace(MOVIE_TOTALS, totals.withColumn("added_count", F.lit(0).cast("bigint")))
-
+        running_totals.start(store, MOVIE_TOTALS, read_table(spark, data_dir, "ratings"))
     valid = events.valid_once(read_table(spark, data_dir, "rating_events"))
-    days = valid.groupBy(calendar.period_start(F.col("received_at"), DAY).alias("day"), "movie_id")
-    daily = days.agg(*popularity.rating_totals(), F.count("*").alias("added_count"))
-    daily = materialize(daily.sortWithinPartitions("day"))
-    applied = store.version(MOVIE_TOTALS).marks
-    for (day,) in sorted(daily.select("day").distinct().collect()):
-        if f"day {day}" not in applied:
-            increments = daily.where(F.col("day") == day).drop("day")
-            sums = plus_stored(increments, store, MOVIE_TOTALS, ["movie_id"])
-            store.upsert(MOVIE_TOTALS, sums, ["movie_id"], {f"day {day}": 1})
-
+    running_totals.add_days(store, MOVIE_TOTALS, valid)
     mean = F.try_divide("rating_sum", "finite_count").alias("avg_rating")
     return store.read(MOVIE_TOTALS).select("movie_id", "rating_count", "added_count", mean)
+
+
+def refresh_named_statistics(tables: NamedTables) -> DataFrame:
+    """From the tables ratings, movies and genre_labels, replace four others in their namespace.
+
+    Returns the rows of all four, read back by name and marked with their ``table_name``.
+    """
+    ratings = tables.read("ratings")
+    members = genres.membership(tables.read("movies"), tables.read("genre_labels"))
+    monthly = tables.replace("monthly_rating_counts", popularity.monthly_counts(ratings))
+    all_time = monthly.groupBy("movie_id").agg(F.sum("rating_count").alias("rating_count"))
+    tables.replace("rating_counts", all_time)
+    averages = tables.replace("average_rating", popularity.averages(ratings))
+    tables.replace("genre_top_k", genres.best_rated(averages, members))
+
+    report = small_table(tables.spark, _NAMED_STATISTICS_SCHEMA, [])
+    for name in ("rating_counts", "monthly_rating_counts", "average_rating", "genre_top_k"):
+        rows = tables.read(name).withColumn("table_name", F.lit(name))
+        report = report.unionByName(rows, allowMissingColumns=True)
+    return report
+
+
+def named_table_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    namespace: str | None = None,
+    table_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run the popularity, average and genre statistics on tables of the session's catalog.
+
+    The inputs are first loaded into ``namespace``, by default a new one whose files last as long
+    as the application. Returns (table_name, genre, year_month, movie_id, rank, rating_count,
+    avg_rating), with nulls in the columns that a table lacks.
+    """
+    tables = NamedTables(spark, namespace or scratch_namespace(spark), table_format, options)
+    for name in ("ratings", "movies", "genre_labels"):
+        tables.replace(name, read_table(spark, data_dir, name))
+    return refresh_named_statistics(tables)

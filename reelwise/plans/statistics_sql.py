@@ -122,3 +122,12 @@ SELECT movie_id, count(*) AS rating_count, count(event_id) AS added_count,
        {MEAN_RATING} AS avg_rating
 FROM everything GROUP BY ALL
 """
+
+STACKED_STATISTICS = f"""
+SELECT table_name, genre, year_month, movie_id, rank, rating_count, avg_rating FROM (
+    SELECT 'rating_counts' AS table_name, * FROM ({RATING_COUNTS})
+    UNION ALL BY NAME SELECT 'monthly_rating_counts' AS table_name, * FROM ({MONTHLY_COUNTS})
+    UNION ALL BY NAME SELECT 'average_rating' AS table_name, * FROM ({AVERAGE_RATINGS})
+    UNION ALL BY NAME SELECT 'genre_top_k' AS table_name, * FROM ({GENRE_CHARTS})
+)
+"""

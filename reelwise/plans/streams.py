@@ -1,14 +1,14 @@
 """Jobs that run a stream over everything in an input table and return the table it maintains.
 
-Run again on the same store, each carries on where it stopped. The three jobs that score events
-are alternatives that keep the same tables, so each needs a store of its own.
+Run again on the same store, each carries on where it stopped, and takes up the rows that its input
+has gained. The three jobs that score events are alternatives that keep the same tables, so each
+needs a store of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.defaults import RECENT_LIST
-from reelwise.operators import heavy_hitters, online, similarity
-from reelwise.operators.ratings import newest, seen
+from reelwise.defaults import DAY, RECENT_LIST
+from reelwise.operators import heavy_hitters
 from reelwise.operators.serving import LIST_KEY, named
 from reelwise.plans.prediction import stored_model
 from reelwise.plans.statistics import genre_membership
@@ -157,8 +157,7 @@ def online_recommend_stream(
     Returns (event_id, user_id, film_id, score, rank). Copies of an event are scored once.
     """
     store = _ready_for_scoring(spark, data_dir, store)
-    rated = seen(read_table(spark, data_dir, "ratings"))
-    drain(scoring.score_events(read_stream(store, data_dir, "rating_events"), rated, store))
+    drain(scoring.score_events(read_stream(store, data_dir, "rating_events"), store))
     return store.read(scoring.RANKINGS).drop("similarity_version")
 
 
@@ -172,13 +171,13 @@ def online_recommend_live_state(
     score, rank).
     """
     store = _ready_for_scoring(spark, data_dir, store)
-    log, ratings, writes = read_tables(spark, data_dir, "rating_events", "ratings", "list_writes")
+    log, writes = read_tables(spark, data_dir, "rating_events", "list_writes")
     if not store.exists(scoring.LIST_LOG):
         store.replace(scoring.LIST_LOG, named(writes, RECENT_LIST))
     feed = Backfill(log, "received_at", store)
     with (
         running(scoring.write_recent_lists(feed.stream, store)) as lists,
-        running(scoring.score_events_by_lists(feed.stream, seen(ratings), store, lists)) as scorer,
+        running(scoring.score_events_by_lists(feed.stream, store, lists)) as scorer,
     ):
         feed.deliver_to(lists, scorer)
     return store.read(scoring.LIST_RANKINGS)
@@ -189,13 +188,14 @@ def retrain_while_serving(
 ) -> DataFrame:
     """Retrain daily on history and events, while scoring runs on and picks up each new table.
 
-    Returns the rankings. ``similarity_version`` is 1 for the given table and counts up from there.
+    The log is fed one UTC day at a time, and each day ends in a full retraining. Returns (event_id,
+    user_id, film_id, score, rank, similarity_version); the given table is version 1.
     """
     store = _ready_for_scoring(spark, data_dir, store)
     log, ratings = read_tables(spark, data_dir, "rating_events", "ratings")
-    feed = Backfill(log, "received_at", store)
+    feed = Backfill(log, "received_at", store, seconds=DAY)
     with (
-        running(scoring.score_events(feed.stream, seen(ratings), store)) as scorer,
+        running(scoring.score_events(feed.stream, store)) as scorer,
         running(scoring.retrain(feed.stream, ratings, store)) as trainer,
     ):
         feed.deliver_to(scorer, trainer)
@@ -203,11 +203,6 @@ def retrain_while_serving(
 
 
 def _ready_for_scoring(spark: SparkSession, data_dir: str, store: TableStore | None) -> TableStore:
-    """The store, with the recent ratings and the neighbours that scoring starts from."""
     store = store or TableStore.temporary(spark)
-    ratings, neighbours = read_tables(spark, data_dir, "ratings", "movie_neighbours")
-    if not store.exists(scoring.RECENT):
-        store.replace(scoring.RECENT, newest(ratings).drop("rated_at"))
-    if not store.exists(scoring.NEIGHBOURS):
-        store.replace(scoring.NEIGHBOURS, online.neighbour_lists(similarity.strongest(neighbours)))
+    scoring.prepare(store, *read_tables(spark, data_dir, "ratings", "movie_neighbours"))
     return store

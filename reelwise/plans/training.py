@@ -1,5 +1,6 @@
 """Jobs that train, evaluate and update factor models."""
 
+import logging
 from itertools import product
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from reelwise.operators.factors import FactorModel, sound_vectors
 from reelwise.operators.ranking import sorted_by
 from reelwise.operators.ratings import is_training_row, split, triples
 from reelwise.operators.skew import skew_join
+from reelwise.plans.ingest import read_document_table
 from reelwise.session import side_by_side
 from reelwise.sources.scratch import materialize
 from reelwise.sources.store import TableStore
@@ -22,6 +24,7 @@ from reelwise.sources.tables import read_table, read_tables, small_table
 
 __all__ = [
     "als_warm_start",
+    "evaluate_document_collection",
     "evaluate_holdout",
     "fold_in_movies",
     "fold_in_users",
@@ -38,6 +41,7 @@ __all__ = [
 TRAINING_TRIPLES = "training_triples"
 TEST_RESULTS = "test_results"
 SPLIT_SUMMARY = "split_summary"
+HOLDOUT_ERROR = "holdout_error"
 MOVIE_VECTORS = "movie_vectors"
 EXTENDED_MOVIE_VECTORS = "extended_movie_vectors"
 HOLDOUT_MODEL = "holdout_model"
@@ -156,6 +160,25 @@ def evaluate_holdout(
     return store_test_results(ratings, store or TableStore.temporary(spark), seed)
 
 
+def evaluate_document_collection(
+    spark: SparkSession, data_dir: str, store: TableStore | None = None, seed: int = SEED
+) -> DataFrame:
+    """Train on 80% of the ratings in the document collection, and test on the rest.
+
+    Stores the same test results as ``evaluate_holdout``. Their error is logged, and stored as
+    ``holdout_error``. Returns (user_id, movie_id, side, observed, predicted) for every usable
+    document; a user or movie without a training row has no prediction.
+    """
+    store = store or TableStore.temporary(spark)
+    ratings = materialize(triples(read_document_table(spark, data_dir)))
+    store_test_results(ratings, store, seed)
+    report = store.replace(HOLDOUT_ERROR, stored_test_error(store)).first()
+    logging.getLogger(__name__).info("RMSE of %s test rows: %s", report.scored_rows, report.rmse)
+    side = F.when(is_training_row(), "train").otherwise("test").alias("side")
+    scored = FactorModel.load(store, HOLDOUT_MODEL).predict_all(ratings)
+    return scored.select(USER, MOVIE, side, F.col("rating").alias("observed"), "predicted")
+
+
 def holdout_rmse(
     spark: SparkSession, data_dir: str, store: TableStore | None = None, seed: int = SEED
 ) -> DataFrame:
@@ -242,7 +265,7 @@ def fold_in_movies(
     rows = _history(spark, data_dir).unionByName(triples(valid_once(raw_events)))
     lacking = skew_join(rows, sound_vectors(movies).select(MOVIE), [MOVIE], "left_anti", like=rows)
     added = als.fold_in(lacking, MOVIE, sound_vectors(users))
-    store.replace(EXTENDED_MOVIE_VECTORS, movies)
+    store.replace(EXTENDED_MOVIE_VECTORS, movies, keys=[MOVIE])
     store.upsert(EXTENDED_MOVIE_VECTORS, added.select(movies.columns), [MOVIE])
     return added
 

@@ -4,27 +4,39 @@ Spark writes every change to a new folder. Only when that has succeeded does a s
 version file name the folders that now make up the table, so a stopped job leaves the earlier
 version in place and a job may read the table that it is replacing. A table has one writer at a
 time.
+
+A table with keys is partitioned by a hash of them, so that a batch reads, extends and compacts
+only the buckets that its own keys fall into.
 """
 
 import json
 import time
-from collections import defaultdict, deque
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Container, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwise.defaults import DAY
 from reelwise.sources.files import Location
 from reelwise.sources.scratch import new_folder
+from reelwise.sources.tables import small_table
 
-# Upserts pile up beside a table until there are this many, and are then folded into it.
+# Upserts pile up beside a bucket until there are this many, and are then folded into it.
 _MAX_UPSERTS = 8
 
+# So many appended folders become one, and so many of those again one. Each merge adds a mark to
+# the folder's name.
+_APPENDS_PER_MERGE = 16
+_MERGED = "m"
+
+_BUCKET = "key_bucket"
+_WRITTEN_IN = "written_in_version"
+
 Marks = Mapping[str, int]
 
 
@@ -34,15 +46,37 @@ class MissingTableError(LookupError):
 
 @dataclass
 class Version:
-    """One completed state of a table. Rows in ``upserts`` override others with equal ``keys``."""
+    """One completed state of a table. Rows in ``upserts`` override older ones with equal ``keys``.
+
+    With keys, each of ``folders`` and ``upserts`` is the part of one write that is in one bucket.
+    """
 
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    buckets: int = 0
     marks: dict[str, int] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if self.keys and not self.buckets:
+            raise ValueError("This table has keys but no buckets; rebuild it in a new store")
+
+    def within(self, buckets: Container[int]) -> "Version":
+        """The part of a table with keys that lies in some of its buckets."""
+        folders, upserts = (
+            [folder for folder in listed if _bucket_of(folder) in buckets]
+            for listed in (self.folders, self.upserts)
+        )
+        return replace(self, folders=folders, upserts=upserts)
+
+    def bucket(self) -> Column:
+        """The bucket of a row that has the table's keys, also in narrower types."""
+        schema = StructType.fromJson(self.schema)
+        keys = (F.col(key).cast(schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*keys), self.buckets)
+
 
 class TableStore:
     """Tables under ``root``, in any file format that Spark reads and writes.
@@ -52,6 +86,9 @@ class TableStore:
 
     Superseded files that this object wrote are removed after ``retention`` seconds, which gives
     running readers time to finish. Files of earlier runs are never removed.
+
+    A table with keys gets ``buckets`` buckets when it is created or replaced, by default one for
+    each core. Choose enough for a bucket to stay within a few hundred megabytes.
     """
 
     def __init__(
@@ -61,13 +98,15 @@ class TableStore:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
         retention: float = DAY,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.file_format = file_format
         self.options = dict(options or {})
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
         self._retention = retention
-        self._written: set[str] = set()
+        self._written: dict[str, set[str]] = defaultdict(set)
         self._superseded: dict[str, deque[tuple[float, str]]] = defaultdict(deque)
 
     @classmethod
@@ -99,51 +138,68 @@ class TableStore:
         version = version or self.version(name)
         if not version.number:
             raise MissingTableError(f"The store at {self.root} has no table '{name}'")
-        layers = [version.folders, *([folder] for folder in version.upserts)]
-        parts = []
-        for age, folders in enumerate(layers):
-            rows = narrow(self._scan(name, version, folders))
-            if later := version.upserts[age:]:
-                newer = narrow(self._scan(name, version, later))
-                same_key = [rows[key].eqNullSafe(newer[key]) for key in version.keys]
-                rows = rows.join(newer, same_key, "left_anti")
-            parts.append(rows)
-        return reduce(DataFrame.unionByName, parts)
-
-    def replace(self, name: str, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+        rows = narrow(self._scan(name, version, [*version.folders, *version.upserts]))
+        if version.upserts:
+            upserted = narrow(self._scan(name, version, version.upserts))
+            same_key = [rows[key].eqNullSafe(upserted[key]) for key in version.keys]
+            is_older = rows[_WRITTEN_IN] < upserted[_WRITTEN_IN]
+            rows = rows.join(upserted, [*same_key, is_older], "left_anti")
+        return rows.drop(_WRITTEN_IN) if version.keys else rows
+
+    def replace(
+        self, name: str, rows: DataFrame, marks: Marks | None = None, keys: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        Give ``keys`` if the table will be upserted into or looked up by them.
+        """
         old = self.version(name)
-        new = Version(schema=rows.schema.jsonValue(), folders=[self._write(name, rows)])
+        buckets = self._buckets if keys else 0
+        new = Version(old.number + 1, rows.schema.jsonValue(), keys=list(keys), buckets=buckets)
+        new.folders = self._write(name, rows, new)
         self._commit(name, old, new, marks)
         return self.read(name, new)
 
     def append(self, name: str, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add ``rows`` to a table without keys, creating it if need be."""
+        """Add ``rows`` to a table without keys, creating it if need be.
+
+        Folders are merged in tiers, so their number and the times that a row is rewritten both
+        grow with the logarithm of the number of appends.
+        """
         old = self._version_to_extend(name, rows, keys=[])
-        folders = [*old.folders, self._write(name, rows)]
-        self._commit(name, old, Version(schema=rows.schema.jsonValue(), folders=folders), marks)
+        new = Version(old.number + 1, rows.schema.jsonValue())
+        new.folders = [*old.folders, *self._write(name, rows, new)]
+        while len(newest := new.folders[-_APPENDS_PER_MERGE:]) == _APPENDS_PER_MERGE:
+            merges = newest[-1].count(_MERGED)
+            if newest[0].count(_MERGED) > merges:
+                break
+            merged = self._write(name, self._scan(name, new, newest), new, merges + 1)
+            new.folders[-_APPENDS_PER_MERGE:] = merged
+        self._commit(name, old, new, marks)
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None
     ) -> None:
         """Let ``rows`` replace all stored rows with the same ``keys``. Null keys match too.
 
-        Only the changed rows are written; the rest of the table stays where it is.
+        Only the changed rows are written. A bucket is rewritten once enough upserts have gone to
+        that very bucket.
         """
         old = self._version_to_extend(name, rows, keys)
-        written = self._write(name, rows)
-        new = Version(schema=rows.schema.jsonValue(), keys=list(keys))
-        if old.number:
-            new.folders, new.upserts = old.folders, [*old.upserts, written]
-        else:
-            new.folders = [written]
+        if not old.number:
+            self.replace(name, rows, marks, keys)
+            return
+        new = replace(old, number=old.number + 1)
+        new.upserts = [*old.upserts, *self._write(name, rows, new)]
         self._commit(name, old, new, marks)
-        if len(new.upserts) >= _MAX_UPSERTS:
-            self.compact(name)
+        piles = Counter(map(_bucket_of, new.upserts))
+        if due := {bucket for bucket, height in piles.items() if height >= _MAX_UPSERTS}:
+            self._compact(name, new, due)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one folder, which makes it quicker to read."""
-        self.replace(name, self.read(name))
+    def _compact(self, name: str, old: Version, buckets: set[int]) -> None:
+        new = replace(old.within(set(range(old.buckets)) - buckets), number=old.number + 1)
+        new.folders += self._write(name, self.read(name, old.within(buckets)), new)
+        self._commit(name, old, new, None)
 
     def _path(self, name: str, entry: str) -> str:
         if not name.strip("."):
@@ -153,6 +209,10 @@ class TableStore:
     def _scan(self, name: str, version: Version, folders: Sequence[str]) -> DataFrame:
         paths = [self._path(name, folder) for folder in folders]
         schema = StructType.fromJson(version.schema)
+        if version.keys:
+            schema.add(_WRITTEN_IN, "long")
+        if not paths:
+            return small_table(self.spark, schema.toDDL(), [])
         return self.spark.read.load(paths, self.file_format, schema, **self.options)
 
     def _version_to_extend(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Version:
@@ -161,32 +221,46 @@ class TableStore:
             stored = StructType.fromJson(old.schema).simpleString()
             if stored != rows.schema.simpleString():
                 raise ValueError(f"Table '{name}' is {stored}, not {rows.schema.simpleString()}")
-            if old.keys and old.keys != list(keys):
+            if old.keys != list(keys):
                 raise ValueError(f"Table '{name}' is keyed by {old.keys}")
         return old
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"rows-{uuid4().hex}"
-        rows.write.save(self._path(name, folder), self.file_format, **self.options)
-        self._written.add(self._path(name, folder))
-        return folder
+    def _write(self, name: str, rows: DataFrame, version: Version, merges: int = 0) -> list[str]:
+        """Write rows for a coming version, and return the folders that hold them."""
+        folder = f"rows-{uuid4().hex}{_MERGED * merges}"
+        path, folders = self._path(name, folder), [folder]
+        if version.keys:
+            labels = {_WRITTEN_IN: F.lit(version.number).cast("bigint"), _BUCKET: version.bucket()}
+            rows = rows.withColumns(labels).hint("rebalance", _BUCKET)
+            writer = rows.sortWithinPartitions(_BUCKET, *version.keys).write.partitionBy(_BUCKET)
+            writer.save(path, self.file_format, **self.options)
+            folders = [f"{folder}/{bucket}" for bucket in Location(self.spark, path).names()]
+        else:
+            rows.write.save(path, self.file_format, **self.options)
+        self._written[name].update(folders)
+        return folders
 
     def _commit(self, name: str, old: Version, new: Version, marks: Marks | None) -> None:
-        new.number, new.marks = old.number + 1, {**old.marks, **(marks or {})}
+        new.marks = {**old.marks, **(marks or {})}
         versions = Location(self.spark, self._path(name, "versions"))
-        committed = versions.add_file(_file_name(new.number), json.dumps(asdict(new)))
-        self._written.add(committed.path)
-        dropped = {*old.folders, *old.upserts} - {*new.folders, *new.upserts}
-        self._retire(name, [*dropped, f"versions/{_file_name(old.number)}"])
+        versions.add_file(_file_name(new.number), json.dumps(asdict(new)))
+        self._written[name].add(entry := f"versions/{_file_name(new.number)}")
+        self._retire(name, self._written[name] - {entry, *new.folders, *new.upserts})
 
-    def _retire(self, name: str, entries: Sequence[str]) -> None:
+    def _retire(self, name: str, entries: set[str]) -> None:
         now, waiting = time.monotonic(), self._superseded[name]
-        paths = (self._path(name, entry) for entry in entries)
-        waiting.extend((now, path) for path in paths if path in self._written)
+        self._written[name] -= entries
+        waiting.extend((now, self._path(name, entry)) for entry in entries)
         while waiting and now - waiting[0][0] >= self._retention:
             _, path = waiting.popleft()
-            self._written.remove(path)
             Location(self.spark, path).remove()
+            whole_write = Location(self.spark, path.rpartition("/")[0])
+            if path.startswith(f"{whole_write.path}/{_BUCKET}=") and not whole_write.names():
+                whole_write.remove()
+
+
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 def _file_name(number: int) -> str:

@@ -1,6 +1,8 @@
 """Alternating least squares against a direct NumPy version, and the jobs that train with it."""
 
+import hashlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,12 +10,13 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from reelwise.defaults import DAY, PENALTY, SNAPSHOT_TIME
-from reelwise.operators import als, list_store
+from reelwise.operators import als, least_squares, list_store
 from reelwise.operators.evaluation import overall_error
 from reelwise.operators.factors import FactorModel
-from reelwise.plans import neighbours, publishing, publishing_sql, training
+from reelwise.plans import ingest_sql, neighbours, publishing, publishing_sql, training
 from reelwise.plans.shared_sql import VALID_EVENTS, VECTORS
 from reelwise.plans.training_sql import SPLIT_TRIPLES, TRIPLES
+from reelwise.sources.scratch import materialize
 from tests.support import assert_rows, frame, rows_of, run_sql, vectors_of
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double"
@@ -86,10 +89,7 @@ def test_hot_users_and_movies_get_the_exact_solution(spark, planted):
     start = {user: numbers.normal(size=3) for user in range(400)}
     given = frame(spark, "user_factors", [(user, x.tolist()) for user, x in start.items()])
     with als.RatingMatrix(frame(spark, SCHEMA, planted), cells_per_block=800) as matrix:
-        assert {side: sorted(ids) for side, ids in matrix.hot_ids.items()} == {
-            als.USER: [0, 1],
-            als.MOVIE: [0, 1],
-        }
+        assert_rows(matrix.hot_ids.drop("shards"), product([als.USER, als.MOVIE], [0, 1]))
         fit = matrix.fit(3, iterations=4, start=given)
     users, movies, progress = alternate(planted, start, 4)
     assert_vectors(fit.model.users, users)
@@ -106,11 +106,29 @@ def test_when_one_side_or_both_are_all_hot(spark, users, movies):
     start = {user: numbers.normal(size=2) for user in range(users)}
     given = frame(spark, "user_factors", [(user, x.tolist()) for user, x in start.items()])
     with als.RatingMatrix(frame(spark, SCHEMA, triples), cells_per_block=400) as matrix:
-        assert sum(map(len, matrix.hot_ids.values())) == (220 if users == movies else 1)
+        assert matrix.hot_ids.count() == (220 if users == movies else 1)
         fit = matrix.fit(2, iterations=2, start=given)
     assert_rows(fit.progress, alternate(triples, start, 2)[2])
 
 
+def test_traffic_stays_linear_with_many_blocks_and_many_hot_ids(spark):
+    """Sixty movies are hot, and each has its raters in only some of the many blocks."""
+    numbers, rank = np.random.default_rng(3), 25
+    raters = [numbers.choice(4_000, 120, replace=False).tolist() for _ in range(60)]
+    triples = [(user, movie, 3.0) for movie, users in enumerate(raters) for user in users]
+    with als.RatingMatrix(frame(spark, SCHEMA, triples), cells_per_block=150) as matrix:
+        assert matrix.hot_ids.count() == 60 and matrix._block_count >= 48
+        step, users = matrix._step(als.MOVIE, rank), matrix._starting_users(rank, 0, None)
+        from_users = materialize(matrix._start(als.USER, users, rank))
+        from_movies = matrix._run(step, from_users).toArrow()
+        sums = matrix._deliver(als.MOVIE, from_users, step.run).where("kind = 'sums'").toArrow()
+        needed = matrix._cells.select(matrix._block_of(als.USER), als.MOVIE).distinct().count()
+    assert len(sums) == 2 * 60
+    assert len(least_squares.received(from_movies, least_squares.VECTORS, rank)[0]) == needed
+    sent_bytes = from_users.toArrow().nbytes + sums.nbytes + from_movies.nbytes
+    assert sent_bytes < 2 * len(triples) * 8 * (rank + 1)
+
+
 def test_iterations_do_not_shuffle_the_ratings_again(spark, planted, monkeypatch, capsys):
     with als.RatingMatrix(frame(spark, SCHEMA, planted)) as matrix:
         monkeypatch.setattr(als, "materialize", lambda messages: messages.explain() or messages)
@@ -187,6 +205,41 @@ def test_the_trained_model_fits_and_its_users_are_optimal(spark, sample_dir):
     assert rmse(triples, vectors_of(users), vectors_of(movies)) < spread / 2
 
 
+def test_exported_movie_vectors_fit_the_ratings(spark, sample_dir, store):
+    result, triples = training.item_factors(spark, sample_dir, store), history(sample_dir)
+    assert_rows(store.read(training.MOVIE_VECTORS), rows_of(result))
+    assert_rows(result.drop("features"), Counter(movie for _, movie, _ in triples).items())
+    movies = vectors_of(result)
+    assert all(len(vector) == 25 and np.isfinite(vector).all() for vector in movies.values())
+    spread = np.std([rating for *_, rating in triples])
+    assert rmse(triples, solve_side(triples, USER, movies), movies) < spread / 2
+
+
+def test_evaluating_the_document_collection(spark, sample_dir, store):
+    result = training.evaluate_document_collection(spark, sample_dir, store)
+    documents = (row[1:4] for row in rows_of(run_sql(ingest_sql.TRAINING_DOCUMENTS, sample_dir)))
+    sides = {"train": [], "test": []}
+    for user, movie, rating in (row for row in documents if None not in row):
+        draw = int(hashlib.md5(f"42:{user}:{movie}".encode()).hexdigest()[:8], 16) / 2**32
+        sides["train" if draw < 0.8 else "test"].append((user, movie, rating))
+    model = FactorModel.load(store, training.HOLDOUT_MODEL)
+    users, movies = vectors_of(model.users), vectors_of(model.movies)
+    assert_vectors(model.users, solve_side(sides["train"], USER, movies))
+    expected = [
+        (u, m, side, rating, float(users[u] @ movies[m]) if u in users and m in movies else None)
+        for side, triples in sides.items()
+        for u, m, rating in triples
+    ]
+    assert_rows(result, expected)
+
+    scored = [(u, m, rating) for u, m, rating in sides["test"] if u in users and m in movies]
+    half_spread, error = np.std([row[3] for row in expected]) / 2, rmse(scored, users, movies)
+    assert rmse(sides["train"], users, movies) < half_spread < error
+    assert error < np.sqrt(np.mean([rating**2 for *_, rating in scored]))
+    report = store.read(training.HOLDOUT_ERROR)
+    assert_rows(report.select("scored_rows", "rmse"), [(len(scored), error)])
+
+
 def test_holdout_error_beats_the_mean(spark, sample_dir, store):
     report = training.holdout_rmse(spark, sample_dir, store)
     rows = rows_of(run_sql(SPLIT_TRIPLES, sample_dir))
@@ -242,6 +295,24 @@ def test_learned_neighbours_are_the_nearest(spark, sample_dir, store):
     pairs = result.select("movie_id", "film_id").where("movie_id <> film_id")
     assert pairs.distinct().count() == len(expected)
 
+    ratings = defaultdict(dict)
+    for user, movie, rating in history(sample_dir):
+        ratings[movie][user] = rating
+
+    def disagreement(some_pairs):
+        both = ((ratings[a], ratings[b]) for a, b in some_pairs if a != b)
+        return np.mean([abs(a[user] - b[user]) for a, b in both for user in a.keys() & b.keys()])
+
+    assert len(candidates) > 0.8 * len(movies)
+    at_random = np.random.default_rng(0).choice(list(movies), (5_000, 2))
+    assert disagreement(rows_of(pairs)) < disagreement(at_random)
+
+
+def test_users_rated_their_recommendations_highly(spark, sample_dir):
+    best = publishing.refresh_recommendations(spark, sample_dir).select("user_id", "movie_id")
+    recommended = set(rows_of(best))
+    assert np.mean([r for u, m, r in history(sample_dir) if (u, m) in recommended]) > 4
+
 
 def test_a_refresh_derives_everything_from_one_model(spark, awkward_dir, store):
     result = publishing.refresh_recommendations(spark, awkward_dir, store)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.calendar import period_start, year_month
 from reelwise.functions.lists import split_genres
 from reelwise.functions.numbers import any_number, decimal_text, plain_integer, signed_integer
-from reelwise.functions.vectors import cosine, dot, is_vector
+from reelwise.functions.vectors import dot, is_vector, unit
 from tests.support import assert_rows, frame
 
 NAN = float("nan")
@@ -79,8 +79,8 @@ def test_only_full_finite_arrays_are_vectors(spark):
     assert_rows(vectors.where(is_vector(F.col("x"), 2)), [([1.0, 0.0],)])
 
 
-def test_dot_product_and_cosine(spark):
+def test_dot_product_and_unit_vector(spark):
     pairs = [([3.0, 4.0], [4.0, 3.0]), ([0.0, 0.0], [1.0, 0.0]), ([1e-200, 0.0], [-1e200, 0.0])]
     vectors = frame(spark, "a array<double>, b array<double>", [*pairs, (None, [1.0, NAN])])
-    results = vectors.select(dot("a", "b", 2), cosine(F.col("a"), F.col("b")))
-    assert_rows(results, [(24.0, 0.96), (0.0, None), (-1.0, -1.0), (None, None)])
+    results = vectors.select(dot("a", "b", 2), unit(F.col("a"))[0])
+    assert_rows(results, [(24.0, 0.6), (0.0, None), (-1.0, 1.0), (None, None)])

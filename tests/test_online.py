@@ -6,7 +6,8 @@ import pytest
 
 from reelwise.operators import online
 from reelwise.operators.ratings import newest, seen
-from tests.support import assert_rows, frame
+from reelwise.sources.scratch import materialize
+from tests.support import assert_rows, frame, rows_of
 
 RATINGS = [(10, 5.0), (11, 4.0), (12, 3.0), (13, 2.0), (14, 1.0), (15, 4.5)]
 SIMILARITIES = [
@@ -34,7 +35,7 @@ def test_scores_and_ranks(spark, ratings, nothing_is_small, films_per_part):
     """15 has been seen, 23 is similar only in the other direction, and 0.7 is not above the cut."""
     table = frame(spark, "movie_neighbours", SIMILARITIES)
     lists = online.neighbour_lists(table, films_per_part=films_per_part)
-    assert lists.select("part").distinct().count() == (3 if films_per_part == 2 else 1)
+    assert lists.where("movie_id = 30").first().parts == (4 if films_per_part == 2 else 1)
     events = frame(spark, "event_id int, user_id bigint, movie_id bigint", [(7, 1, 30), (8, 2, 30)])
     evidence = online.evidence(online.with_recent(events, newest(ratings)), lists, seen(ratings))
     expected = [
@@ -55,3 +56,19 @@ def test_a_replayed_event_without_a_rating_is_seen_but_not_recent(spark, ratings
         (3, 1, 21, (5 * 0.8 + 3 * 0.8 + 2 * 0.9) / 3 - log10(2), 2),
     ]
     assert_rows(rankings, expected)
+
+
+def test_a_hub_splits_only_its_own_list_and_multiplies_only_its_own_events(
+    spark, ratings, nothing_is_small
+):
+    events = frame(spark, "event_id int, user_id bigint, movie_id bigint", [(7, 1, 30), (8, 1, 99)])
+    rated = materialize(online.with_recent(events, newest(ratings)))
+    hub = [(99, film, 0.65) for film in range(20, 420)]
+    tables = (frame(spark, "movie_neighbours", SIMILARITIES + more) for more in ([], hub))
+    plain, with_hub = (materialize(online.neighbour_lists(t, films_per_part=30)) for t in tables)
+    layout = ["movie_id", "parts", "part"]
+    assert_rows(with_hub.where("movie_id <> 99").select(layout), rows_of(plain.select(layout)))
+    assert_rows(online.meetings(rated, with_hub).groupBy("event_id").count(), [(7, 5), (8, 5 * 16)])
+    rankings = rows_of(online.rankings(online.evidence(rated, with_hub, seen(ratings))))
+    assert len(rankings) == 6
+    assert [row[1:] for row in rankings[:3]] == [row[1:] for row in rankings[3:]]

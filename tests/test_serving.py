@@ -55,3 +55,11 @@ def test_the_fallback_reaches_as_deep_into_the_chart_as_it_must(spark, nothing_i
     )
     expected = [(user, n + 1, movie) for user in unseen for n, movie in enumerate(unseen[user][:5])]
     assert_rows(found, expected)
+
+
+def test_a_backdated_publish_keeps_newer_lists_and_a_repeated_one_wins(spark, store):
+    list_store.publish(store, "recs", frame(spark, PACKED, [(1, "new"), (2, "z")]), now=200_000)
+    list_store.publish(store, "recs", frame(spark, PACKED, [(1, "old"), (3, "old")]), now=100)
+    list_store.publish(store, "recs", frame(spark, PACKED, [(2, "again")]), now=200_000)
+    stored = store.read(list_store.LISTS).select("user_id", "packed")
+    assert_rows(stored, [(1, "new"), (2, "again"), (3, "old")])

@@ -7,7 +7,8 @@ import pytest
 
 from reelwise.operators import genres, heavy_hitters
 from reelwise.plans import prediction, prediction_sql, statistics, statistics_sql, streams
-from tests.support import assert_rows, frame, rows_of, run_sql
+from reelwise.sources.named_tables import scratch_namespace
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
 
 
 @pytest.mark.parametrize("unused_labels", [0, 300])
@@ -79,3 +80,12 @@ def test_popular_movies_are_reported_and_others_are_not(spark, sample_dir):
     for movie, estimate, total_rows in reported:
         assert total_rows == total and truth[movie] >= 0.004 * total
         assert abs(estimate - truth[movie]) <= 0.001 * total
+
+
+def test_named_tables_hold_only_the_last_run_whatever_their_format(spark, sample_dir, awkward_dir):
+    namespace = scratch_namespace(spark)
+    statistics.named_table_statistics(spark, sample_dir, namespace, "orc", {"compression": "zlib"})
+    result = statistics.named_table_statistics(spark, awkward_dir, namespace, "json")
+    assert_matches_sql(result, statistics_sql.STACKED_STATISTICS, awkward_dir)
+    charts = spark.sql(f"SELECT * FROM {namespace}.genre_top_k")
+    assert_matches_sql(charts, statistics_sql.GENRE_CHARTS, awkward_dir)

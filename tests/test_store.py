@@ -23,6 +23,9 @@ def test_a_replaced_table_holds_only_the_new_rows(spark, tmp_path, file_format,
     store.replace("t", frame(spark, SCHEMA, [(1, "old")]))
     store.replace("t", frame(spark, SCHEMA, rows))
     assert_rows(TableStore(spark, tmp_path, file_format, options).read("t"), rows)
+    store.replace("keyed", frame(spark, SCHEMA, [(3, "old")]), keys=["key"])
+    store.upsert("keyed", frame(spark, SCHEMA, rows), ["key"])
+    assert_rows(store.read("keyed"), rows)
 
 
 def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(spark, store):
@@ -41,8 +44,8 @@ def test_a_failed_write_leaves_the_earlier_version(spark, store):
     assert store.version("t").marks == {"batch": 0}
 
 
-def test_upserts_match_null_keys_and_survive_compaction(spark, store):
-    expected = {}
+def test_upserts_match_null_keys_and_survive_compaction(spark, tmp_path):
+    store, expected = TableStore(spark, tmp_path, buckets=1), {}
     for step in range(11):
         rows = {step: "new", step // 2: f"changed {step}", None: f"null {step}"}
         store.upsert("t", frame(spark, SCHEMA, rows.items()), ["key"], {"step": step})
@@ -68,6 +71,17 @@ def test_appends_add_up_and_must_keep_the_schema(spark, store):
         store.append("t", spark.range(1))
 
 
+def test_appended_folders_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelwise.sources.store._APPENDS_PER_MERGE", 3)
+    store = TableStore(spark, tmp_path, retention=0)
+    for number in range(14):
+        store.append("t", spark.range(number, number + 1, numPartitions=1))
+    assert_rows(store.read("t"), zip(range(14)))
+    folders = store.version("t").folders
+    assert [spark.read.parquet(f"{tmp_path}/t/{name}").count() for name in folders] == [9, 3, 1, 1]
+    assert {path.name for path in (tmp_path / "t").glob("rows-*")} == set(folders)
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(MissingTableError, match="no table 'absent'"):
         store.read("absent")
