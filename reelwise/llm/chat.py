@@ -98,31 +98,31 @@ def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _prefix_keys(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Per turn: its own hashes, and the key of all turns before it in ``before``."""
+    """Per turn: its own hashes, and the key of all turns before it in ``before``.
+
+    The hash rolls on within each part, and then takes in the totals of the earlier parts.
+    """
     parts = rows.groupBy(*_PART).agg(_in_order().alias("turns"))
-    position = F.col("part") * part_turns + F.col("place")
+    turn = [F.col("part") * part_turns + F.col("place"), "turn.role", "turn.digest"]
     hashed = parts.select(*_PART, F.posexplode("turns").alias("place", "turn")).select(
-        *_PART,
-        "place",
-        *(F.xxhash64(F.lit(lane), position, "turn.role", "turn.digest").alias(lane) for lane in _LANES),
-    )
-
-    def before(lane: str, group: list[str], order: str) -> Column:
-        so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.bit_xor(lane).over(so_far).bitwiseXOR(F.col(lane))
-
-    rolled = materialize(
-        hashed.select("*", *(before(lane, _PART, "place").alias(f"{lane}_within") for lane in _LANES))
+        *_PART, "place", *(F.xxhash64(F.lit(lane), *turn).alias(lane) for lane in _LANES)
     )
+    rolled = materialize(hashed.withColumn("within", _rolled_up_before(_PART, "place")))
     carried = (
         rolled.groupBy(*_PART)
         .agg(*(F.bit_xor(lane).alias(lane) for lane in _LANES))
-        .select(*_PART, *(before(lane, ["conv_id"], "part").alias(f"{lane}_carry") for lane in _LANES))
+        .select(*_PART, _rolled_up_before(["conv_id"], "part").alias("carry"))
     )
-    key = (F.col(f"{lane}_within").bitwiseXOR(F.col(f"{lane}_carry")).alias(lane) for lane in _LANES)
+    key = (F.col("within")[lane].bitwiseXOR(F.col("carry")[lane]).alias(lane) for lane in _LANES)
     return rolled.join(carried, _PART).select("conv_id", *_LANES, F.struct(*key).alias("before"))
 
 
+def _rolled_up_before(group: list[str], order: str) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    lanes = (F.bit_xor(lane).over(so_far).bitwiseXOR(F.col(lane)).alias(lane) for lane in _LANES)
+    return F.struct(*lanes)
+
+
 def _maximal(keyed: DataFrame) -> DataFrame:
     """(conv_id, n_turns, n_copies). Both sides of the anti-join have one row per key."""
     conversations = keyed.groupBy("conv_id").agg(

@@ -30,6 +30,7 @@ from reelwise.sources.scratch import materialize
 # A set weighs its shingles plus this, which also bounds the number of tiny sets in a cell.
 _SET_OVERHEAD = 256
 _TILE = ["host", "bundle"]
+_FOREST = "doc_id bigint, root bigint, links bigint"
 
 
 @dataclass(frozen=True)
@@ -78,9 +79,7 @@ def similarity_join(
         .join(seats, "doc_id")
         .repartition(parallelism(docs.sparkSession), *_TILE)
         .groupBy(*_TILE)
-        .applyInArrow(
-            lambda tile: _join_tile(tile, width, percent), "doc_id bigint, root bigint, links bigint"
-        )
+        .applyInArrow(lambda tile: _join_tile(tile, width, percent), _FOREST)
     )
     return _per_document(documents, sets, forests)
 
@@ -92,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def _in_cells(candidates: DataFrame, cell_weight: int) -> DataFrame:
-    """Add ``cell`` with its ``cell_weight`` and ``cell_sets``. A heavy anchor gets several cells."""
+    """Add ``cell``, ``cell_weight`` and ``cell_sets``. A heavy anchor gets several cells."""
     weight = F.col("n_shingles") + _SET_OVERHEAD
     heavy = (
         candidates.groupBy("anchor")
@@ -130,7 +129,8 @@ def _cell_pairs(members: DataFrame, percent: int) -> DataFrame:
         & (F.col("guest.smallest") <= F.col("host.largest_partner"))
     )
     pairs = entries.alias("host").join(entries.alias("guest"), may_link)
-    return pairs.select(F.col("host.cell").alias("host"), "guest.cell", "guest.cell_weight").distinct()
+    host = F.col("host.cell").alias("host")
+    return pairs.select(host, "guest.cell", "guest.cell_weight").distinct()
 
 
 def _seats(members: DataFrame, pairs: DataFrame, cell_weight: int) -> DataFrame:
@@ -182,7 +182,8 @@ def _per_document(documents: DataFrame, sets: DataFrame, forests: DataFrame) ->
         )
         .where(F.col("n_links") > 0)
     )
-    return skew_join(documents, materialize(linked_sets), ["digest"], "left", like=documents).select(
+    joined = skew_join(documents, materialize(linked_sets), ["digest"], "left", like=documents)
+    return joined.select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -24,6 +24,19 @@ from reelwise.llm.tokenizing import document_encoder, tokenizer_file
 from reelwise.sources.scratch import materialize, new_folder
 from reelwise.sources.tables import table_path
 
+__all__ = [
+    "bpe_round_trip",
+    "count_document_tokens",
+    "format_chats",
+    "identify_languages",
+    "judge_quality",
+    "link_near_duplicates",
+    "pack_documents",
+    "scan_licences",
+    "search_sign_codes",
+    "write_token_records",
+]
+
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -147,7 +160,7 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Whether a document is in the quarter that language models are not trained on."""
+    """Whether a document is in the quarter that the language classifier is not trained on."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 

@@ -73,12 +73,13 @@ class LanguageModel:
         is_named = has_letter & bool(self.languages)
         score = np.where(is_named, chances.max(axis=1), 0.0)
         familiarity = _familiarity(sums)
+        is_doubtful = (score < self.min_score) | (familiarity < self.min_familiarity)
         names = pa.array([*self.languages, UNDETERMINED])
         fields = {
             "lang_pred": names.take(np.where(is_named, chances.argmax(axis=1), len(names) - 1)),
             "score": score,
             "familiarity": familiarity,
-            "rejected": ~has_letter | (score < self.min_score) | (familiarity < self.min_familiarity),
+            "rejected": ~has_letter | is_doubtful,
         }
         return pa.record_batch(fields).to_struct_array()
 
@@ -92,7 +93,8 @@ class LanguageModel:
 def fit(texts: pa.Array, labels: pa.Array, training: Training = Training()) -> LanguageModel:
     """Train on labelled texts, keeping every fifth of each language aside for calibration."""
     has_letter = matches(texts, r"\pL")
-    examples = [spell_out(text.split()) for text in as_objects(letters_only(texts.filter(has_letter)))]
+    cleaned = as_objects(letters_only(texts.filter(has_letter)))
+    examples = [spell_out(text.split()) for text in cleaned]
     names = labels.filter(has_letter).to_numpy(zero_copy_only=False)
     languages, targets = np.unique(names, return_inverse=True)
     if not examples:
@@ -173,7 +175,8 @@ def _score_limit(scores: np.ndarray, is_right: np.ndarray, training: Training) -
     for limit, higher in pairwise(np.linspace(0.5, 0.95, 10).tolist()):
         accepted = is_right[scores >= limit]
         is_precise = accepted.sum() >= training.precision * len(accepted)
-        if is_precise or is_right[scores < higher].sum() > training.false_rejections * is_right.sum():
+        would_lose = is_right[scores < higher].sum()
+        if is_precise or would_lose > training.false_rejections * is_right.sum():
             return limit
     return higher
 

@@ -5,7 +5,14 @@ from itertools import product
 ALL_RIGHTS_RESERVED = "LicenseRef-all-rights-reserved"
 
 # From the freest to the most restrictive.
-CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "reserved")
+CATEGORIES = (
+    "public_domain",
+    "permissive",
+    "copyleft",
+    "no_derivatives",
+    "non_commercial",
+    "reserved",
+)
 
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -116,7 +123,7 @@ _LICENCES = {
     ALL_RIGHTS_RESERVED: ("reserved", [], ["All rights reserved."]),
 }
 
-# A one-line notice is any subject, verb and way of naming, such as "Released under the MIT License".
+# A one-line notice is any subject, verb and naming, such as "Released under the MIT License".
 _SUBJECTS = ("", "This work is ", "This project is ", "This software is ", "This file is ")
 _VERBS = ("licensed", "released", "distributed")
 _NAMINGS = ("{}", "the {}", "the {} License")

@@ -40,7 +40,7 @@ _LIST_NUMBER = _MARGIN + r"\(?(\d{1,2}|[a-z])[.)]\h++(?=\S)"
 _NOT_A_WORD = r"[^\p{L}\p{N}]++"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 
-# A text without any of these cannot match a known text that has one, and is spared all further work.
+# A text without any of these cannot match a known text that has one, and needs no further work.
 _CUES = ("licen", "released", "distribut", "permission", "reserved")
 
 # No more digests than this are broadcast, which is about 100 MB of them.
@@ -123,8 +123,9 @@ def _summary(matches: DataFrame) -> DataFrame:
     place = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
     strictness = F.struct(is_grant, place == 0, place, "category")
     grants = F.sort_array(F.collect_set(F.when(is_grant, F.col("licence"))))
+    found = F.when(F.bool_or(is_grant), grants).otherwise(F.lit([ALL_RIGHTS_RESERVED]))
     return matches.groupBy(F.col("doc_id").alias("found_in")).agg(
-        F.when(F.bool_or(is_grant), grants).otherwise(F.lit([ALL_RIGHTS_RESERVED])).alias("licences"),
+        found.alias("licences"),
         F.max(strictness)["category"].alias("category"),
         F.bool_or("is_whole").alias("is_whole"),
     )

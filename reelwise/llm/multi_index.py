@@ -51,7 +51,12 @@ class MultiIndex:
         return np.divmod(best, self._size)
 
     def _verify(
-        self, best: np.ndarray, words: np.ndarray, asking: np.ndarray, table: int, buckets: np.ndarray
+        self,
+        best: np.ndarray,
+        words: np.ndarray,
+        asking: np.ndarray,
+        table: int,
+        buckets: np.ndarray,
     ) -> None:
         """Measure the codes in each query's ``buckets``, and enter the better ones in ``best``."""
         order, offsets = self._tables[table]

@@ -1,9 +1,9 @@
 """Best-fit packing of documents into training sequences, by a genetic algorithm on islands.
 
-Pieces are hashed into pools of bounded size, so every pool has the corpus's mix of lengths, whatever
-their sources. Each pool is evolved by several islands, which are separate Spark groups. After each
-epoch a shuffle carries every island's best packing to the next island of its ring. Only lengths
-take part; token ids move once, if and when ``assemble`` builds the sequences.
+Pieces are hashed into pools of bounded size, so every pool has the corpus's mix of lengths,
+whatever their sources. Each pool is evolved by several islands, which are separate Spark groups.
+After each epoch a shuffle carries every island's best packing to the next island of its ring. Only
+lengths take part; token ids move only if and when ``assemble`` builds the sequences.
 """
 
 import math
@@ -98,20 +98,23 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
         populations = islands.applyInArrow(run_epoch(number), _POPULATION)
     elites = materialize(populations.where(F.col("place") == 0).select("pool", "island", "packing"))
     schema = pooled.withColumn("offset", F.lit(0).cast("bigint")).schema
-    return pooled.groupBy("sequence_id").cogroup(elites.groupBy("pool")).applyInArrow(_place, schema)
+    with_elites = pooled.groupBy("sequence_id").cogroup(elites.groupBy("pool"))
+    return with_elites.applyInArrow(_place, schema)
 
 
 def assemble(pieces: DataFrame, placements: DataFrame) -> DataFrame:
     """(sequence_id, ids, doc_ids, offsets): the packed sequences, and where each piece begins."""
     keys = ["doc_id", "piece"]
-    placed = pieces.select(*keys, "ids").join(placements.select(*keys, "sequence_id", "offset"), keys)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    all_ids = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
-        placed.groupBy("sequence_id")
+        pieces.select(*keys, "ids")
+        .join(placements.select(*keys, "sequence_id", "offset"), keys)
+        .groupBy("sequence_id")
         .agg(in_order.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            all_ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -107,7 +107,9 @@ def ablations(
     summed by bit pattern, so the rest costs next to nothing. An empty ledger gives no rows.
     """
     bits, bit = F.col("failure_bits"), F.col("bit")
-    patterns = entries.groupBy(bits).agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))
+    patterns = entries.groupBy(bits).agg(
+        F.count("*").alias("docs"), F.sum("n_words").alias("words")
+    )
     each_rule = F.array(
         *(F.struct(F.lit(rule.name).alias("rule"), _bit(rule).alias("bit")) for rule in rules)
     )
@@ -127,7 +129,9 @@ def ablations(
     return totals.withColumn("always_with", companions["rule"])
 
 
-def keep_good(docs: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule] = RULES) -> DataFrame:
+def keep_good(
+    docs: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """The rows of ``docs`` that ``policy`` keeps, unchanged and without a shuffle."""
     measured = docs.select(F.struct("*").alias("row"), _measures().alias("measures"))
     entries = measured.select("row", "measures.*").withColumn("failure_bits", _failure_bits(rules))

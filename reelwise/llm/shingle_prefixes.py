@@ -78,7 +78,7 @@ def profile(rows: DataFrame, width: int) -> DataFrame:
                     "doc_id": block["doc_id"],
                     "n_shingles": np.diff(offsets),
                     "digest": pa.array(digests, pa.binary()),
-                    "frequent": to_lists(frequent, np.append(0, np.full(len(block), len(frequent)))),
+                    "frequent": to_lists(frequent, [0] + [len(frequent)] * len(block)),
                 }
             )
 
@@ -94,7 +94,7 @@ def prefixes(
     bucket_shingles: int,
     hot_texts: int,
 ) -> DataFrame:
-    """(doc_id, n_shingles, copies, n_shared, anchor, prefix) for those ``sets`` that may have links.
+    """(doc_id, n_shingles, copies, n_shared, anchor, prefix) for the ``sets`` that may have links.
 
     ``sets`` has one row of (doc_id, n_shingles, copies) for the lowest id of each distinct set.
     Unique shingles come first in the order and are left out of ``prefix``; a set whose prefix has

@@ -71,7 +71,8 @@ def test_nulls_ties_and_repeated_rows(spark):
         (2, 5, "user", ""),
         (None, 0, "user", "nobody's"),
     ]
-    turns = [("user", ""), ("assistant", "tie"), ("user", "tie"), ("unknown", "who"), ("user", "last")]
+    turns = [("user", ""), ("assistant", "tie"), ("user", "tie")]
+    turns += [("unknown", "who"), ("user", "last")]
     assert [row[:5] for row in formatted(spark, rows).collect()] == [(1, 0, 5, 1, chat_ml(turns))]
 
 

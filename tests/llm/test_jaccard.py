@@ -56,13 +56,14 @@ def tangled_corpus() -> list[str | None]:
     """Families near the threshold, a chain, many copies, a common passage and short texts."""
     draw = random.Random(0)
     texts = [edited(prose(1, 120), draw.randint(0, 4), draw) for _ in range(150)]
-    texts += [edited(prose(n, 10 + 3 * n), draw.randint(0, 2), draw) for n in range(40) for _ in "abc"]
+    texts += [edited(prose(n, 10 + 3 * n), draw.randint(0, 2), draw) for n in [*range(40)] * 3]
     long = prose(50, 400).split()
     texts += [" ".join(long[at : at + 100]) for at in range(0, 300, 8)]
     texts += [prose(51, 60)] * 100 + [prose(51, 60).upper().replace(" ", "\t ")] * 100
     texts += [f"{prose(52, 80)} {prose(100 + n, 1 + n)}" for n in range(60)]
     texts += [" ".join(draw.choices("ab", k=draw.randint(1, 12))) for _ in range(100)]
-    texts += [prose(53, 12_000), edited(prose(53, 12_000), 99, draw), "É a", "é a", *ODD_TEXTS * 2]
+    texts += [prose(53, 12_000), edited(prose(53, 12_000), 99, draw)]
+    texts += ["É a", "é a", *ODD_TEXTS * 2]
     draw.shuffle(texts)
     return texts
 

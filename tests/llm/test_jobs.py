@@ -3,6 +3,7 @@
 import hashlib
 import math
 import zlib
+from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -11,13 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reelwise.llm import jobs
+from reelwise.llm import jobs, jobs_sql
+from reelwise.llm.__main__ import main
 from reelwise.sources.scratch import materialize
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
-from tests.llm.test_hamming import brute_force
+from tests.llm.test_chat import chat_ml
 from tests.llm.test_jaccard import join_by_brute_force
 from tests.llm.test_packing import count_valid_sequences
 from tests.llm.test_quality import counted_plainly
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -90,14 +93,18 @@ def test_bpe_round_trip(spark, sample_dir, texts, tiktoken_for):
 
 
 def test_sign_code_search(spark, sample_dir):
-    table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
-    ids = table["vec_id"].to_numpy()
-    codes = np.packbits(np.array(table["embedding"].to_pylist()) > 0, axis=1)
-    distances, rows = brute_force(codes[ids % 100 == 0], codes, 10)
-    assert sorted(jobs.search_sign_codes(spark, sample_dir).collect()) == [
-        (ids[ids % 100 == 0][query], rank + 1, ids[rows[query, rank]], distances[query, rank])
-        for query, rank in np.ndindex(rows.shape)
-    ]
+    found = jobs.search_sign_codes(spark, sample_dir)
+    assert assert_matches_sql(found, jobs_sql.NEAREST_SIGN_CODES, sample_dir) > 0
+
+
+def test_chats_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["format_chats", "--data", sample_dir, "--output", str(tmp_path / "chats")], spark)
+    turns = defaultdict(list)
+    for row in pq.read_table(f"{sample_dir}/conversations.parquet").sort_by("turn").to_pylist():
+        turns[row["conv_id"]].append((row["role"], row["text"]))
+    logged = set(map(chat_ml, turns.values()))
+    maximal = [text for text in logged if not any(o.startswith(text) for o in logged - {text})]
+    assert sorted(pq.read_table(tmp_path / "chats")["text"].to_pylist()) == sorted(maximal)
 
 
 def test_quality_agrees_with_the_labels(spark, sample_dir, texts):
@@ -111,9 +118,9 @@ def test_quality_agrees_with_the_labels(spark, sample_dir, texts):
         assert row.kept == (label["quality"] == 1 and not row.base_failed)
 
 
-def test_near_duplicates(spark, sample_dir, texts):
-    found = sorted(jobs.link_near_duplicates(spark, sample_dir).collect())
-    assert found == join_by_brute_force(texts)
+def test_near_duplicates(spark, sample_dir):
+    found = jobs.link_near_duplicates(spark, sample_dir)
+    assert assert_matches_sql(found, jobs_sql.NEAR_DUPLICATE_GROUPS, sample_dir) > 0
 
 
 def test_the_pipeline_packs_what_its_filters_keep(spark, sample_dir, texts):

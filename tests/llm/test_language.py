@@ -51,7 +51,8 @@ def test_scores_are_calibrated_on_single_words(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     model = language.train(docs.where("doc_id % 2 = 0"))
     unseen = docs.where("doc_id % 2 = 1").collect()
-    words, truth = zip(*((w, row.lang) for row in unseen for w in row.text.split()[-8:]), strict=True)
+    labelled = [(word, row.lang) for row in unseen for word in row.text.split()[-8:]]
+    words, truth = zip(*labelled, strict=True)
     predicted = model.predict(as_block(words))
     right = predicted.field("lang_pred").to_numpy(zero_copy_only=False) == np.array(truth)
     scores = predicted.field("score").to_numpy()
@@ -73,7 +74,7 @@ def test_a_text_is_the_sum_of_all_its_subwords_however_long_a_word_is():
 def test_the_bounded_sample_does_not_depend_on_partitioning(spark):
     labelled = small_table(spark, LABELLED, ROWS + [(999, "rare words", "dd")])
     one, other = (
-        language.train(labelled.repartition(parts), max_docs=20, training=BRIEFLY) for parts in (1, 5)
+        language.train(labelled.repartition(n), max_docs=20, training=BRIEFLY) for n in (1, 5)
     )
     assert one.languages == (*LANGUAGES, "dd")
     assert np.array_equal(one.table, other.table)

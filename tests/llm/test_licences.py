@@ -47,7 +47,10 @@ CASES = {
         f"Released under the MIT License.\n{prose(2, 20)}\nLicenced under CC BY-NC 4.0.",
         (["CC-BY-NC-4.0", "MIT"], "non_commercial", False),
     ),
-    "a tag": ("// SPDX-License-Identifier: GPL-3.0-only\nx = 1", (["GPL-3.0-only"], "copyleft", False)),
+    "a tag": (
+        "// SPDX-License-Identifier: GPL-3.0-only\nx = 1",
+        (["GPL-3.0-only"], "copyleft", False),
+    ),
     "rights reserved in a copyright line": (
         f"{prose(3, 20)}\nCopyright © 2031 Nobody Ltd. All rights reserved.",
         ([ALL_RIGHTS_RESERVED], "reserved", False),
@@ -77,7 +80,8 @@ def test_every_known_text_is_recognised_as_itself(spark):
 
 def test_a_table_of_ones_own_may_hold_long_texts_without_any_cue(spark):
     terms = "\n\n".join(prose(seed, 15) for seed in range(20))
-    known = small_table(spark, "licence string, category string, text string", [("Own", "x", terms)])
+    schema = "licence string, category string, text string"
+    known = small_table(spark, schema, [("Own", "x", terms)])
     found = licences.scan(documents(spark, [(1, terms.upper()), (2, MIT)]), known)
     assert sorted(found.collect()) == [(1, ["Own"], "x", True), (2, *NO_MATCH)]
 

@@ -1,4 +1,4 @@
-"""The quality ledger against plain counting, and policies and ablations against re-running rules."""
+"""The quality ledger against plain counting, and ablations against re-running policies."""
 
 from collections import Counter
 from dataclasses import replace

@@ -41,8 +41,8 @@ def test_a_plain_reader_can_follow_the_documented_layout(folder):
 
     doc_ids = []
     for shard in sorted(folder.glob("*.records")):
-        data, at = shard.read_bytes(), 0
-        for doc_id, offset, size in struct.iter_unpack("<qqq", shard.with_suffix(".index").read_bytes()):
+        data, index, at = shard.read_bytes(), shard.with_suffix(".index").read_bytes(), 0
+        for doc_id, offset, size in struct.iter_unpack("<qqq", index):
             (length,) = struct.unpack_from("<Q", data, at)
             payload = data[at + 12 : at + 12 + length]
             assert (offset, size) == (at, length + 16)
@@ -55,8 +55,10 @@ def test_a_plain_reader_can_follow_the_documented_layout(folder):
     assert doc_ids == sorted(doc_id for doc_id, _ in ROWS)
 
 
-def test_shuffled_reads_return_everything_in_an_order_fixed_by_the_seed(spark, folder, document_ids):
-    first, again, other = (records.read_shuffled(spark, str(folder), s).collect() for s in (1, 1, 2))
+def test_shuffled_reads_return_everything_in_the_order_of_the_seed(spark, folder, document_ids):
+    first, again, other = (
+        records.read_shuffled(spark, str(folder), seed).collect() for seed in (1, 1, 2)
+    )
     assert first == again != other
     assert {row.doc_id: ids_of(row) for row in other} == {n: document_ids(t) for n, t in ROWS}
 

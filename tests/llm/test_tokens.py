@@ -77,7 +77,8 @@ def test_overlapping_pairs_merge_from_the_left(vocabulary, tiktoken_for):
     words = ["".join(draw.choices("aaab", k=draw.randint(1, 25))) for _ in range(2_000)]
     words += [mark * length for mark in "-=.0x" for length in range(1, 140)]
     expected = tiktoken_for("byte_bpe_50k.tiktoken")
-    assert bpe.MergeReplay(pa.array(words), vocabulary).run().to_pylist() == list(map(expected, words))
+    ids = bpe.MergeReplay(pa.array(words), vocabulary).run()
+    assert ids.to_pylist() == list(map(expected, words))
 
 
 def test_every_token_of_the_vocabulary_merges_into_itself(vocabulary):
