@@ -81,6 +81,8 @@ def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> E
 
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """The ids of each text, by all steps of the tokenizer."""
+    # A task has one core, so the library should not start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     parts = [lists_of([], pa.int32())]
     for rows in slices_within(pc.binary_length(texts).to_numpy(), _LIBRARY_BYTES):
         encoded = tokenizer.encode_batch_fast(as_objects(texts[rows]), add_special_tokens=False)
