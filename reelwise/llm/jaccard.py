@@ -2,13 +2,15 @@
 
 1. Documents with equal sets become one set with a count of copies.
 2. Every set gets its prefix of rarest shingles. Most sets have only unique ones, and are done.
-3. The others gather in cells of bounded size, likely partners together.
+3. Mass-produced texts that differ only in unique words become one set too. The remaining sets
+   gather in cells of bounded size, likely partners together.
 4. A cell hosts a tile: itself, and the smaller cells that share a prefix shingle with it.
 5. Each tile is joined in one task by set-relation skipping. It returns link counts and a spanning
    forest, so no pair of documents is ever a row, however large a family of near copies is.
 6. Connected components join the forests.
 
-Shingles are compared by 64-bit hashes and sets by 128-bit digests.
+Exact link counts make the number of tiles grow with the square of a family that differs in more
+than unique words. Shingles are compared by 64-bit hashes and sets by 128-bit digests.
 """
 
 from dataclasses import dataclass
@@ -72,6 +74,7 @@ def similarity_join(
     candidates = materialize(
         prefixes(rows, profiles, sets, width, percent, sizing.bucket_shingles, sizing.hot_texts)
     )
+    candidates, sets = _merge_templates(candidates, sets)
     members = materialize(_in_cells(candidates, sizing.cell_weight))
     seats = materialize(_seats(members, _cell_pairs(members, percent), sizing.cell_weight))
     forests = materialize(
@@ -90,6 +93,25 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return without(docs, joined.where(F.col("component_id") != F.col("doc_id")))
 
 
+def _merge_templates(candidates: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let the lowest id of each template stand for all its sets, as if they were copies."""
+    has_template = F.col("template").isNotNull()
+    alike = candidates.where(has_template)
+    if alike.isEmpty():
+        return candidates, sets
+    merged = materialize(
+        alike.groupBy(*alike.drop("doc_id", "copies").columns).agg(
+            F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies")
+        )
+    )
+    leaders = merged.select("template", F.struct("doc_id", "copies").alias("leader"))
+    led = skew_join(alike.select("doc_id", "template"), leaders, ["template"], like=alike)
+    sets = sets.join(led, "doc_id", "left").select(
+        "digest", *(F.coalesce(f"leader.{name}", name).alias(name) for name in ("doc_id", "copies"))
+    )
+    return candidates.where(~has_template).unionByName(merged), materialize(sets)
+
+
 def _in_cells(candidates: DataFrame, cell_weight: int) -> DataFrame:
     """Add ``cell``, ``cell_weight`` and ``cell_sets``. A heavy anchor gets several cells."""
     weight = F.col("n_shingles") + _SET_OVERHEAD
@@ -174,7 +196,7 @@ def _per_document(documents: DataFrame, sets: DataFrame, forests: DataFrame) ->
     components = connected_components(forests, "doc_id", "root").withColumnRenamed("node", "doc_id")
     links = forests.groupBy("doc_id").agg(F.sum("links").alias("links"))
     linked_sets = (
-        sets.join(links.join(components, "doc_id"), "doc_id", "left")
+        skew_join(sets, links.join(components, "doc_id"), ["doc_id"], "left", like=sets)
         .select(
             "digest",
             F.coalesce("component_id", "doc_id").alias("component_id"),

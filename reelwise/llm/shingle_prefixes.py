@@ -29,6 +29,7 @@ from reelwise.llm.ragged import (
     offsets_of,
     ranges,
     row_numbers,
+    row_sums,
     runs,
     stable_order,
     to_lists,
@@ -40,6 +41,7 @@ from reelwise.session import parallelism
 # hot; there is a bound on their number because they are broadcast.
 _FREQUENT_IN_BLOCK = 4
 _MAX_HOT_SHINGLES = 2**20
+_HOT_BUCKET = -1
 
 _PROFILES = (
     "doc_id bigint, n_shingles bigint, digest binary, "
@@ -52,7 +54,7 @@ _RETURNED = (
 )
 _PREFIXES = (
     "doc_id bigint, n_shingles bigint, copies bigint, n_shared bigint, anchor bigint, "
-    "prefix array<bigint>"
+    "prefix array<bigint>, template binary"
 )
 
 
@@ -94,12 +96,15 @@ def prefixes(
     bucket_shingles: int,
     hot_texts: int,
 ) -> DataFrame:
-    """(doc_id, n_shingles, copies, n_shared, anchor, prefix) for the ``sets`` that may have links.
+    """(doc_id, n_shingles, copies, n_shared, anchor, prefix, template) of sets that may link.
 
     ``sets`` has one row of (doc_id, n_shingles, copies) for the lowest id of each distinct set.
     Unique shingles come first in the order and are left out of ``prefix``; a set whose prefix has
     nothing else gets no row. ``n_shared`` counts the set's other shingles. ``anchor`` is the lowest
     document that has any shingle of the prefix, on which similar sets tend to agree.
+
+    Sets of one size that consist of the same hot shingles and otherwise of unique ones overlap any
+    other set equally. If they are also similar to each other, they get the same ``template``.
     """
     spark = rows.sparkSession
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
@@ -160,13 +165,13 @@ def _by_bucket(block: pa.RecordBatch, width: int, parts: int, hot: _HotShingles)
     buckets, bits = (hashes >> 32) % parts, hashes.astype(np.int32)
     entries = hot.table.find(hashes)
     is_hot = np.flatnonzero(entries >= 0)
-    buckets[is_hot], bits[is_hot] = -1 - doc_ids[is_hot] % parts, entries[is_hot]
+    buckets[is_hot], bits[is_hot] = _HOT_BUCKET - doc_ids[is_hot] % parts, entries[is_hot]
     return _grouped("bucket", buckets, doc_id=doc_ids, bits=bits)
 
 
 def _shared_shingles(rows: pa.Table, parts: int, hot: _HotShingles) -> pa.Table:
     """Count one bucket, and return the shingles of several texts to the shards of those texts."""
-    bucket = max(rows["bucket"][0].as_py(), -1)
+    bucket = max(rows["bucket"][0].as_py(), _HOT_BUCKET)
     (doc_ids, _), (bits, _) = from_lists(rows["doc_id"]), from_lists(rows["bits"])
     if bucket < 0:
         texts, first_docs = hot.texts[bits], hot.first_doc[bits]
@@ -206,16 +211,27 @@ def _cut_prefixes(sets: pa.Table, shared: pa.Table, percent: int) -> pa.Table:
     )
     buckets = shared["bucket"].to_numpy()[row_numbers(offsets)[wanted]]
     keys = bits.astype(np.int64) << 32 | buckets & LOW_32
-    chosen = np.lexsort((keys, tiers, rows[wanted]))[ranges(offsets_of(n_shared)[:-1], lengths)]
+    order, offsets = np.lexsort((keys, tiers, rows[wanted])), offsets_of(n_shared)
+    chosen, sets = order[ranges(offsets[:-1], lengths)], sets.filter(may_link)
     anchors = np.minimum.reduceat(first_docs[chosen], offsets_of(lengths)[:-1])
+    templates = _templates(keys[order], offsets, sets["n_shingles"].to_numpy(), percent)
     return (
-        sets.filter(may_link)
-        .append_column("n_shared", pa.array(n_shared))
+        sets.append_column("n_shared", pa.array(n_shared))
         .append_column("anchor", pa.array(anchors))
         .append_column("prefix", to_lists(keys[chosen], offsets_of(lengths)))
+        .append_column("template", templates)
     )
 
 
+def _templates(keys: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, percent: int) -> pa.Array:
+    n_shared = np.diff(offsets)
+    all_hot = row_sums(keys.astype(np.int32) == _HOT_BUCKET, offsets) == n_shared
+    digests = [None] * len(sizes)
+    for row in np.flatnonzero(all_hot & (100 * n_shared >= percent * (2 * sizes - n_shared))):
+        digests[row] = xxh3_128_digest(np.append(keys[offsets[row] : offsets[row + 1]], sizes[row]))
+    return pa.array(digests, pa.binary())
+
+
 def _grouped(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row for each distinct key, with its values of every column as a list."""
     order = stable_order(keys)

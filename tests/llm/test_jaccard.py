@@ -96,6 +96,25 @@ def test_a_family_is_answered_from_one_probe_that_skips_most_entries():
     assert index.entries_read < index.sizes.sum() / 3
 
 
+def test_texts_from_one_template_take_one_seat_and_keep_exact_links(spark, monkeypatch):
+    """One template has one blank. Another has so many that its texts do not link to each other."""
+    head, tail = prose(60, 50), prose(61, 50)
+    texts = [f"{head} order{n} {tail}" for n in range(200)] * 2
+    texts += [f"{head} {' '.join(f'item{n}-{i}' for i in range(8))} {tail}" for n in range(30)]
+    texts += [f"{head} {tail}", f"{head} order7 {tail} thanks", head, tail]
+    in_cells, seated = jaccard._in_cells, []
+
+    def counting(candidates, weight):
+        seated.append(candidates.count())
+        return in_cells(candidates, weight)
+
+    monkeypatch.setattr(jaccard, "_in_cells", counting)
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    found = jaccard.similarity_join(docs, sizing=jaccard.Sizing(hot_texts=50))
+    assert sorted(found.collect()) == join_by_brute_force(dict(enumerate(texts)))
+    assert seated[0] < 40
+
+
 def test_one_of_each_group_stays_and_exactly_80_percent_is_a_link(spark):
     words = [f"w{number}" for number in range(14)]
     ten, eight, six = (" ".join(words[: size + 4]) for size in (10, 8, 6))
