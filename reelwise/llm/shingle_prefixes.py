@@ -156,10 +156,11 @@ def _hot_shingles(profiles: DataFrame, hot_texts: int) -> _HotShingles:
 
 
 def _by_bucket(block: pa.RecordBatch, width: int, parts: int, hot: _HotShingles) -> pa.Table:
-    """Of equal texts only the lowest id sends its shingles. Hot ones go to buckets below zero."""
-    block = block.sort_by("doc_id")
-    _, firsts = np.unique(block["text"].dictionary_encode().indices.to_numpy(), return_index=True)
-    block = block.take(firsts)
+    """Hot shingles go to buckets below zero.
+
+    What a text sends does not depend on the rest of its block, so counts come out the same when a
+    lost task runs again with its rows in another order.
+    """
     hashes, offsets = shingle_sets(block["text"], width)
     doc_ids = np.repeat(block["doc_id"].to_numpy(), np.diff(offsets))
     buckets, bits = (hashes >> 32) % parts, hashes.astype(np.int32)

@@ -99,7 +99,7 @@ def test_a_family_is_answered_from_one_probe_that_skips_most_entries():
 def test_texts_from_one_template_take_one_seat_and_keep_exact_links(spark, monkeypatch):
     """One template has one blank. Another has so many that its texts do not link to each other."""
     head, tail = prose(60, 50), prose(61, 50)
-    texts = [f"{head} order{n} {tail}" for n in range(200)] * 2
+    texts = [f"{head} order{n} {tail}" for n in [*range(400), 0, 0, 1]]
     texts += [f"{head} {' '.join(f'item{n}-{i}' for i in range(8))} {tail}" for n in range(30)]
     texts += [f"{head} {tail}", f"{head} order7 {tail} thanks", head, tail]
     in_cells, seated = jaccard._in_cells, []
