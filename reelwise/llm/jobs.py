@@ -29,7 +29,7 @@ __all__ = [
     "count_document_tokens",
     "format_chats",
     "identify_languages",
-    "judge_quality",
+    "assess_quality",
     "link_near_duplicates",
     "pack_documents",
     "scan_licences",
@@ -134,7 +134,7 @@ def search_sign_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hamming.nearest_codes(codes.where(F.col("vec_id") % QUERY_EVERY == 0), codes, NEIGHBOURS)
 
 
-def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quality ledger of all documents, and apply the base and standard policies to it.
 
     Returns doc_id, the measurements, failure_bits, base_failed, kept and policy_version.

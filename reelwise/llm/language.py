@@ -1,4 +1,4 @@
-"""Language identification: train on a bounded labelled sample, then judge every whole text."""
+"""Language identification: train on a bounded labelled sample, then classify every whole text."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is "und" with score 0, and rejected. A model that had
     nothing to learn from calls all other texts "und" too, but has no ground to reject them.
-    Repeated rows and rows without an id are judged like any other.
+    Repeated rows and rows without an id are assessed like any other.
     """
     predicted = _prediction(docs.sparkSession, model).alias("predicted")
     return texts(docs).select("doc_id", predicted).select("doc_id", "predicted.*")

@@ -77,7 +77,7 @@ def ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """(doc_id, the ``MEASURES``, failure_bits) for every row. Store it, then apply policies.
 
     A null or empty text measures zero throughout and so is too short. Repeated rows and rows
-    without an id are judged like any other, and a text of any length is measured whole. A value
+    without an id are assessed like any other, and a text of any length is measured whole. A value
     exactly at a threshold passes.
     """
     measured = texts(docs).select("doc_id", _measures().alias("measures"))

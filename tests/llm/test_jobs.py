@@ -108,7 +108,7 @@ def test_chats_from_the_command_line(spark, sample_dir, tmp_path):
 
 
 def test_quality_agrees_with_the_labels(spark, sample_dir, texts):
-    found = by_id(jobs.judge_quality(spark, sample_dir))
+    found = by_id(jobs.assess_quality(spark, sample_dir))
     for doc_id, text in texts.items():
         row = found[doc_id]
         assert counted_plainly(text).items() <= row.asDict().items()
@@ -124,7 +124,7 @@ def test_near_duplicates(spark, sample_dir):
 
 
 def test_the_pipeline_packs_what_its_filters_keep(spark, sample_dir, texts):
-    good = [row.doc_id for row in jobs.judge_quality(spark, sample_dir).where("kept").collect()]
+    good = [row.doc_id for row in jobs.assess_quality(spark, sample_dir).where("kept").collect()]
     groups = {row[2] for row in join_by_brute_force({doc_id: texts[doc_id] for doc_id in good})}
     rows = corpus_pipeline.run(spark, sample_dir).collect()
     assert {row.doc_id for row in rows} == groups
