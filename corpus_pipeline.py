@@ -20,7 +20,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts in none of them.
 
-    A document is judged by its text alone, so a null label does not count against it.
+    A document is assessed by its text alone, so a null label does not count against it.
     """
     return language.keep_identified(docs, language.train(docs))
 
