@@ -128,6 +128,10 @@ _SUBJECTS = ("", "This work is ", "This project is ", "This software is ", "This
 _VERBS = ("licensed", "released", "distributed")
 _NAMINGS = ("{}", "the {}", "the {} License")
 
+# A licence file may begin with a title, and with a reservation of rights below its copyright line.
+_TITLES = ("", "{} License", "The {} License", "The {0} License ({0})")
+_RESERVATIONS = ("", "All rights reserved.")
+
 
 def known_texts() -> list[tuple[str, str, str]]:
     """(licence, category, text) for every text, header, one-line notice and SPDX tag."""
@@ -137,6 +141,10 @@ def known_texts() -> list[tuple[str, str, str]]:
             f"{subject}{verb} under {naming.format(name)}"
             for subject, verb, naming, name in product(_SUBJECTS, _VERBS, _NAMINGS, names)
         ]
+        files = [
+            f"{title.format(name)}\n{reservation}\n{text}"
+            for title, name, reservation, text in product(_TITLES, names, _RESERVATIONS, texts)
+        ]
         tag = f"SPDX-License-Identifier: {licence}"
-        rows += [(licence, category, text) for text in [*texts, *notices, tag]]
+        rows += [(licence, category, text) for text in [*files, *texts, *notices, tag]]
     return rows

@@ -52,6 +52,13 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return small_table(spark, "licence string, category string, text string", known_texts())
 
 
+def read_licence_files(spark: SparkSession, folder: str, category: str) -> DataFrame:
+    """Rows for ``known_licences`` from a folder of texts, each in a file named after its id."""
+    licence = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(licence, F.lit(category), "value").toDF("licence", "category", "text")
+
+
 def canonical(text: Column) -> Column:
     """The words that count, in lower case and one spelling, with single spaces between them."""
     return _words_only(_without_margins(text))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelwise.llm import licences
 from reelwise.llm.licence_texts import ALL_RIGHTS_RESERVED, known_texts
-from reelwise.sources.tables import small_table
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 
 FULL_TEXTS = {name: text.strip() for name, _, text in known_texts() if "\n" in text}
@@ -16,6 +15,10 @@ NO_MATCH = ([], None, False)
 
 CASES = {
     "as published": (MIT, (["MIT"], "permissive", True)),
+    "a licence file": (
+        f"The MIT License (MIT)\n\nCopyright (c) 2031 Nobody\nAll rights reserved.\n\n{MIT}\n",
+        (["MIT"], "permissive", True),
+    ),
     "other case, wrapping and quotes": (
         textwrap.fill(MIT.upper(), 40).replace('"', "“").replace("\n", "\r\n"),
         (["MIT"], "permissive", True),
@@ -78,10 +81,10 @@ def test_every_known_text_is_recognised_as_itself(spark):
         assert tuple(found[number])[1:] == ([name], category, True)
 
 
-def test_a_table_of_ones_own_may_hold_long_texts_without_any_cue(spark):
+def test_a_table_of_ones_own_may_hold_long_texts_without_any_cue(spark, tmp_path):
     terms = "\n\n".join(prose(seed, 15) for seed in range(20))
-    schema = "licence string, category string, text string"
-    known = small_table(spark, schema, [("Own", "x", terms)])
+    (tmp_path / "Own.txt").write_text(terms)
+    known = licences.read_licence_files(spark, str(tmp_path), category="x")
     found = licences.scan(documents(spark, [(1, terms.upper()), (2, MIT)]), known)
     assert sorted(found.collect()) == [(1, ["Own"], "x", True), (2, *NO_MATCH)]
 
