@@ -23,20 +23,22 @@ def train(
     all, chosen by a hash so that it does not depend on partitioning. A document longer than
     ``chars_per_doc`` gives that many characters, from places spread over its whole text.
     """
-    rows = labelled.select(
+    rows = labelled.where(F.col("lang").isNotNull()).select(
         F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw"),
         F.col("lang").cast("string"),
         text_column().alias("text"),
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    ranked = top_k(rows.select("lang", "draw"), ["lang"], ["draw"], docs_per_language)
-    chosen = ranked.orderBy("rank", "draw", "lang").limit(max_docs)
-    sample = (
-        rows.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
-        .groupBy("lang", "draw")
-        .agg(F.min(_excerpts(chars_per_doc)).alias("text"))
-        .toArrow()
-        .sort_by([("draw", "ascending"), ("lang", "ascending")])
     )
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_docs)
+    # Each language is thinned to about twice its quota before its rows meet in one task.
+    is_drawn = F.pmod("draw", "count") < 2 * docs_per_language
+    drawn = (
+        rows.join(F.broadcast(sizes), "lang")
+        .where(is_drawn & F.col("text").rlike(r"\p{L}"))
+        .select("lang", "draw", _excerpts(chars_per_doc).alias("text"))
+        .distinct()
+    )
+    ranked = top_k(drawn, ["lang"], ["draw"], docs_per_language)
+    sample = ranked.orderBy("rank", "draw", "lang").limit(max_docs).toArrow()
     return fit(sample["text"].combine_chunks(), sample["lang"].combine_chunks(), training)
 
 
