@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -43,13 +43,15 @@ _FREQUENT_IN_BLOCK = 4
 _MAX_HOT_SHINGLES = 2**20
 _HOT_BUCKET = -1
 
+_MAX_TASKS = 100_000
+
 _PROFILES = (
     "doc_id bigint, n_shingles bigint, digest binary, "
     "frequent array<struct<shingle: bigint, texts: bigint, first_doc: bigint>>"
 )
-_SENT = "bucket bigint, doc_id array<bigint>, bits array<int>"
+_SENT = "bucket int, doc_id array<bigint>, bits array<int>"
 _RETURNED = (
-    "shard bigint, doc_id array<bigint>, bits array<int>, tier array<tinyint>, "
+    "shard int, doc_id array<bigint>, bits array<int>, tier array<tinyint>, "
     "first_doc array<bigint>, bucket bigint"
 )
 _PREFIXES = (
@@ -117,15 +119,17 @@ def prefixes(
         for block in blocks(batches):
             yield from _by_bucket(block, width, parts, hot()).to_batches()
 
-    returned = (
-        rows.mapInArrow(send, _SENT)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _shared_shingles(bucket, parts, hot()), _RETURNED)
+    def dealt(table: DataFrame, key: str) -> GroupedData:
+        # Parts are equally large, so they go to tasks in turn. Hashing would pile some up.
+        return table.repartitionById(min(parts, _MAX_TASKS), key).groupBy(key)
+
+    returned = dealt(rows.mapInArrow(send, _SENT), "bucket").applyInArrow(
+        lambda bucket: _shared_shingles(bucket, parts, hot()), _RETURNED
     )
-    shards = sets.select("doc_id", "n_shingles", "copies", F.pmod("doc_id", parts).alias("shard"))
+    shard = F.pmod("doc_id", parts).cast("int").alias("shard")
     return (
-        shards.groupBy("shard")
-        .cogroup(returned.groupBy("shard"))
+        dealt(sets.select("doc_id", "n_shingles", "copies", shard), "shard")
+        .cogroup(dealt(returned, "shard"))
         .applyInArrow(lambda own, shared: _cut_prefixes(own, shared, percent), _PREFIXES)
     )
 
@@ -238,7 +242,7 @@ def _grouped(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
     order = stable_order(keys)
     offsets = runs(keys[order])
     lists = {column: to_lists(values[order], offsets) for column, values in columns.items()}
-    return pa.table({name: keys[order[offsets[:-1]]], **lists})
+    return pa.table({name: keys[order[offsets[:-1]]].astype(np.int32), **lists})
 
 
 def _next_prime(least: int) -> int:
