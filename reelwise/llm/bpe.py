@@ -34,7 +34,10 @@ from reelwise.llm.ragged import (
 
 # What stands between words, and where the right half of a merged pair used to be.
 _NO_TOKEN = -1
-_DECODED_AT_ONCE = 2**20
+
+_ENCODED = "doc_id bigint, ids array<int>"
+_REPLAY = 2**24
+_DECODED_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ class Vocabulary:
         )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = 2**24) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = _REPLAY) -> DataFrame:
     """(doc_id, ids) for every row: the ids of each match of the split pattern, in order.
 
     There are no special tokens. A null or empty text has no ids. Repeated rows and rows without
@@ -73,20 +76,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = 2**24) -
     about ``replay_bytes`` of text, which bounds a task's memory and does not affect the ids.
     """
     shared = per_worker(docs.sparkSession, lambda: vocabulary)
+    return texts(docs).mapInArrow(
+        lambda batches: _encode_partition(batches, shared(), replay_bytes), _ENCODED
+    )
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, replay_bytes: int = _REPLAY) -> DataFrame:
+    """``encode`` with the ids ``decoded`` again, in one Python worker per task instead of two."""
+    shared = per_worker(docs.sparkSession, lambda: vocabulary)
 
-    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for block in blocks(batches):
-            # The ids are copied, because a slice would keep its whole batch of texts alive.
-            waiting.append((pa.concat_arrays([block["doc_id"]]), pre_tokens(block["text"])))
-            size += block.nbytes
-            if size >= replay_bytes:
-                yield from _encode_together(waiting, shared())
-                waiting, size = [], 0
-        if waiting:
-            yield from _encode_together(waiting, shared())
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for encoded in _encode_partition(batches, shared(), replay_bytes):
+            yield encoded.append_column("decoded", _decode_all(encoded["ids"], shared().tokens))
 
-    return texts(docs).mapInArrow(encode_partition, "doc_id bigint, ids array<int>")
+    return texts(docs).mapInArrow(there_and_back, f"{_ENCODED}, decoded binary")
 
 
 def decode(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
@@ -96,13 +99,7 @@ def decode(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     """
     all_tokens = vocabulary.tokens
     tokens = per_worker(spark, lambda: all_tokens)
-
-    def decode_batch(lists: pa.Array) -> pa.Array:
-        lengths = lists.value_lengths().fill_null(0).to_numpy()
-        parts = slices_within(lengths, _DECODED_AT_ONCE)
-        return pa.concat_arrays([_decode(lists[rows], lengths[rows], tokens()) for rows in parts])
-
-    return F.arrow_udf(decode_batch, "binary")(ids)
+    return F.arrow_udf(lambda lists: _decode_all(lists, tokens()), "binary")(ids)
 
 
 class MergeReplay:
@@ -170,6 +167,21 @@ def _pair_keys(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
     return lefts.astype(np.int64) << 32 | rights
 
 
+def _encode_partition(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, replay_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for block in blocks(batches):
+        # The ids are copied, because a slice would keep its whole batch of texts alive.
+        waiting.append((pa.concat_arrays([block["doc_id"]]), pre_tokens(block["text"])))
+        size += block.nbytes
+        if size >= replay_bytes:
+            yield from _encode_together(waiting, vocabulary)
+            waiting, size = [], 0
+    if waiting:
+        yield from _encode_together(waiting, vocabulary)
+
+
 def _encode_together(
     waiting: list[tuple[pa.Array, Pieces]], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
@@ -181,6 +193,12 @@ def _encode_together(
         yield pa.record_batch({"doc_id": doc_ids, "ids": found.concatenate(per_word)})
 
 
+def _decode_all(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    parts = slices_within(lengths, _DECODED_AT_ONCE)
+    return pa.concat_arrays([_decode(lists[rows], lengths[rows], tokens) for rows in parts])
+
+
 def _decode(lists: pa.Array, lengths: np.ndarray, tokens: pa.Array) -> pa.Array:
     ids, rows = lists.flatten().fill_null(_NO_TOKEN).to_numpy(), offsets_of(lengths)
     parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))

@@ -25,11 +25,11 @@ from reelwise.sources.scratch import materialize, new_folder
 from reelwise.sources.tables import table_path
 
 __all__ = [
+    "assess_quality",
     "bpe_round_trip",
     "count_document_tokens",
     "format_chats",
     "identify_languages",
-    "assess_quality",
     "link_near_duplicates",
     "pack_documents",
     "scan_licences",
@@ -107,12 +107,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     decimal, joined by spaces.
     """
     vocabulary = bpe.Vocabulary.read(tokenizer_file(BYTE_RANKS))
-    ids = F.col("ids")
-    return bpe.encode(_read(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.round_trip(_read(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, ids, vocabulary), 256).alias("decoded_sha256"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
