@@ -14,9 +14,9 @@ from reelwise.llm.ragged import LOW_32
 _UNPLACED = -1
 _MAX_INJECTED_BINS = 8
 _MAX_DISSOLVED_BINS = 4
-_SWAP_PARTNERS = 512
+_SWAP_PARTNERS = 160
 
-# Founders other than the first take the items in an order blurred by this share of their lengths.
+# Some founders take the items in an order blurred by this share of their lengths.
 _FOUNDER_NOISE = 0.15
 
 
@@ -30,13 +30,16 @@ class Island:
         self._fewest_possible = lower_bound(self.lengths, capacity)
 
     def founders(self, size: int) -> list[np.ndarray]:
-        """Best-fit decreasing and variations of it. An optimal packing needs no company."""
-        population, noise = [], 0.0
-        while len(population) < size and not any(map(self._is_optimal, population)):
-            blurred = self.lengths * self._random.normal(1, noise, len(self.lengths))
-            empty = np.full(len(self.lengths), _UNPLACED, np.int32)
-            population.append(self._best_fit(empty, np.argsort(-blurred, kind="stable")))
-            noise = _FOUNDER_NOISE
+        """Best-fit decreasing, then by turns packings rich in full bins and variations of best fit.
+
+        An optimal packing needs no company.
+        """
+        population = [self._blurred_best_fit(0.0)]
+        while len(population) < size and not self._is_optimal(population[-1]):
+            if len(population) % 2:
+                population.append(self._exact_fills())
+            else:
+                population.append(self._blurred_best_fit(_FOUNDER_NOISE))
         return population
 
     def evolve(self, population: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
@@ -72,7 +75,44 @@ class Island:
         child = np.where(is_removed[host], _UNPLACED, host)
         child[is_injected] = len(room) + donor[is_injected]
         self._swap_in(child)
-        return self._best_fit(child, self._displaced(child))
+        child = self._best_fit(child, self._displaced(child))
+        self._gather_room(child)
+        return child
+
+    def _blurred_best_fit(self, noise: float) -> np.ndarray:
+        blurred = self.lengths * self._random.normal(1, noise, len(self.lengths))
+        empty = np.full(len(self.lengths), _UNPLACED, np.int32)
+        return self._best_fit(empty, np.argsort(-blurred, kind="stable"))
+
+    def _exact_fills(self) -> np.ndarray:
+        """Open each bin with the longest item left, and complete it exactly wherever possible."""
+        stock = np.bincount(self.lengths, minlength=self.capacity + 1)
+        in_stock, taken, bins, room = np.flatnonzero(stock), [], [-1], 0
+        while len(in_stock):
+            is_new = room < in_stock[0]
+            length = in_stock[-1] if is_new else self._towards_full(room, in_stock, stock)
+            room = (self.capacity if is_new else room) - length
+            taken.append(length)
+            bins.append(bins[-1] + is_new)
+            stock[length] -= 1
+            if not stock[length]:
+                in_stock = in_stock[in_stock != length]
+        packing = np.empty(len(self.lengths), np.int32)
+        packing[np.argsort(self.lengths, kind="stable")] = np.take(
+            bins[1:], np.argsort(taken, kind="stable")
+        )
+        return packing
+
+    def _towards_full(self, room: int, in_stock: np.ndarray, stock: np.ndarray) -> int:
+        """A length that fills ``room`` alone or with one other, or else leaves room for two."""
+        if stock[room]:
+            return room
+        fitting = in_stock[: np.searchsorted(in_stock, room)]
+        has_partner = stock[room - fitting] > (2 * fitting == room)
+        choices = fitting[has_partner if has_partner.any() else fitting + 3 * fitting[0] <= room]
+        if not len(choices):
+            return fitting[-1]
+        return choices[-1 - self._random.integers(len(choices) // 2 + 1)]
 
     def _is_optimal(self, packing: np.ndarray) -> bool:
         return packing.max(initial=-1) < self._fewest_possible
@@ -84,10 +124,9 @@ class Island:
     def _swap_in(self, packing: np.ndarray) -> None:
         """Let displaced items take the place of shorter ones, which are then easier to fit."""
         room = self.capacity - _loads(self.lengths, packing)
-        partners = np.flatnonzero((packing != _UNPLACED) & (room[packing] > 0))
+        partners = self._some_beside_room(packing, room)
         if not len(partners):
             return
-        partners = self._random.choice(partners, min(len(partners), _SWAP_PARTNERS), replace=False)
         bins, lengths = packing[partners], self.lengths[partners]
         for item in self._displaced(packing):
             gains = self.lengths[item] - lengths
@@ -98,6 +137,33 @@ class Island:
                 packing[item], packing[partners[best]] = bins[best], _UNPLACED
                 partners[best], lengths[best] = item, self.lengths[item]
 
+    def _gather_room(self, packing: np.ndarray) -> None:
+        """Trade lots of one or two items between bins, so that scraps of room add up."""
+        room = self.capacity - _loads(self.lengths, packing)
+        items = self._some_beside_room(packing, room)
+        in_one_bin = packing[items[:-1]] == packing[items[1:]]
+        pairs = np.column_stack([items[:-1], items[1:]])[in_one_bin]
+        lots = np.vstack([np.column_stack([items, items]), pairs])
+        lengths = np.append(self.lengths[items], self.lengths[pairs].sum(axis=1))
+        bins = packing[lots[:, 0]]
+
+        growth = lengths - lengths[:, None]
+        left = room[bins, None] - growth
+        helps = (growth > 0) & (left >= 0) & (left < room[bins]) & (bins != bins[:, None])
+        one, other = np.nonzero(helps)
+        tightest = np.argsort(left[one, other], kind="stable")[:_SWAP_PARTNERS]
+        changed = set()
+        for a, b in zip(one[tightest].tolist(), other[tightest].tolist(), strict=True):
+            if changed.isdisjoint(traders := (bins[a], bins[b])):
+                packing[lots[b]], packing[lots[a]] = traders
+                changed.update(traders)
+
+    def _some_beside_room(self, packing: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """The items of some bins that are not full, bin by bin; emptier bins are likelier."""
+        items = self._random.permutation(np.flatnonzero((packing >= 0) & (room[packing] > 0)))
+        draws = self._random.random(len(room)) / np.sqrt(1 + room)
+        return items[np.argsort(draws[packing[items]], kind="stable")[:_SWAP_PARTNERS]]
+
     def _best_fit(self, packing: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Put each of ``items`` in turn into the fullest bin that has room, or into a new one."""
         loads = _loads(self.lengths, packing)
