@@ -1,7 +1,7 @@
 """One island of a grouping genetic algorithm for bin packing (Falkenauer, 1996).
 
 A packing is an array that gives each item's bin, numbered from 0 without gaps. Its genes are whole
-bins: crossover and mutation move or dissolve bins, never single items.
+bins: crossover and mutation move or dissolve bins, and small trades then tidy up the child.
 """
 
 from bisect import bisect_left, insort

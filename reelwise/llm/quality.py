@@ -93,8 +93,8 @@ def apply_policy(
     entries: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """The ledger's ``entries`` with ``kept`` and the ``policy_version`` that decided it."""
-    verdict = {"kept": passes(policy, rules), "policy_version": F.lit(policy.version)}
-    return entries.withColumns(verdict)
+    decision = {"kept": passes(policy, rules), "policy_version": F.lit(policy.version)}
+    return entries.withColumns(decision)
 
 
 def ablations(

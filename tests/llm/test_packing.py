@@ -73,6 +73,15 @@ def test_evolution_beats_best_fit_and_ignores_partitioning(spark):
     assert count_valid_sequences(rows, 1_000) <= 42 < best_fit_decreasing(lengths, 1_000)
 
 
+def test_breeding_alone_improves_on_best_fit():
+    lengths = triplets(40)
+    island = Island(np.array(lengths), 1_000, [0])
+    (founder,) = island.founders(1)
+    best = island.evolve([founder], size=6, children=300)[0]
+    assert founder.max() + 1 == best_fit_decreasing(lengths, 1_000)
+    assert best.max() + 1 <= 42 and np.bincount(best, lengths).max() <= 1_000
+
+
 def test_an_elite_migrates_to_the_next_island():
     lengths, evolution = np.array(triplets(20)), Evolution(children=0)
     perfect = np.arange(60) // 3
