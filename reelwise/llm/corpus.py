@@ -20,7 +20,7 @@ from reelwise.sources.scratch import materialize
 Tool = TypeVar("Tool")
 
 # A task's working memory is a multiple of one block of this many bytes, or of one longer text.
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**21
 
 # No more ids than this are broadcast, which is 16 MB of them.
 _MAX_BROADCAST_IDS = 2**21
@@ -61,6 +61,8 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
     for batch in batches:
         for rows in slices_within(pc.binary_length(batch["text"]).to_numpy() + 1, size):
             yield batch[rows]
+        # Arrow's allocator would keep a worker at the peak of the hungriest task that it ever ran.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
