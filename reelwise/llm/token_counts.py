@@ -2,12 +2,16 @@
 
 A text's count is the sum of its pre-tokens' counts. The first tier is a broadcast hash table of
 the frequent pre-tokens. The second encodes the others and keeps them in a cache of the worker's
-own. Neither pre-tokens nor the counted texts are ever shuffled.
+own. Neither pre-tokens nor texts are ever shuffled.
+
+The frequent pre-tokens come from a first pass over all texts, in which each task keeps a summary
+of fixed size (Misra and Gries, 1982). Such summaries can be merged (Agarwal et al., 2012).
 """
 
 import json
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -22,29 +26,29 @@ from reelwise.llm.hash_table import FingerprintTable, IdCache
 from reelwise.llm.pieces import fingerprints, pre_tokens
 from reelwise.llm.ragged import offsets_of, row_sums
 from reelwise.llm.tokenizing import encode_pre_tokens, load_tokenizer
+from reelwise.sources.scratch import materialize
 
-# So many tasks look for frequent pre-tokens, and each nominates at most a table's worth.
-_NOMINATING_TASKS = 4
+# One task, and in the end the application, merges about this many full summaries.
+_SUMMARIES_PER_MERGE = 4
 _MAX_FREQUENT_BYTES = 32
-_NO_NOMINEES = pa.schema({"pre_token": pa.string(), "uses": pa.int64()}).empty_table()
+_USES = "pre_token string, uses bigint"
+_NO_USES = pa.schema({"pre_token": pa.string(), "uses": pa.int64()}).empty_table()
 
 
-def count_tokens(
-    docs: DataFrame, tokenizer_path: str, table_size: int = 2**17, sample_size: int = 8_000
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = 2**17) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every row, as a byte-level BPE ``tokenizers`` file counts.
 
     No begin or end token is counted, and a special token's string in a text counts as one token.
     A null or empty text has no bytes and no tokens. Repeated rows and rows without an id are
     counted like any other, and a text of any length is counted whole.
 
-    The broadcast table holds at most ``table_size`` pre-tokens, at 17 bytes each, chosen from
-    about ``sample_size`` documents. Both affect speed only, never a count.
+    The broadcast table holds at most ``table_size`` pre-tokens, at 17 bytes each. Its size affects
+    speed only, never a count.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
     special = _special_strings(json.loads(definition))
     rows = texts(docs)
-    frequent = frequent_pre_tokens(rows, table_size, sample_size)
+    frequent = frequent_pre_tokens(rows, table_size)
     table = FingerprintTable.of(fingerprints(frequent))
     lengths = encode_pre_tokens(load_tokenizer(definition), frequent).value_lengths()
     build = partial(TokenCounter, definition, special, table, lengths.to_numpy().astype(np.uint8))
@@ -56,22 +60,26 @@ def count_tokens(
     )
 
 
-def frequent_pre_tokens(rows: DataFrame, table_size: int, sample_size: int) -> pa.Array:
-    """At most ``table_size`` short pre-tokens that a sample of the texts uses most."""
+def frequent_pre_tokens(rows: DataFrame, table_size: int) -> pa.Array:
+    """At most ``table_size`` short pre-tokens that all the texts together use most, in that order.
+
+    Every one that makes up more than ``1 / (table_size + 1)`` of the uses is among them, however
+    the texts are partitioned. Summaries are merged in tiers, through the shared folder.
+    """
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _summary(map(_uses_in, blocks(batches)), table_size).to_batches()
 
-    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nominees = _NO_NOMINEES
-        for block in blocks(batches):
-            found = pre_tokens(block["text"])
-            seen = pa.table([found.distinct, np.bincount(found.codes)], nominees.schema)
-            seen = seen.filter(pc.binary_length(found.distinct).to_numpy() <= _MAX_FREQUENT_BYTES)
-            nominees = _most_used(pa.concat_tables([nominees, seen]), table_size)
-        yield from nominees.filter(pc.greater(nominees["uses"], 1)).to_batches()
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _summary(batches, table_size).to_batches()
 
-    share = min(1.0, sample_size / max(rows.count(), 1))
-    sample = rows.select("text").sample(share, seed=0).repartition(_NOMINATING_TASKS)
-    nominees = sample.mapInArrow(nominate, "pre_token string, uses bigint").toArrow()
-    return _most_used(nominees, table_size)["pre_token"].combine_chunks()
+    summaries = materialize(rows.select("text").mapInArrow(summarise, _USES))
+    per_merge = _SUMMARIES_PER_MERGE * table_size
+    while (entries := summaries.count()) > per_merge:
+        in_fewer_tasks = summaries.coalesce(math.ceil(entries / per_merge))
+        summaries = materialize(in_fewer_tasks.mapInArrow(merge, _USES))
+    merged = _summary(summaries.toArrow().to_batches(), table_size)
+    return merged.sort_by([("uses", "descending")])["pre_token"].combine_chunks()
 
 
 class TokenCounter:
@@ -102,11 +110,29 @@ class TokenCounter:
         return found.total(lengths)
 
 
-def _most_used(nominees: pa.Table, limit: int) -> pa.Table:
-    coded = nominees["pre_token"].combine_chunks().dictionary_encode()
-    uses = np.bincount(coded.indices.to_numpy(), nominees["uses"].to_numpy()).astype(np.int64)
-    totals = pa.table([coded.dictionary, uses], nominees.schema)
-    return totals.take(np.argsort(-uses, kind="stable")[:limit])
+def _uses_in(block: pa.RecordBatch) -> pa.RecordBatch:
+    found = pre_tokens(block["text"])
+    uses = pa.record_batch([found.distinct, np.bincount(found.codes)], schema=_NO_USES.schema)
+    return uses.filter(pc.less_equal(pc.binary_length(found.distinct), _MAX_FREQUENT_BYTES))
+
+
+def _summary(counts: Iterable[pa.RecordBatch], size: int) -> pa.Table:
+    """At most ``size`` counters for any number of (pre_token, uses) rows, in bounded memory."""
+    held = _NO_USES
+    for batch in counts:
+        held = pa.concat_tables([held, pa.table(batch).cast(held.schema)])
+        if len(held) > _SUMMARIES_PER_MERGE * size:
+            held = _shrunk(held, size)
+    return _shrunk(held, size)
+
+
+def _shrunk(counts: pa.Table, size: int) -> pa.Table:
+    """Add up each pre-token's uses, and lower all sums until at most ``size`` are above zero."""
+    coded = counts["pre_token"].combine_chunks().dictionary_encode()
+    uses = np.bincount(coded.indices.to_numpy(), counts["uses"].to_numpy()).astype(np.int64)
+    if len(uses) > size:
+        uses -= np.partition(uses, -size - 1)[-size - 1]
+    return pa.table([coded.dictionary, uses], counts.schema).filter(uses > 0)
 
 
 def _special_strings(settings: dict) -> list[str]:

@@ -35,7 +35,17 @@ def test_counts_do_not_depend_on_which_tier_answers(spark, library_count, table_
 
 def test_the_broadcast_table_holds_the_most_used_pre_tokens(spark):
     rows = texts(documents(spark, [(n, f"rare{n} the the the cat cat") for n in range(40)]))
-    assert token_counts.frequent_pre_tokens(rows, 2, 100).to_pylist() == [" the", " cat"]
+    assert token_counts.frequent_pre_tokens(rows, 2).to_pylist() == [" the", " cat"]
+
+
+@pytest.mark.parametrize("partitions", [1, 12])
+def test_one_text_among_many_can_make_a_pre_token_frequent(spark, partitions):
+    number = F.col("id")
+    text = F.when(number == 12_345, F.repeat(F.lit(" needle"), 9_000))
+    text = text.otherwise(F.concat(F.lit("hay"), number % 5))
+    rows = spark.range(30_000, numPartitions=partitions).select(text.alias("text"))
+    frequent = token_counts.frequent_pre_tokens(rows, 6).to_pylist()
+    assert frequent[:2] == ["hay", " needle"] and len(frequent) <= 6
 
 
 def test_counting_and_encoding_shuffle_nothing(spark, vocabulary, capsys):
