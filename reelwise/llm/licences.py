@@ -5,8 +5,9 @@ punctuation, list numbers, copyright lines and spelling variants do not count. T
 form is hash-joined to the digests of known licences. A match is therefore always of an entire
 text, and a licence with one word changed matches nothing.
 
-Licences also come inside other documents, so each line and each run of paragraphs is looked up as
-an entire text of its own, beside the whole document.
+Licences also come inside other documents, so any run of whole lines counts as an entire text of
+its own. Only a run that opens like a known text and is just as long can match it, and only such
+runs are digested.
 """
 
 from functools import reduce
@@ -23,22 +24,25 @@ from reelwise.sources.tables import small_table
 # Spellings that mean the same, as a pattern on lower-case text and the form that is kept.
 _SPELLINGS = {
     "licenc": "licens",
-    "sub licens": "sublicens",
-    "non (commercial|infringement)": "non$1",
-    "copyright owner": "copyright holder",
+    r"\bsub\slicens": "sublicens",
+    r"\bnon\s(commercial|infringement)": "non$1",
+    r"copyright\sowner": "copyright holder",
     "(acknowledg|judg)ement": "$1ment",
     "(author|organ|recogn|util)is(e|ation)": "$1iz$2",
     "(fav|lab)our": "$1or",
     "whilst": "while",
-    "per cent": "percent",
+    r"\bper\scent": "percent",
     "https": "http",
 }
 
 _MARGIN = r"(?m)^[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT_LINE = _MARGIN + r"(copyright:?\h*+(\(c\)|©|\d{4}|[\[<{])|©|\(c\)\h*+\d{4}).*"
 _LIST_NUMBER = _MARGIN + r"\(?(\d{1,2}|[a-z])[.)]\h++(?=\S)"
-_NOT_A_WORD = r"[^\p{L}\p{N}]++"
-_BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
+_NOT_A_WORD = r"[^\p{L}\p{N}\n]++"
+_LINE_BREAKS = r" ?\n[ \n]*+"
+
+# A text's opening is this many words, or as many as the shortest known text has.
+_OPENING_WORDS = 4
 
 # A text without any of these cannot match a known text that has one, and needs no further work.
 _CUES = ("licen", "released", "distribut", "permission", "reserved")
@@ -61,35 +65,36 @@ def read_licence_files(spark: SparkSession, folder: str, category: str) -> DataF
 
 def canonical(text: Column) -> Column:
     """The words that count, in lower case and one spelling, with single spaces between them."""
-    return _words_only(_without_margins(text))
+    return _as_one_line(_canonical_lines(text))
 
 
-def scan(docs: DataFrame, known: DataFrame | None = None, max_paragraphs: int = 6) -> DataFrame:
+def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """(doc_id, licences, category, is_licence_text) for every row.
 
     ``licences`` are the sorted ids of all matches, and ``category`` is the most restrictive of
     theirs; an unlisted category ranks above all others. "All rights reserved" often precedes a
     grant, so it counts only where nothing else matches. ``is_licence_text`` says that the whole
-    document matched. A licence inside a document may span up to ``max_paragraphs``; a whole
-    document may have any length.
+    document matched. A licence inside a document begins and ends with a line, and may have any
+    number of lines and paragraphs.
 
     A null or empty text, and one without a match, has no licences and a null category. Rows that
     share an id, or lack one, share their matches.
     """
     known = known_licences(docs.sparkSession) if known is None else known
-    form = F.col("form")
+    form, n_words = F.col("form"), F.size(F.split("form", " "))
     forms = known.select("licence", "category", canonical(F.col("text")).alias("form"))
-    digests = materialize(
-        forms.where(form != "")
-        .select("licence", "category", _digest(form), _has_cue(form).alias("has_cue"))
-        .distinct()
-    )
-    size, with_cue = digests.agg(F.count("*"), F.count_if("has_cue")).first()
-    rows = texts(docs)
-    suspects = rows.where(_has_cue(F.lower("text"))) if with_cue == size else rows
+    forms = materialize(forms.where(form != "").distinct())
+    size, all_have_cues, width = forms.agg(
+        F.count("*"), F.every(_has_cue(form)), F.least(F.min(n_words), F.lit(_OPENING_WORDS))
+    ).first()
+    digests = forms.select("licence", "category", _digest(form))
+    shapes = forms.select(_opening(form, width), n_words, F.length(form)).distinct()
+    shapes = shapes.toDF("opening", "n_words", "n_chars")
     if size <= _MAX_BROADCAST_DIGESTS:
-        digests = F.broadcast(digests)
-    found = _summary(_units(suspects, max_paragraphs).join(digests, "digest"))
+        digests, shapes = F.broadcast(digests), F.broadcast(shapes)
+    rows = texts(docs)
+    suspects = rows.where(_has_cue(F.lower("text"))) if all_have_cues else rows
+    found = _summary(_runs(suspects, shapes, width).join(digests, "digest"))
     ids = rows.select("doc_id")
     return ids.join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select(
         "doc_id",
@@ -99,30 +104,25 @@ def scan(docs: DataFrame, known: DataFrame | None = None, max_paragraphs: int =
     )
 
 
-def _units(rows: DataFrame, max_paragraphs: int) -> DataFrame:
-    """(doc_id, is_whole, digest) of each document, each of its lines and each run of paragraphs."""
-    body, paragraphs = F.col("body"), F.col("paragraphs")
-
-    def forms_between(separator: str) -> Column:
-        return F.array_remove(F.transform(F.split(body, separator), _words_only), "")
+def _runs(rows: DataFrame, shapes: DataFrame, width: int) -> DataFrame:
+    """(doc_id, is_whole, digest) of each run of lines with a known text's opening and length."""
+    lines, first, run = F.col("lines"), F.col("first"), F.col("run")
 
-    def runs_from(_: Column, first: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.lit(max_paragraphs), F.size(paragraphs) - first))
-        return F.transform(
-            lengths, lambda n: _digest(F.array_join(F.slice(paragraphs, first + 1, n), " "))
-        )
+    def opening_at(_: Column, place: Column) -> Column:
+        return _opening(F.array_join(F.slice(lines, place + 1, width), " "), width)
 
-    split = rows.select("doc_id", _without_margins(F.col("text")).alias("body")).select(
-        "doc_id", forms_between("\n").alias("lines"), forms_between(_BLANK_LINE).alias("paragraphs")
+    split = rows.select("doc_id", F.split(_canonical_lines(F.col("text")), "\n").alias("lines"))
+    # The outer form keeps Spark from computing the array a second time, to filter out empty ones.
+    starts = split.withColumn("openings", F.transform(lines, opening_at)).select(
+        "doc_id", lines, F.posexplode_outer("openings").alias("first", "opening")
     )
-    digests = F.concat(
-        F.array(_digest(F.array_join(paragraphs, " "))),
-        F.transform("lines", _digest),
-        F.flatten(F.transform(paragraphs, runs_from)),
+    # Every line has a word, so a text has no more lines than words.
+    onwards = F.concat(F.array_join(F.slice(lines, first + 1, "n_words"), "\n"), F.lit("\n"))
+    runs = starts.join(shapes, "opening").withColumn("run", F.left(onwards, F.col("n_chars") + 1))
+    is_whole = F.regexp_count(run, F.lit("\n")) == F.size(lines)
+    return runs.where(run.endswith("\n")).select(
+        "doc_id", is_whole.alias("is_whole"), _digest(F.rtrim(_as_one_line(run)))
     )
-    # The outer form keeps Spark from computing the array a second time, to filter out empty ones.
-    units = split.select("doc_id", F.posexplode_outer(digests).alias("place", "digest"))
-    return units.select("doc_id", (F.col("place") == 0).alias("is_whole"), "digest")
 
 
 def _summary(matches: DataFrame) -> DataFrame:
@@ -145,11 +145,21 @@ def _without_margins(text: Column) -> Column:
     return F.regexp_replace(reserving, f"{_COPYRIGHT_LINE}|{_LIST_NUMBER}", "")
 
 
-def _words_only(text: Column) -> Column:
-    spaced = F.regexp_replace(F.replace(text, F.lit("&"), F.lit(" and ")), _NOT_A_WORD, " ")
+def _canonical_lines(text: Column) -> Column:
+    """The ``canonical`` form, but with one line break in place of the space where a line ends."""
+    spelled_out = F.replace(_without_margins(text), F.lit("&"), F.lit(" and "))
+    spaced = F.regexp_replace(F.regexp_replace(spelled_out, _NOT_A_WORD, " "), _LINE_BREAKS, "\n")
     for variant, kept in _SPELLINGS.items():
         spaced = F.regexp_replace(spaced, variant, kept)
-    return F.trim(spaced)
+    return F.btrim(spaced, F.lit(" \n"))
+
+
+def _as_one_line(lines: Column) -> Column:
+    return F.replace(lines, F.lit("\n"), F.lit(" "))
+
+
+def _opening(form: Column, width: int) -> Column:
+    return F.xxhash64(F.substring_index(form, " ", width))
 
 
 def _has_cue(lowered: Column) -> Column:

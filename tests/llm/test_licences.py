@@ -39,6 +39,23 @@ CASES = {
         + "\n\nprint(1)",
         (["BSD-3-Clause"], "permissive", False),
     ),
+    "no blank line around it": (
+        f"#!/bin/sh\n{textwrap.indent(MIT, '# ')}\nset -e",
+        (["MIT"], "permissive", False),
+    ),
+    "a paragraph for every word": (
+        "\n\n".join([prose(4, 20), *MIT.split(), prose(5, 20)]),
+        (["MIT"], "permissive", False),
+    ),
+    "a spelling broken across lines": (
+        MIT.replace("sublicense", "sub-\nlicence"),
+        (["MIT"], "permissive", True),
+    ),
+    "a condition added to the last line": (f"{MIT} Not for resale.", NO_MATCH),
+    "a notice on each of many lines": (
+        "Released under the MIT License.\n" * 5_000,
+        (["MIT"], "permissive", False),
+    ),
     "one word changed": (MIT.replace("free of charge", "for a charge"), NO_MATCH),
     "a paragraph missing": (MIT.rpartition("\n\n")[0], NO_MATCH),
     "a mere mention": ("It was never released under the MIT License.", NO_MATCH),
@@ -85,8 +102,14 @@ def test_a_table_of_ones_own_may_hold_long_texts_without_any_cue(spark, tmp_path
     terms = "\n\n".join(prose(seed, 15) for seed in range(20))
     (tmp_path / "Own.txt").write_text(terms)
     known = licences.read_licence_files(spark, str(tmp_path), category="x")
-    found = licences.scan(documents(spark, [(1, terms.upper()), (2, MIT)]), known)
-    assert sorted(found.collect()) == [(1, ["Own"], "x", True), (2, *NO_MATCH)]
+    rows = [(1, terms.upper()), (2, MIT), (3, f"{prose(30, 99)}\n{terms}\n{prose(31, 99)}")]
+    found = sorted(licences.scan(documents(spark, rows), known).collect())
+    assert found == [(1, ["Own"], "x", True), (2, *NO_MATCH), (3, ["Own"], "x", False)]
+
+
+def test_an_empty_table_of_licences_matches_nothing(spark):
+    found = licences.scan(documents(spark, [(1, MIT)]), licences.known_licences(spark).limit(0))
+    assert found.collect() == [(1, *NO_MATCH)]
 
 
 def test_the_canonical_form(spark):
