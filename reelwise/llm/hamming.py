@@ -3,13 +3,17 @@
 Codes are hashed into shards and queries into blocks, both of bounded size. Each block meets each
 shard in one task, where an incremental multi-index search finds the shard's k nearest without
 measuring most of its codes. The shards' lists are then merged.
+
+Shards are searched in waves of growing size. A query's kth distance so far is its *reach* in the
+next wave, where radii grow no further and nothing more distant leaves a task. Most shards thus
+stop close to the final distance, and a query's rows grow with the waves, not with the shards.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelwise.llm.multi_index import MultiIndex
@@ -19,6 +23,9 @@ from reelwise.sources.scratch import materialize
 
 _NEIGHBOURS = "query_id bigint, vec_id bigint, distance bigint"
 
+# Each wave multiplies the number of shards searched by this.
+_WAVE_GROWTH = 8
+
 
 def sign_code(vector: Column | str) -> Column:
     """One bit for each number of an array, set if it is positive; null for no numbers."""
@@ -57,22 +64,42 @@ def nearest_codes(
     )
     width = max(query_width, code_width)
     shards = max(1, math.ceil(n_codes * (width + 8) / shard_bytes))
-    for_all_cores = math.ceil(corpus.sparkSession.sparkContext.defaultParallelism / shards)
-    blocks = max(1, math.ceil(n_queries / block_queries), min(for_all_cores, n_queries))
-
-    def dealt(table: DataFrame, own: str, parts: int, other: str, copies: int):
-        return table.select(
-            "vec_id",
-            F.rpad("code", width, F.lit(b"\0")).alias("code"),
-            F.pmod(F.hash("vec_id"), parts).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
-        ).repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
-
-    found = (
-        dealt(queries, "block", blocks, "shard", shards)
-        .cogroup(dealt(corpus, "shard", shards, "block", blocks))
+    padded = F.rpad("code", width, F.lit(b"\0"))
+    queries = queries.withColumn("code", padded)
+    corpus = corpus.withColumns({"code": padded, "shard": F.pmod(F.hash("vec_id"), shards)})
+
+    def search(asking: DataFrame, wave: range) -> DataFrame:
+        for_all_cores = math.ceil(corpus.sparkSession.sparkContext.defaultParallelism / len(wave))
+        blocks = max(1, math.ceil(n_queries / block_queries), min(for_all_cores, n_queries))
+        return _search_wave(asking.fillna({"reach": 8 * width}), blocks, corpus, wave, k)
+
+    wave = range(1)
+    best = _ranked(search(queries.withColumn("reach", F.lit(None).cast("bigint")), wave), k)
+    while wave.stop < shards:
+        wave, best = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards)), materialize(best)
+        kth = best.where(F.col("rank") == k).select("query_id", "distance").toDF("vec_id", "reach")
+        found = search(queries.join(kth, "vec_id", "left"), wave)
+        best = _ranked(found.unionByName(best.drop("rank")), k)
+    return best
+
+
+def _search_wave(
+    queries: DataFrame, blocks: int, corpus: DataFrame, wave: range, k: int
+) -> DataFrame:
+    def dealt(table: DataFrame, other: str, copies: range) -> GroupedData:
+        each = F.explode(F.sequence(F.lit(copies[0]), F.lit(copies[-1])))
+        tiles = table.withColumn(other, each).repartition(len(wave) * blocks, "shard", "block")
+        return tiles.groupBy("shard", "block")
+
+    codes = corpus.where(F.col("shard").between(wave[0], wave[-1]))
+    return (
+        dealt(queries.withColumn("block", F.pmod(F.hash("vec_id"), blocks)), "shard", wave)
+        .cogroup(dealt(codes, "block", range(blocks)))
         .applyInArrow(lambda block, shard: _search(block, shard, k), _NEIGHBOURS)
     )
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     ranked = top_k(found, ["query_id"], ["distance", "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "distance")
 
@@ -88,14 +115,14 @@ def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     def matrix(rows: pa.Table) -> np.ndarray:
         return from_binary(rows["code"].combine_chunks())[0].reshape(len(rows), -1)
 
-    shard = shard.sort_by("vec_id")
+    shard, reach = shard.sort_by("vec_id"), block["reach"].to_numpy()
     distances = rows = np.empty((len(block), 0), np.int64)
     if len(block) and len(shard):
-        distances, rows = MultiIndex(matrix(shard)).nearest(matrix(block), k)
+        distances, rows = MultiIndex(matrix(shard)).nearest(matrix(block), k, reach)
     return pa.table(
         {
             "query_id": np.repeat(block["vec_id"].to_numpy(), rows.shape[1]),
             "vec_id": shard["vec_id"].to_numpy()[rows.ravel()],
             "distance": distances.ravel(),
         }
-    )
+    ).filter((distances <= reach[:, None]).ravel())

@@ -32,10 +32,16 @@ class MultiIndex:
             self._tables.append((stable_order(keys), offsets_of(sizes)))
         self.verified = 0
 
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distances and rows of each query's ``k`` nearest codes. Ties go to the lower row."""
+    def nearest(
+        self, queries: np.ndarray, k: int, reach: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distances and rows of each query's ``k`` nearest codes. Ties go to the lower row.
+
+        No query looks beyond its ``reach``. Places that this leaves empty have a greater distance.
+        """
+        reach = np.full(len(queries), self._bits) if reach is None else reach
         # A result is one integer: its distance times the number of codes, plus its row.
-        best = np.full((len(queries), min(k, self._size)), (self._bits + 1) * self._size)
+        best = np.repeat((reach[:, None] + 1) * self._size, min(k, self._size), axis=1)
         words, searching = _as_words(queries), np.arange(len(queries))
         for step in range(self._bits + 1):
             radius, table = divmod(step, len(self._segments))
@@ -45,7 +51,8 @@ class MultiIndex:
                 asking = searching[some]
                 buckets = _segment(queries[asking], start, stop)[:, None] ^ flips
                 self._verify(best, words, asking, table, buckets)
-            searching = searching[best[searching, -1] // self._size > step]
+            to_cover = np.minimum(best[searching, -1] // self._size, reach[searching])
+            searching = searching[to_cover > step]
             if not len(searching):
                 break
         return np.divmod(best, self._size)

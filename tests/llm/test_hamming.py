@@ -39,13 +39,25 @@ def test_the_search_stops_long_before_it_has_seen_every_code():
     assert index.verified < 0.02 * 50 * len(codes)
 
 
-def test_shards_and_blocks_merge_exactly_when_one_code_is_a_third_of_all(spark):
+def test_a_reach_saves_work_and_loses_nothing_within_it():
+    codes, reach = clustered(20_000, 8, 0.5), np.arange(20)
+    unlimited, limited = MultiIndex(codes), MultiIndex(codes)
+    distances, rows = unlimited.nearest(codes[:20], 10)
+    near_distances, near_rows = limited.nearest(codes[:20], 10, reach)
+    is_within = distances <= reach[:, None]
+    assert np.array_equal(near_distances <= reach[:, None], is_within)
+    assert np.array_equal(near_rows[is_within], rows[is_within])
+    assert limited.verified < unlimited.verified / 3
+
+
+@pytest.mark.parametrize("shard_bytes", [3_000, 1_400])
+def test_shards_and_blocks_merge_exactly_when_one_code_is_a_third_of_all(spark, shard_bytes):
     codes = clustered(900, 8, 0.2)
     codes[::3] = codes[0]
     table = small_table(spark, CODES, [(n - 450, bytes(code)) for n, code in enumerate(codes)])
     table = table.withColumns({name: F.lit("extra") for name in ("rank", "shard", "distance")})
     queries = table.where("vec_id % 25 = 0")
-    found = hamming.nearest_codes(queries, table, 5, shard_bytes=3_000, block_queries=15)
+    found = hamming.nearest_codes(queries, table, 5, shard_bytes, block_queries=15)
     distances, rows = brute_force(codes[::25], codes, 5)
     assert sorted(found.collect()) == [
         (25 * query - 450, rank + 1, rows[query, rank] - 450, distances[query, rank])
@@ -53,6 +65,12 @@ def test_shards_and_blocks_merge_exactly_when_one_code_is_a_third_of_all(spark):
     ]
 
 
+def test_a_list_that_early_shards_leave_short_is_filled_from_later_ones(spark):
+    table = small_table(spark, CODES, [(bits, bytes([2**bits - 1])) for bits in range(9)])
+    found = hamming.nearest_codes(table.where("vec_id = 0"), table, 9, shard_bytes=9)
+    assert sorted(found.collect()) == [(0, bits + 1, bits, bits) for bits in range(9)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(1, b"\xff"), (1, b"\xff"), (2, b"\xff\x01"), (3, None), (4, b""), (None, b"\xff")]
     table, nothing = small_table(spark, CODES, rows), small_table(spark, CODES, [])
