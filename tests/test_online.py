@@ -3,11 +3,12 @@
 from math import log10
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelwise.operators import online
 from reelwise.operators.ratings import newest, seen
 from reelwise.sources.scratch import materialize
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, rows_of, setting
 
 RATINGS = [(10, 5.0), (11, 4.0), (12, 3.0), (13, 2.0), (14, 1.0), (15, 4.5)]
 SIMILARITIES = [
@@ -72,3 +73,22 @@ def test_a_hub_splits_only_its_own_list_and_multiplies_only_its_own_events(
     rankings = rows_of(online.rankings(online.evidence(rated, with_hub, seen(ratings))))
     assert len(rankings) == 6
     assert [row[1:] for row in rankings[:3]] == [row[1:] for row in rankings[3:]]
+
+
+def test_an_event_with_most_candidates_is_ranked_by_several_tasks(spark, nothing_is_small):
+    evidence = spark.range(6_000).selectExpr(
+        "if(id < 5000, -1, id) as event_id",
+        "1 as user_id",
+        "id as film_id",
+        "4d as rating",
+        "double(id % 2) as weight",
+    )
+    in_order = enumerate([*range(1, 5_000, 2), *range(0, 5_000, 2)], 1)
+    expected = [(-1, 1, film, float(film % 2), rank) for rank, film in in_order]
+    expected += [(film, 1, film, float(film % 2), 1) for film in range(5_000, 6_000)]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        rankings = online.rankings(evidence)
+        assert_rows(rankings, expected)
+        placed = rankings.select("*", F.spark_partition_id().alias("task")).collect()
+    assert dict(rankings.dtypes)["rank"] == "int"
+    assert len({row.task for row in placed if row.event_id == -1}) >= 3
