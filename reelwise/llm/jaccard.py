@@ -10,7 +10,9 @@
 6. Connected components join the forests.
 
 Exact link counts make the number of tiles grow with the square of a family that differs in more
-than unique words. Shingles are compared by 64-bit hashes and sets by 128-bit digests.
+than unique words. Where only components are wanted, such a family is first connected along a tree
+of its cells, and what is then connected never meets again. Shingles are compared by 64-bit hashes
+and sets by 128-bit digests.
 """
 
 from dataclasses import dataclass
@@ -34,18 +36,45 @@ _SET_OVERHEAD = 256
 _TILE = ["host", "bundle"]
 _FOREST = "doc_id bigint, root bigint, links bigint"
 
+# The family of a set that is not yet known to be in a large component.
+_NO_FAMILY = 0
+
 
 @dataclass(frozen=True)
 class Sizing:
     """How work is cut up. None of this affects the result.
 
     A task counts about ``bucket_shingles`` shingles at once, and joins about twice ``cell_weight``.
-    Shingles of ``hot_texts`` texts or more are counted from partial sums.
+    Shingles of ``hot_texts`` texts or more are counted from partial sums. Unless links are counted,
+    likely partners that fill over ``crowded_cells`` cells are connected along a tree first.
     """
 
     bucket_shingles: int = 2**21
     cell_weight: int = 2**19
     hot_texts: int = 1_000
+    crowded_cells: int = 8
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """The (doc_id, text) ``rows`` of one join, and its settings."""
+
+    rows: DataFrame
+    width: int
+    percent: int
+    sizing: Sizing
+
+    def forests(self, members: DataFrame, pairs: DataFrame, unjoined: DataFrame) -> DataFrame:
+        """(doc_id, root, links) across ``pairs`` of cells, and within the cells of ``unjoined``."""
+        width, percent = self.width, self.percent
+        seats = materialize(_seats(members, pairs, unjoined, self.sizing.cell_weight))
+        return materialize(
+            prune(self.rows, seats, "doc_id")
+            .join(seats, "doc_id")
+            .repartition(parallelism(seats.sparkSession), *_TILE)
+            .groupBy(*_TILE)
+            .applyInArrow(lambda tile: _join_tile(tile, width, percent), _FOREST)
+        )
 
 
 def similarity_join(
@@ -61,6 +90,29 @@ def similarity_join(
     Texts of any length are compared whole. Rows that share an id are one document (see
     ``texts_by_id``).
     """
+    return _join(docs, width, percent, sizing, count_links=True)
+
+
+def components(
+    docs: DataFrame, width: int = 5, percent: int = 80, sizing: Sizing = Sizing()
+) -> DataFrame:
+    """Exactly the rows of ``similarity_join``, without ``n_links``.
+
+    Links between documents that are already connected are not sought, so a family whose members
+    are near copies of each other takes linear time.
+    """
+    return _join(docs, width, percent, sizing, count_links=False).drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that have the lowest id of their component, or no id, unchanged."""
+    grouped = components(docs, width, percent)
+    return without(docs, grouped.where(F.col("component_id") != F.col("doc_id")))
+
+
+def _join(
+    docs: DataFrame, width: int, percent: int, sizing: Sizing, count_links: bool
+) -> DataFrame:
     if not 1 <= percent <= 100 or width < 1:
         raise ValueError("A join needs a percentage from 1 to 100 and a width of at least 1")
     rows = texts_by_id(docs)
@@ -76,23 +128,15 @@ def similarity_join(
     )
     candidates, sets = _merge_templates(candidates, sets)
     members = materialize(_in_cells(candidates, sizing.cell_weight))
-    seats = materialize(_seats(members, _cell_pairs(members, percent), sizing.cell_weight))
-    forests = materialize(
-        prune(rows, seats, "doc_id")
-        .join(seats, "doc_id")
-        .repartition(parallelism(docs.sparkSession), *_TILE)
-        .groupBy(*_TILE)
-        .applyInArrow(lambda tile: _join_tile(tile, width, percent), _FOREST)
-    )
+    tiling = _Tiling(rows, width, percent, sizing)
+    crowded = members.where(F.col("cells") > sizing.crowded_cells)
+    if count_links or crowded.isEmpty():
+        forests = tiling.forests(members, _cell_pairs(members, percent), members)
+    else:
+        forests = _spanning_forests(candidates, crowded, tiling)
     return _per_document(documents, sets, forests)
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that have the lowest id of their component, or no id, unchanged."""
-    joined = similarity_join(docs, width, percent)
-    return without(docs, joined.where(F.col("component_id") != F.col("doc_id")))
-
-
 def _merge_templates(candidates: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Let the lowest id of each template stand for all its sets, as if they were copies."""
     has_template = F.col("template").isNotNull()
@@ -112,8 +156,46 @@ def _merge_templates(candidates: DataFrame, sets: DataFrame) -> tuple[DataFrame,
     return candidates.where(~has_template).unionByName(merged), materialize(sets)
 
 
+def _spanning_forests(candidates: DataFrame, crowded: DataFrame, tiling: _Tiling) -> DataFrame:
+    """Enough links to connect every component.
+
+    The first pass tries a few tiles for each ``crowded`` cell. Every large component that it finds
+    becomes a family with cells of its own. The second pass is the full join, but for the pairs
+    within one family, so it makes up for whatever the first one missed.
+    """
+    percent, cell_weight = tiling.percent, tiling.sizing.cell_weight
+    first = tiling.forests(crowded, _pairs_along_trees(crowded, percent), crowded)
+    is_loose = F.col("family") == _NO_FAMILY
+    regrouped = (
+        candidates.join(_families(crowded, first, cell_weight), "doc_id", "left")
+        .fillna({"family": _NO_FAMILY})
+        .withColumn("anchor", F.when(is_loose, F.col("anchor")).otherwise(F.col("family")))
+    )
+    members = materialize(_in_cells(materialize(regrouped), cell_weight))
+    pairs = _pairs_across_families(members, percent)
+    return first.unionByName(tiling.forests(members, pairs, members.where(is_loose)))
+
+
+def _families(members: DataFrame, forests: DataFrame, cell_weight: int) -> DataFrame:
+    """(doc_id, family) for the sets of each component that outweighs a cell."""
+    found = connected_components(forests, "doc_id", "root").select(
+        F.col("node").alias("doc_id"), F.xxhash64("component_id").alias("family")
+    )
+    linked = materialize(members.select("doc_id", "n_shingles").join(found, "doc_id"))
+    large = (
+        linked.groupBy("family")
+        .agg(F.sum(F.col("n_shingles") + _SET_OVERHEAD).alias("weight"))
+        .where(F.col("weight") > cell_weight)
+    )
+    kept = skew_join(linked, materialize(large), ["family"], "left_semi", like=linked)
+    return kept.select("doc_id", "family")
+
+
 def _in_cells(candidates: DataFrame, cell_weight: int) -> DataFrame:
-    """Add ``cell``, ``cell_weight`` and ``cell_sets``. A heavy anchor gets several cells."""
+    """Add ``cell``, ``cell_weight`` and ``cell_sets``.
+
+    A heavy anchor gets several ``cells``, which ``part`` numbers from 0.
+    """
     weight = F.col("n_shingles") + _SET_OVERHEAD
     heavy = (
         candidates.groupBy("anchor")
@@ -124,38 +206,67 @@ def _in_cells(candidates: DataFrame, cell_weight: int) -> DataFrame:
     whole_cell = Window.partitionBy("cell")
     return (
         skew_join(candidates, materialize(heavy), ["anchor"], "left", like=candidates)
-        .withColumn("cell", F.xxhash64("anchor", part))
-        .drop("anchor", "cells")
+        .withColumn("part", part)
+        .withColumn("cell", F.xxhash64("anchor", "part"))
         .withColumn("cell_weight", F.sum(weight).over(whole_cell))
         .withColumn("cell_sets", F.count("*").over(whole_cell))
     )
 
 
 def _cell_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """(host, cell, cell_weight) for different cells between which a link is possible.
+    """(host, cell, cell_weight) for different cells between which a link is possible."""
+    entries = _prefix_entries(members, percent)
+    return _possible_pairs(entries, entries, ["shingle"])
+
+
+def _pairs_along_trees(members: DataFrame, percent: int) -> DataFrame:
+    """An anchor's cells form a binary tree, in which each hosts its parent. The roots meet too."""
+    parent = F.xxhash64("anchor", F.shiftright("part", 1)).alias("cell")
+    branches = members.where(F.col("part") > 0).select(
+        F.col("cell").alias("host"), parent, "cell_weight"
+    )
+    return branches.distinct().unionByName(_cell_pairs(members.where(F.col("part") == 0), percent))
+
+
+def _pairs_across_families(members: DataFrame, percent: int) -> DataFrame:
+    """``_cell_pairs`` without those inside one family, which are never even formed."""
+    entries = materialize(_prefix_entries(members, percent, "family"))
+    others = entries.select("shingle", F.col("family").alias("other")).distinct()
+    is_apart = (F.col("family") != F.col("other")) | (F.col("family") == _NO_FAMILY)
+    hosts = entries.join(others, "shingle").where(is_apart).withColumn("family", F.col("other"))
+    return _possible_pairs(hosts, entries, ["shingle", "family"])
+
+
+def _prefix_entries(members: DataFrame, percent: int, *labels: str) -> DataFrame:
+    """One row for each cell and prefix shingle, with the sizes between which it can make a link.
 
     From a set's first shingle in common with a partner onwards, enough must remain for the
     overlap. That bounds the partner's size at each place of the prefix.
     """
     remaining = F.col("n_shared") - F.col("place")
     largest_partner = F.floor(remaining * (100 + percent) / percent) - F.col("n_shingles")
-    entries = (
+    return (
         members.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        .groupBy("shingle", "cell", "cell_weight")
+        .groupBy("shingle", "cell", "cell_weight", *labels)
         .agg(F.min("n_shingles").alias("smallest"), F.max(largest_partner).alias("largest_partner"))
     )
-    may_link = (
-        (F.col("host.shingle") == F.col("guest.shingle"))
-        & (F.struct("host.cell_weight", "host.cell") > F.struct("guest.cell_weight", "guest.cell"))
-        & (F.col("host.smallest") <= F.col("guest.largest_partner"))
-        & (F.col("guest.smallest") <= F.col("host.largest_partner"))
-    )
-    pairs = entries.alias("host").join(entries.alias("guest"), may_link)
+
+
+def _possible_pairs(hosts: DataFrame, guests: DataFrame, keys: list[str]) -> DataFrame:
+    may_link = [
+        *(F.col(f"host.{key}") == F.col(f"guest.{key}") for key in keys),
+        F.struct("host.cell_weight", "host.cell") > F.struct("guest.cell_weight", "guest.cell"),
+        F.col("host.smallest") <= F.col("guest.largest_partner"),
+        F.col("guest.smallest") <= F.col("host.largest_partner"),
+    ]
+    pairs = hosts.alias("host").join(guests.alias("guest"), may_link)
     host = F.col("host.cell").alias("host")
     return pairs.select(host, "guest.cell", "guest.cell_weight").distinct()
 
 
-def _seats(members: DataFrame, pairs: DataFrame, cell_weight: int) -> DataFrame:
+def _seats(
+    members: DataFrame, pairs: DataFrame, unjoined: DataFrame, cell_weight: int
+) -> DataFrame:
     """(host, bundle, doc_id, copies, is_host): who sits in which tile.
 
     A host receives its guests in bundles of about one cell's weight. Its own sets are joined with
@@ -166,7 +277,7 @@ def _seats(members: DataFrame, pairs: DataFrame, cell_weight: int) -> DataFrame:
     visits = pairs.withColumn("bundle", bundle).select(
         *_TILE, F.explode(F.array("host", "cell")).alias("cell")
     )
-    at_home = members.where(F.col("cell_sets") > 1).select(
+    at_home = unjoined.where(F.col("cell_sets") > 1).select(
         F.col("cell").alias("host"), F.lit(0).alias("bundle"), "cell"
     )
     tiles = visits.unionByName(at_home).distinct()
@@ -193,10 +304,10 @@ def _join_tile(tile: pa.Table, width: int, percent: int) -> pa.Table:
 
 
 def _per_document(documents: DataFrame, sets: DataFrame, forests: DataFrame) -> DataFrame:
-    components = connected_components(forests, "doc_id", "root").withColumnRenamed("node", "doc_id")
+    grouped = connected_components(forests, "doc_id", "root").withColumnRenamed("node", "doc_id")
     links = forests.groupBy("doc_id").agg(F.sum("links").alias("links"))
     linked_sets = (
-        skew_join(sets, links.join(components, "doc_id"), ["doc_id"], "left", like=sets)
+        skew_join(sets, links.join(grouped, "doc_id"), ["doc_id"], "left", like=sets)
         .select(
             "digest",
             F.coalesce("component_id", "doc_id").alias("component_id"),

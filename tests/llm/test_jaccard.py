@@ -125,3 +125,39 @@ def test_one_of_each_group_stays_and_exactly_80_percent_is_a_link(spark):
 
 def test_an_empty_table(spark):
     assert jaccard.similarity_join(documents(spark, [])).collect() == []
+
+
+def variants(seed: int, count: int, most_edits: int) -> list[str]:
+    """Variants of one text. Their edits come from few words, so that they are seldom unique."""
+    draw, base, found = random.Random(seed), prose(seed, 150).split(), []
+    for _ in range(count):
+        words = list(base)
+        for place in draw.sample(range(len(base)), draw.randint(1, most_edits)):
+            words[place] = draw.choice(["x", "y", "z"])
+        found.append(" ".join(words))
+    return found
+
+
+def test_components_lose_no_link_of_strays_or_between_families(spark):
+    corpus = [*variants(1, 150, 4), *variants(2, 80, 1), *variants(3, 3, 1), None, "", "a", "a"]
+    random.Random(0).shuffle(corpus)
+    texts = dict(enumerate(corpus))
+    sizing = jaccard.Sizing(cell_weight=2_000, crowded_cells=2)
+    found = jaccard.components(documents(spark, texts.items()), sizing=sizing).collect()
+    assert sorted(found) == sorted(row[:3] for row in join_by_brute_force(texts))
+
+
+def test_components_seat_each_member_of_a_large_family_only_a_few_times(spark, monkeypatch):
+    seated, seats = [], jaccard._seats
+
+    def recorded(*arguments):
+        seated.append(seats(*arguments))
+        return seated[-1]
+
+    monkeypatch.setattr(jaccard, "_seats", recorded)
+    family = sorted(set(variants(4, 1_500, 1)))
+    # About 20 cells, all of which would meet each other if links were counted.
+    sizing = jaccard.Sizing(cell_weight=20 * len(family))
+    found = jaccard.components(documents(spark, enumerate(family)), sizing=sizing).collect()
+    assert [row.component_id for row in found] == [0] * len(family)
+    assert sum(table.count() for table in seated) <= 3 * len(family)
