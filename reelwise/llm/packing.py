@@ -25,6 +25,9 @@ _PIECE_ORDER = [("doc_id", "ascending"), ("piece", "ascending"), ("length", "asc
 _POPULATION = "pool bigint, island int, place int, lengths array<int>, packing array<int>"
 _MIGRANT = -1
 
+# Where there are more islands than this, a task evolves several, one after the other.
+_MAX_TASKS = 100_000
+
 
 @dataclass(frozen=True)
 class Evolution:
@@ -92,7 +95,7 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     lengths = pooled.select("sequence_id", "doc_id", "piece", "length")
     populations = lengths.groupBy("sequence_id").applyInArrow(settle, _POPULATION)
     # Populations are small but costly, so they are kept from being coalesced into a few tasks.
-    tasks = pools * evolution.islands
+    tasks = min(pools * evolution.islands, _MAX_TASKS)
     for number in range(evolution.epochs):
         islands = populations.repartition(tasks, "pool", "island").groupBy("pool", "island")
         populations = islands.applyInArrow(run_epoch(number), _POPULATION)
