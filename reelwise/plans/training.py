@@ -17,7 +17,7 @@ from reelwise.operators.ranking import sorted_by
 from reelwise.operators.ratings import is_training_row, split, triples
 from reelwise.operators.skew import skew_join
 from reelwise.plans.ingest import read_document_table
-from reelwise.session import side_by_side
+from reelwise.session import side_by_side, together
 from reelwise.sources.scratch import materialize
 from reelwise.sources.store import TableStore
 from reelwise.sources.tables import read_table, read_tables, small_table
@@ -66,10 +66,12 @@ class _Trial(NamedTuple):
 
 def store_test_results(ratings: DataFrame, store: TableStore, seed: int = SEED) -> DataFrame:
     """Train on 80% of the ratings, and store predictions for the rest and the split's sizes."""
-    training, held_out = split(ratings)
-    with RatingMatrix(training) as matrix:
+    training, rest = split(ratings)
+    matrix, held_out = together(
+        ratings.sparkSession, lambda: RatingMatrix(training), lambda: materialize(rest)
+    )
+    with matrix:
         model = matrix.fit(EVALUATION_RANK, seed=seed).model.save(store, HOLDOUT_MODEL)
-    held_out = materialize(held_out)
     summary = held_out.agg(
         F.lit(matrix.rating_count).cast("bigint").alias("train_rows"),
         F.lit(matrix.mean_rating).cast("double").alias("train_mean"),

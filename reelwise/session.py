@@ -46,3 +46,8 @@ def side_by_side(
             for item in items
         ]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """``side_by_side`` for different actions, none of which needs another's result."""
+    return side_by_side(spark, lambda action: action(), actions)
