@@ -16,6 +16,7 @@ from reelwise.operators.factors import FactorModel
 from reelwise.plans import ingest_sql, neighbours, publishing, publishing_sql, training
 from reelwise.plans.shared_sql import VALID_EVENTS, VECTORS
 from reelwise.plans.training_sql import SPLIT_TRIPLES, TRIPLES
+from reelwise.sources import scratch
 from reelwise.sources.scratch import materialize
 from tests.support import assert_rows, frame, rows_of, run_sql, vectors_of
 
@@ -129,6 +130,37 @@ def test_traffic_stays_linear_with_many_blocks_and_many_hot_ids(spark):
     assert sent_bytes < 2 * len(triples) * 8 * (rank + 1)
 
 
+def test_a_step_writes_each_vector_once_and_frees_the_disk(spark, planted, tmp_path, monkeypatch):
+    folder, remove, written = tmp_path / "shared folder", scratch.Location.remove, []
+
+    def counting(table):
+        messages = spark.read.parquet(table.path).toArrow()
+        written.append(sorted(least_squares.received(messages, least_squares.VECTORS, 3)[0]))
+        remove(table)
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(folder))
+    monkeypatch.setattr(scratch.Location, "remove", counting)
+    with als.RatingMatrix(frame(spark, SCHEMA, planted), cells_per_block=800) as matrix:
+        tables = set(folder.iterdir())
+        matrix.fit(3, iterations=2)
+    assert written == [list(range(400)), list(range(300))] * 2
+    assert len(set(folder.iterdir()) - tables) == 1
+
+
+def test_vectors_are_routed_if_only_spark_can_read_the_folder(spark, planted, monkeypatch):
+    assert not least_squares.can_open("viewfs://cluster/scratch/part-0.parquet")
+    monkeypatch.setattr(als, "_tasks_can_open", lambda stored: False)
+    numbers = np.random.default_rng(4)
+    start = {user: numbers.normal(size=3) for user in range(400)}
+    given = frame(spark, "user_factors", [(user, x.tolist()) for user, x in start.items()])
+    with als.RatingMatrix(frame(spark, SCHEMA, planted), cells_per_block=800) as matrix:
+        fit = matrix.fit(3, iterations=2, start=given)
+    users, movies, progress = alternate(planted, start, 2)
+    assert_vectors(fit.model.users, users)
+    assert_vectors(fit.model.movies, movies)
+    assert_rows(fit.progress, progress)
+
+
 def test_iterations_do_not_shuffle_the_ratings_again(spark, planted, monkeypatch, capsys):
     with als.RatingMatrix(frame(spark, SCHEMA, planted)) as matrix:
         monkeypatch.setattr(als, "materialize", lambda messages: messages.explain() or messages)
