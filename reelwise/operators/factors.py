@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.defaults import SERVING_RANK
 from reelwise.functions.vectors import dot, is_vector
-from reelwise.operators.skew import skew_join
+from reelwise.operators.skew import grid_join
 from reelwise.sources.store import TableStore
 
 
@@ -64,9 +64,7 @@ class FactorModel:
         return self._with_vectors(pairs, "left").select(*pairs.columns, "predicted", knows_user)
 
     def _with_vectors(self, pairs: DataFrame, how: str) -> DataFrame:
-        # Users come first: theirs is the larger table, so its shuffle moves the narrow rows.
         users = self.users.select("user_id", F.col("features").alias("user_vector"))
         movies = self.movies.select("movie_id", F.col("features").alias("movie_vector"))
-        rows = skew_join(pairs, users, ["user_id"], how, like=pairs)
-        rows = skew_join(rows, movies, ["movie_id"], how, like=pairs)
+        rows = grid_join(pairs, {"user_id": users, "movie_id": movies}, how)
         return rows.withColumn("predicted", dot("user_vector", "movie_vector", self.rank))

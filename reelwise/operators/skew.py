@@ -29,6 +29,10 @@ _MAX_HOT_KEYS = 1_000
 _BITMAP_WORDS = 2**20
 _MAX_BITMAP_INPUT = 2**29
 
+# A tile of a grid holds up to so many rows of each lookup, and streams so many facts past them.
+_LOOKUP_ROWS_PER_TILE = 250_000
+_FACTS_PER_TILE = 10_000_000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for a broadcast."""
@@ -117,6 +121,38 @@ def skew_join(
     return facts.join(lookup, [*keys, *salts], how).drop(*salts)
 
 
+def grid_join(facts: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """An inner or left join with two ``lookups`` of wide rows, each given under its key.
+
+    Joining them in turn would shuffle a row of the first lookup with every fact. Instead each key
+    is hashed into blocks, and a fact is shuffled once, bare, to the tile of its two blocks. Lookup
+    rows are copied to the tiles of their block, and those of hot keys to several blocks. Where that
+    would move more rows, or a lookup is small, the joins do run in turn.
+
+    ``facts`` is scanned more than once, so it should be cheap to read.
+    """
+    grid = _grid(facts, *lookups.values())
+    rows = facts
+    if grid is None:
+        for key in sorted(lookups, key=lambda key: is_small(lookups[key])):
+            rows = skew_join(rows, lookups[key], [key], how, like=facts)
+        return rows
+
+    height, width = grid
+    rows, copies = rows.withColumn("_tile", F.lit(0)), {}
+    axes = (height, width, range(width)), (width, 1, range(0, height * width, width))
+    for (key, lookup), (blocks, stride, offsets) in zip(lookups.items(), axes):
+        rows, lookup = _in_blocks(rows, lookup, key, blocks, hot_keys(facts, [key]))
+        rows = rows.withColumn("_tile", F.col("_tile") + F.col("_block") * stride).drop("_block")
+        lookup = lookup.withColumn("_tile", F.explode(F.lit(list(offsets))))
+        lookup = lookup.withColumn("_tile", F.col("_tile") + F.col("_block") * stride)
+        copies[key] = lookup.drop("_block").repartitionById(height * width, "_tile")
+    rows = rows.repartitionById(height * width, "_tile")
+    for key, lookup in copies.items():
+        rows = rows.join(lookup.hint("shuffle_hash"), ["_tile", key], how)
+    return rows.drop("_tile")
+
+
 def prune(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Shed most rows whose keys are not in ``wanted``, without shuffling ``rows``.
 
@@ -138,6 +174,37 @@ def prune(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
+def _grid(facts: DataFrame, first: DataFrame, second: DataFrame) -> tuple[int, int] | None:
+    """Into how many blocks each lookup is cut, or None if a grid would not pay."""
+    if is_small(first) or is_small(second) or is_tiny(facts):
+        return None
+    spark = facts.sparkSession
+    rows, firsts, seconds = (max(table.count(), 1) for table in (facts, first, second))
+    tiles = max(spark.sparkContext.defaultParallelism, math.ceil(rows / _FACTS_PER_TILE))
+    # The fewest copies are made when the blocks of both lookups are equally large.
+    balanced = min(tiles, round(math.sqrt(tiles * seconds / firsts)))
+    width = max(balanced, math.ceil(seconds / _LOOKUP_ROWS_PER_TILE))
+    height = max(math.ceil(tiles / width), math.ceil(firsts / _LOOKUP_ROWS_PER_TILE))
+    extra_copies = firsts * (width - 1) + seconds * (height - 1)
+    return (height, width) if extra_copies < rows else None
+
+
+def _in_blocks(
+    facts: DataFrame, lookup: DataFrame, key: str, blocks: int, hot: Mapping[int, int]
+) -> list[DataFrame]:
+    """Both sides with a ``_block``. The slices of a hot key lie in consecutive blocks."""
+    if hot:
+        slices = {fingerprint: min(count, blocks) for fingerprint, count in hot.items()}
+        sides = _salt(facts, lookup, [key], slices, "_block")
+    else:
+        sides = (rows.withColumn("_block", F.lit(0)) for rows in (facts, lookup))
+
+    def block(rows: DataFrame) -> Column:
+        return ((F.pmod(_fingerprint(rows, [key]), blocks) + F.col("_block")) % blocks).cast("int")
+
+    return [rows.withColumn("_block", block(rows)) for rows in sides]
+
+
 def _bitmap_place(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, Column]:
     fingerprint = _fingerprint(rows, keys)
     return F.pmod(F.shiftright(fingerprint, 6), _BITMAP_WORDS), F.pmod(fingerprint, 64).cast("int")
