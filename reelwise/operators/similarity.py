@@ -15,7 +15,8 @@ from reelwise.functions.vectors import dot, unit
 from reelwise.operators import regions, search, tiles
 from reelwise.operators.matrices import slices, to_lists, to_matrix
 from reelwise.operators.ranking import running_count
-from reelwise.operators.skew import reusable, skew_join
+from reelwise.operators.skew import prune, reusable, skew_join
+from reelwise.session import tasks_for
 from reelwise.sources.scratch import materialize
 
 PAIR = ["movie_id", "film_id"]
@@ -138,19 +139,29 @@ def with_cosine(pairs: DataFrame, vectors: DataFrame, rank: int = SERVING_RANK)
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per movie, how many neighbours only the new table has, only the old one, or both."""
+    """Per movie, how many neighbours only the new table has, only the old one, or both.
+
+    ``new`` has each pair once, and may be far larger than ``old``. It is counted in place, and just
+    its pairs that may be old are shuffled. Both tables are read repeatedly, so should be stored.
+    """
     old_pairs = old.select(*PAIR, F.lit(False).alias("is_new"))
-    new_pairs = new.select(*PAIR, F.lit(True).alias("is_new"))
-    in_old, in_new = F.col("in_old"), F.col("in_new")
-    return (
-        old_pairs.unionByName(new_pairs)
+    maybe_kept = prune(new, old, *PAIR).select(*PAIR, F.lit(True).alias("is_new"))
+    pairs = old_pairs.unionByName(maybe_kept)
+    former = (
+        pairs.repartition(tasks_for(new.sparkSession, pairs.count()), *PAIR)
         .groupBy(*PAIR)
-        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
+        .agg(F.bool_or(~F.col("is_new")).alias("is_old"), F.bool_or("is_new").alias("is_kept"))
+        .where("is_old")
+        .select("movie_id", "is_kept")
+    )
+    is_kept = F.col("is_kept")
+    return (
+        former.unionByName(new.select("movie_id"), allowMissingColumns=True)
         .groupBy("movie_id")
         .agg(
-            F.count_if(~in_old).alias("added_count"),
-            F.count_if(~in_new).alias("removed_count"),
-            F.count_if(in_old & in_new).alias("kept_count"),
+            (F.count_if(is_kept.isNull()) - F.count_if(is_kept)).alias("added_count"),
+            F.count_if(~is_kept).alias("removed_count"),
+            F.count_if(is_kept).alias("kept_count"),
         )
     )
 

@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -13,6 +14,7 @@ Result = TypeVar("Result")
 
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CONCURRENT_ACTIONS = 6
+_ROWS_PER_TASK = 1_000_000
 
 
 def start_session(app_name: str = "reelwise") -> SparkSession:
@@ -36,6 +38,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks can each sort or hash their share of so many narrow rows in little memory."""
+    return max(parallelism(spark), math.ceil(rows / _ROWS_PER_TASK))
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

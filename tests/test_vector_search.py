@@ -93,6 +93,16 @@ def test_pairs_around_some_movies_skip_those_among_the_others(spark, share_of_ti
     assert share_of_tiles[0] < 0.35
 
 
+def test_changes_shuffle_only_pairs_that_may_be_old(spark, nothing_is_small, monkeypatch):
+    schema, shuffled = "movie_id bigint, film_id bigint", []
+    old = frame(spark, schema, [(0, 1), (0, 1), (0, 999), (1, 0), (500, 2), (500, 2), (None, 3)])
+    new = frame(spark, schema, [(a, b) for a in range(60) for b in range(60) if a != b])
+    monkeypatch.setattr(similarity, "tasks_for", lambda spark, rows: shuffled.append(rows) or 3)
+    expected = [(0, 58, 1, 1), (1, 58, 0, 1), (500, 0, 1, 0), (None, 0, 1, 0)]
+    assert_rows(similarity.changes(old, new), expected + [(a, 59, 0, 0) for a in range(2, 60)])
+    assert shuffled == [7 + 2]
+
+
 def test_centres_come_from_all_vectors_whatever_their_partitions(spark):
     matrix = crowd(500, 5, seed=13)
     vectors = tiles.plain_vectors(table(spark, "user_factors", matrix), "user_id")
