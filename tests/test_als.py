@@ -1,6 +1,7 @@
 """Alternating least squares against a direct NumPy version, and the jobs that train with it."""
 
 import hashlib
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -221,6 +222,19 @@ def test_folding_in_users(spark, awkward_dir, nothing_is_small):
     assert_vectors(training.fold_in_users(spark, awkward_dir), expected)
 
 
+def test_heavy_raters_are_summed_in_little_memory():
+    numbers, starts = np.random.default_rng(5), np.array([0, 3, 50_003, 100_003, 300_000])
+    vectors, chosen = numbers.normal(size=(1_000, 25)), numbers.integers(0, 1_000, starts[-1])
+    weights, means = numbers.uniform(1, 2, (2, starts[-1]))
+    tracemalloc.start()
+    (sums,) = least_squares._cell_sums(vectors, chosen, weights, means, starts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    rows = np.column_stack([vectors[chosen], means, np.ones(len(means))]) * weights[:, None]
+    np.testing.assert_allclose(sums, [z.T @ z for z in np.split(rows, starts[1:-1])])
+    assert peak < rows.nbytes / 5
+
+
 def test_folding_in_movies_leaves_sound_vectors_alone(spark, awkward_dir, store):
     known = given_vectors(awkward_dir, "movie_vectors")
     triples = [t for t in history(awkward_dir) + valid_events(awkward_dir) if t[MOVIE] not in known]
