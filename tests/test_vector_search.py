@@ -142,6 +142,19 @@ def test_users_who_lean_one_way_retire_early_with_exact_lists(spark, monkeypatch
     assert sum(pairs_sent) < len(users) * len(movies) / 3
 
 
+def test_a_middling_catalogue_needs_one_copy_of_each_user(spark, monkeypatch):
+    search, blocks = tiles.best_matches, []
+
+    def counting(queries, *others):
+        blocks.append(queries.first().other_blocks)
+        return search(queries, *others)
+
+    monkeypatch.setattr(tiles, "best_matches", counting)
+    users, movies = crowd(6, 2, seed=17), crowd(60_000, 2, seed=18)
+    assert_rows(recommend.for_users(model_of(spark, users, movies)), true_lists(users, movies, 5))
+    assert blocks == [1]
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_skipping_strips_never_loses_a_winner(seed):
     """Users lean one way, both ways or nowhere; whole numbers make ties common."""
