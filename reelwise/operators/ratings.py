@@ -7,6 +7,7 @@ from reelwise.defaults import RECENT_LENGTH, SEED, TRAIN_SHARE
 from reelwise.functions.numbers import is_finite
 from reelwise.operators.ranking import top_k
 from reelwise.operators.skew import skew_join
+from reelwise.session import tasks_for
 
 
 def identified(ratings: DataFrame) -> DataFrame:
@@ -54,5 +55,7 @@ def seen(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
     pairs = identified(ratings).select("user_id", "movie_id")
     if users is not None:
         wanted = users.select("user_id").distinct()
-        pairs = skew_join(pairs, wanted, ["user_id"], "left_semi", like=pairs)
+        tasks = tasks_for(ratings.sparkSession, ratings.count())
+        # Spark would move a semi join ahead of the shuffle that sets the number of tasks.
+        pairs = skew_join(pairs, wanted, ["user_id"], like=pairs, tasks=tasks)
     return pairs.distinct()

@@ -84,6 +84,7 @@ def skew_join(
     *,
     like: DataFrame | None = None,
     many: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, left_semi or left_anti equi-join that spreads hot keys over many tasks.
 
@@ -93,7 +94,8 @@ def skew_join(
     ``like`` is a frame that is cheap to scan and has all keys of ``facts``, in about the same
     proportions. Without it ``facts`` is written out first, so that sampling does not compute it
     twice. ``many`` says that a key may also be hot in ``lookup``, and needs an inner join. A key
-    has the same type on both sides, except that integers may differ in width.
+    has the same type on both sides, except that integers may differ in width. ``tasks`` fixes how
+    many tasks share a shuffled inner join, in place of the session's setting.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (many and how != "inner"):
         raise ValueError(f"Cannot salt a {'many-to-many ' if many else ''}{how} join")
@@ -115,6 +117,8 @@ def skew_join(
     if hot_lookup:
         lookup, facts = _salt(lookup, facts, keys, hot_lookup, "_lookup_slice")
         salts.append("_lookup_slice")
+    if tasks:
+        facts, lookup = (rows.repartition(tasks, *keys, *salts) for rows in (facts, lookup))
     if salts and is_small(facts):
         # Broadcasting the facts would bring all slices of a key back together in one task.
         facts = facts.hint("merge")

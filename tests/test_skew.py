@@ -6,7 +6,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise import session
 from reelwise.operators.ranking import running_count, sorted_by, top_k
+from reelwise.operators.ratings import seen
 from reelwise.operators.skew import hot_keys, prune, skew_join
 from tests.support import assert_rows, frame, rows_of, setting
 
@@ -100,3 +102,15 @@ def test_top_k_is_cut_before_the_shuffle(facts, capsys):
     top_k(facts, ["key"], ["value"], 5).explain()
     after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "WindowGroupLimit" in after_shuffle
+
+
+def test_more_ratings_are_looked_up_by_more_tasks(spark, nothing_is_small, monkeypatch, capsys):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 10, raising=False)
+    tasks = session.parallelism(spark) + 5
+    pairs = [(n % 9 or None, n % 7) for n in range(10 * tasks)]
+    ratings = frame(spark, "user_id bigint, movie_id bigint", pairs)
+    found = seen(ratings, frame(spark, "user_id bigint", zip([1, 1, 2, 99, None])))
+    found.explain()
+    _, _, join_inputs = capsys.readouterr().out.partition("SortMergeJoin")
+    assert join_inputs.count(f", {tasks}), REPARTITION_BY_NUM") == 2
+    assert_rows(found, {pair for pair in pairs if pair[0] in (1, 2)})
