@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelwise.operators import directions, recommend, similarity, tiles
+from reelwise.operators import directions, recommend, similarity, tile_products, tiles
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.matrices import to_lists
 from reelwise.operators.tile_products import best_in_tile
@@ -123,6 +123,16 @@ def test_best_unseen_movies_in_many_tiles_or_few(spark, block_size):
     assert_rows(found, true_lists(users, movies, 5, seen))
 
 
+def test_seen_movies_reach_their_tiles_without_a_shuffled_join(spark, nothing_is_small, capsys):
+    users, movies = crowd(50, 4, seed=15), crowd(60, 4, seed=16)
+    seen = [(user, movie) for user, _, movie, _ in true_lists(users, movies, 3)]
+    ratings = frame(spark, "user_id int, movie_id int", [*seen, (5, 999)])
+    found = recommend.for_users(model_of(spark, users, movies), 5, ratings)
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert_rows(found, true_lists(users, movies, 5, seen))
+
+
 def test_users_who_lean_one_way_retire_early_with_exact_lists(spark, monkeypatch):
     """One user points the other way, one nowhere, and one has seen all the leading movies."""
     numbers = np.random.default_rng(9)
@@ -175,6 +185,29 @@ def test_skipping_strips_never_loses_a_winner(seed):
     assert rows_of(found) == sorted((user, movie, score) for user, _, movie, score in expected)
 
 
+def test_users_of_many_tastes_skip_most_movies_with_exact_lists(monkeypatch):
+    numbers = np.random.default_rng(14)
+    angles, tastes = numbers.uniform(0, 2 * np.pi, 4_000), numbers.normal(size=(2, 25))
+    users = np.column_stack([np.cos(angles), np.sin(angles)]) @ tastes
+    users += numbers.normal(0, 0.05, users.shape)
+    users[0], movies = 0, numbers.normal(size=(4_000, 25))
+    seen = [(user, movie) for user, _, movie, _ in true_lists(users[:99], movies, 2)]
+    bans = [{"id": user, "features": [], "banned": [movie]} for user, movie in seen]
+    asking = [{"id": n, "features": x.tolist(), "banned": []} for n, x in enumerate(users)]
+    items = pa.table({"id": np.arange(len(movies)), "features": to_lists(movies)})
+    mask, products = tile_products._mask, []
+
+    def counting(pairs, rows, columns):
+        products.append(len(rows) * len(columns))
+        return mask(pairs, rows, columns)
+
+    monkeypatch.setattr(tile_products, "_mask", counting)
+    found = best_in_tile(pa.Table.from_pylist(bans + asking), items, 5)
+    expected = true_lists(users, movies, 5, seen)
+    assert rows_of(found) == sorted((user, movie, score) for user, _, movie, score in expected)
+    assert sum(products) < len(users) * len(movies) / 4
+
+
 @pytest.mark.parametrize("block_size", [60, 20_000])
 def test_nearest_neighbours_in_tiers_or_one_tile(spark, block_size):
     vectors = np.random.default_rng(10).normal(size=(300, 5))
