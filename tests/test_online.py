@@ -2,13 +2,16 @@
 
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.operators import online
+from reelwise.operators import online, skew
 from reelwise.operators.ratings import newest, seen
+from reelwise.plans import scoring
+from reelwise.plans.statements import STATEMENTS
 from reelwise.sources.scratch import materialize
-from tests.support import assert_rows, frame, rows_of, setting
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, setting, write_tables
 
 RATINGS = [(10, 5.0), (11, 4.0), (12, 3.0), (13, 2.0), (14, 1.0), (15, 4.5)]
 SIMILARITIES = [
@@ -75,6 +78,52 @@ def test_a_hub_splits_only_its_own_list_and_multiplies_only_its_own_events(
     assert [row[1:] for row in rankings[:3]] == [row[1:] for row in rankings[3:]]
 
 
+def test_scoring_from_vectors_stores_few_neighbours_without_evidence(spark, tmp_path, monkeypatch):
+    vectors = np.random.default_rng(0).normal(0.7, 1, (1_000, 25))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    neighbours = (units @ units.T > 0.6).sum() - len(units)
+    tables = {
+        "movie_factors": list(enumerate(vectors.tolist())),
+        "ratings": [(movie // 5, movie, 1.0 + movie % 5, movie) for movie in range(1_000)],
+        "rating_events": [(user, user, 999 - 3 * user, 4.0, "", 0) for user in range(200)],
+    }
+    data_dir, build, stored = write_tables(tmp_path, tables), online.neighbour_lists, []
+
+    def counting(table, *options):
+        stored.append(table.count())
+        return build(table, *options)
+
+    monkeypatch.setattr(online, "neighbour_lists", counting)
+    job = scoring.online_recommend_from_factors
+    assert assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir) > 200
+    assert stored[0] < neighbours / 4
+
+
+def test_no_event_is_shuffled_with_a_list(spark, nothing_is_small, monkeypatch, capsys):
+    """Movie 0 is a hub whose list has several parts, and a third of the events are on it."""
+    films = {movie: range(movie + 1, movie + (6 if movie else 60)) for movie in range(60)}
+    links = {(movie, film): 0.8 + film / 1_000 for movie in films for film in films[movie]}
+    table = frame(spark, "movie_neighbours", [(*pair, cosine) for pair, cosine in links.items()])
+    lists = materialize(online.neighbour_lists(table, films_per_part=20))
+    rows = [(n, n % 59 if n % 3 else 0, n % 61) for n in range(3_000)]
+    rated = materialize(frame(spark, "event_id int, movie_id int, recent_movie_id bigint", rows))
+    monkeypatch.setattr(online, "materialize", lambda supported: supported)
+    found = online._supported_films(rated, lists)
+    found.explain("formatted")
+    shuffles = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in node]
+    assert shuffles and not any("event_id" in s and "films" in s for s in shuffles)
+    assert not any("event_id" in s and "speaks_for" in s for s in shuffles)
+    expected = [(n, m, r, f, links[f, r]) for n, m, r in rows for f in films[m] if (f, r) in links]
+    assert_rows(found, expected)
+
+
+def test_longer_lists_are_dealt_to_more_tiles(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(skew, "_LOOKUP_VALUES_PER_TILE", 1_000, raising=False)
+    films = spark.range(100).select("id", F.sequence(F.lit(1), F.lit(200)).alias("films"))
+    supports = films.select("id", F.map_from_arrays("films", "films").alias("speaks_for"))
+    assert skew._grid(spark.range(10_000), films, supports) == (20, 40)
+
+
 def test_an_event_with_most_candidates_is_ranked_by_several_tasks(spark, nothing_is_small):
     evidence = spark.range(6_000).selectExpr(
         "if(id < 5000, -1, id) as event_id",

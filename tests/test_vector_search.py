@@ -93,6 +93,37 @@ def test_pairs_around_some_movies_skip_those_among_the_others(spark, share_of_ti
     assert share_of_tiles[0] < 0.35
 
 
+@pytest.mark.parametrize("block_size", [50, 20_000])
+def test_shared_neighbours_in_many_tiles_or_few(spark, block_size):
+    vectors = crowd(300, 6, seed=19)
+    pairs = true_pairs(vectors)
+    close = {(a, b): cosine for a, b, cosine in pairs if cosine > 0.8}
+    couples = np.random.default_rng(20).integers(0, 310, (900, 2)).tolist()
+    couples += [(3, 6), (3, 6), (5, 5), (None, 3), (3, None)]
+    partners = {movie: {b for a, b in couples if a == movie} for movie in range(300)}
+    found = similarity.with_shared_neighbours(
+        frame(spark, "movie_neighbours", [(*pair, cosine) for pair, cosine in close.items()]),
+        table(spark, "movie_factors", vectors),
+        frame(spark, "movie_id int, partner_id int", couples),
+        block_size=block_size,
+    )
+    expected = [
+        (a, b, cosine)
+        for a, b, cosine in pairs
+        if (a, b) in close or any((b, partner) in close for partner in partners[a])
+    ]
+    assert len(close) < len(expected) < len(pairs)
+    assert_rows(found, expected)
+
+
+def test_a_shared_neighbour_is_strictly_above_the_threshold_at_any_scale(spark):
+    vectors = table(spark, "movie_factors", [[1, 0], [3, 4], [4e200, 3e200], [0, 0]])
+    links = [(film, 9, 0.9) for film in range(5)]
+    couples = frame(spark, "movie_id bigint, partner_id bigint", [(0, 9), (3, 9), (4, 9)])
+    stored = frame(spark, "movie_neighbours", links)
+    assert_rows(similarity.with_shared_neighbours(stored, vectors, couples), [*links, (0, 2, 0.8)])
+
+
 def test_changes_shuffle_only_pairs_that_may_be_old(spark, nothing_is_small, monkeypatch):
     schema, shuffled = "movie_id bigint, film_id bigint", []
     old = frame(spark, schema, [(0, 1), (0, 1), (0, 999), (1, 0), (500, 2), (500, 2), (None, 3)])
