@@ -31,6 +31,7 @@ _MIN_BLOCK_SIZE = 200
 _LINKS_PER_BLOCK = 5_000_000
 _TILES_PER_TASK = 8
 _MAX_TASKS = 100_000
+_MATCH_SCHEMA = "id bigint, item_id bigint, score double"
 
 
 def block_count(vectors: int, block_size: int = BLOCK_SIZE, wanted: int = 1) -> int:
@@ -141,8 +142,7 @@ def best_matches(
         _by_tile(rows.drop("blocks", "other_blocks", "other"), tiles) for rows in (queries, items)
     )
     winners = query_tiles.cogroup(item_tiles).applyInArrow(
-        lambda query_rows, item_rows: best_in_tile(query_rows, item_rows, k),
-        "id bigint, item_id bigint, score double",
+        lambda query_rows, item_rows: best_in_tile(query_rows, item_rows, k), _MATCH_SCHEMA
     )
     return ranked(winners, k)
 
@@ -163,12 +163,15 @@ def best_of_all(
 ) -> DataFrame:
     """``best_matches`` between two plain (id, features) tables, whose row ``counts`` are known.
 
-    ``banned`` is (id, item_id).
+    ``banned`` is (id, item_id). Bans have to be dealt to single tiles, and the vectors with them.
+    Without bans, each vector of a large catalogue is shuffled once however many tiles need it.
     """
     query_count, item_count = counts
     item_blocks = block_count(item_count, block_size)
     wanted = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / item_blocks)
     query_blocks = block_count(query_count, block_size, wanted)
+    if banned is None and item_blocks > 1:
+        return ranked(_best_in_product(queries, query_blocks, items, item_blocks, k), k)
     if banned is not None:
         item_ids = items.select(F.col("id").alias("item_id"))
         banned = prune(banned, item_ids, "item_id").select(
@@ -193,6 +196,29 @@ def block_of(id_column: str, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(id_column), blocks)
 
 
+def _best_in_product(
+    queries: DataFrame, query_blocks: int, items: DataFrame, item_blocks: int, k: int
+) -> DataFrame:
+    """The winners of every tile. A Cartesian product reads a block again instead of copying it."""
+
+    def packed(vectors: DataFrame, blocks: int, name: str) -> DataFrame:
+        dealt = vectors.withColumn("block", block_of("id", F.lit(blocks)).cast("int"))
+        members = F.collect_list(F.struct(*vectors.columns)).alias(name)
+        return dealt.repartitionById(blocks, "block").groupBy("block").agg(members).select(name)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in zip(batch["queries"], batch["items"]):
+                sides = (pa.Table.from_struct_array(block.values) for block in tile)
+                yield from best_in_tile(*sides, k).to_batches()
+
+    unbanned = queries.withColumn("banned", F.array().cast("array<bigint>"))
+    catalogue = packed(items.select("id", "features"), item_blocks, "items")
+    asking = packed(unbanned, query_blocks, "queries")
+    product = asking.crossJoin(catalogue.hint("shuffle_replicate_nl"))
+    return product.coalesce(_MAX_TASKS).mapInArrow(search, _MATCH_SCHEMA)
+
+
 def _each_block(blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
 

@@ -196,6 +196,15 @@ def test_a_middling_catalogue_needs_one_copy_of_each_user(spark, monkeypatch):
     assert blocks == [1]
 
 
+def test_a_large_catalogue_is_searched_without_copies_of_vectors(spark, capsys):
+    users, movies = crowd(100, 4, seed=21), crowd(110, 4, seed=22)
+    found = recommend.for_users(model_of(spark, users, movies), block_size=30)
+    assert_rows(found, true_lists(users, movies, 5))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Generate" not in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_skipping_strips_never_loses_a_winner(seed):
     """Users lean one way, both ways or nowhere; whole numbers make ties common."""
