@@ -1,5 +1,6 @@
 """Similar pairs and best matches, exact and approximate, against brute force."""
 
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,8 +12,9 @@ from reelwise.operators import directions, recommend, similarity, tile_products,
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.matrices import to_lists
 from reelwise.operators.tile_products import best_in_tile
-from reelwise.plans import neighbours, neighbours_sql, prediction, prediction_sql
-from tests.support import assert_rows, frame, rows_of, run_sql
+from reelwise.plans import neighbours, neighbours_sql, prediction, prediction_sql, publishing
+from reelwise.plans.statements import STATEMENTS
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
 
 
 def table(spark, name, matrix):
@@ -205,6 +207,18 @@ def test_a_large_catalogue_is_searched_without_copies_of_vectors(spark, capsys):
     assert "CartesianProduct" in plan and "Generate" not in plan and "Broadcast" not in plan
 
 
+@pytest.fixture
+def no_copies(monkeypatch):
+    """Top lists are sought in small blocks, and copying vectors to tiles fails the test."""
+    monkeypatch.setattr(recommend, "for_users", partial(recommend.for_users, block_size=150))
+    monkeypatch.setattr(tiles, "best_matches", lambda *_: pytest.fail("Vectors were copied"))
+
+
+def test_lists_from_many_blocks_are_packed_in_order(spark, sample_dir, no_copies):
+    job = publishing.recommendation_lists
+    assert assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir) > 150
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_skipping_strips_never_loses_a_winner(seed):
     """Users lean one way, both ways or nowhere; whole numbers make ties common."""
