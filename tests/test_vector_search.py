@@ -219,6 +219,11 @@ def test_lists_from_many_blocks_are_packed_in_order(spark, sample_dir, no_copies
     assert assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir) > 150
 
 
+def test_lists_from_many_blocks_are_published_over_older_ones(spark, sample_dir, no_copies):
+    job = publishing.publish_recommendations
+    assert assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir) > 150
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_skipping_strips_never_loses_a_winner(seed):
     """Users lean one way, both ways or nowhere; whole numbers make ties common."""
