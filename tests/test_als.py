@@ -148,6 +148,17 @@ def test_a_step_writes_each_vector_once_and_frees_the_disk(spark, planted, tmp_p
     assert len(set(folder.iterdir()) - tables) == 1
 
 
+def test_indexed_blocks_are_not_shuffled_when_vectors_are_shared(spark, planted, capsys):
+    with als.RatingMatrix(frame(spark, SCHEMA, planted), cells_per_block=800) as matrix:
+        for blocks in matrix._blocks.values():
+            blocks.explain()
+            after_indexing, indexing, _ = capsys.readouterr().out.partition("FlatMapGroupsInArrow")
+            assert indexing and "Exchange" not in after_indexing
+            per_task = Counter(task for (task,) in blocks.select(F.spark_partition_id()).collect())
+            assert len(per_task) == matrix._task_count < matrix._block_count
+            assert max(per_task.values()) <= als._BLOCKS_PER_PASS
+
+
 def test_vectors_are_routed_if_only_spark_can_read_the_folder(spark, planted, monkeypatch):
     assert not least_squares.can_open("viewfs://cluster/scratch/part-0.parquet")
     monkeypatch.setattr(als, "_tasks_can_open", lambda stored: False)
