@@ -159,6 +159,14 @@ def test_indexed_blocks_are_not_shuffled_when_vectors_are_shared(spark, planted,
             assert max(per_task.values()) <= als._BLOCKS_PER_PASS
 
 
+def test_starting_vectors_are_shared_without_a_shuffle(spark, planted, monkeypatch, capsys):
+    with als.RatingMatrix(frame(spark, SCHEMA, planted), cells_per_block=800) as matrix:
+        monkeypatch.setattr(als, "ScratchTable", lambda messages: messages.explain())
+        matrix._start_shared(als.USER, matrix._starting_users(3, 0, None), 3)
+    after_drawing, drawing, _ = capsys.readouterr().out.partition("HashAggregate")
+    assert drawing and "Exchange" not in after_drawing
+
+
 def test_vectors_are_routed_if_only_spark_can_read_the_folder(spark, planted, monkeypatch):
     assert not least_squares.can_open("viewfs://cluster/scratch/part-0.parquet")
     monkeypatch.setattr(als, "_tasks_can_open", lambda stored: False)
