@@ -280,6 +280,17 @@ def test_nearest_neighbours_in_tiers_or_one_tile(spark, block_size):
     assert_rows(found, expected)
 
 
+def test_nearest_among_many_equal_movies_needs_no_copies(spark, no_copies):
+    """Ties go to the lower id, so most movies are not even among their own best matches."""
+    vectors = table(spark, "movie_factors", [[2, 0]] * 20 + [[0, 1], [0, 0]])
+    expected = [
+        (movie, rank, film, 1.0)
+        for movie in range(20)
+        for rank, film in zip((1, 2, 3), (film for film in range(20) if film != movie))
+    ]
+    assert_rows(similarity.nearest(vectors, 3, block_size=8), expected)
+
+
 def assert_most_pairs(found, expected):
     found, cosines = rows_of(found), {(a, b): cosine for a, b, cosine in expected}
     pairs = {(a, b) for a, b, _ in found}
