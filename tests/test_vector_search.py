@@ -3,6 +3,7 @@
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,15 @@ def crowd(count, rank, seed):
     return vectors
 
 
+def test_a_stored_pair_takes_fewer_bytes_than_its_cosine(spark, store):
+    vectors = np.random.default_rng(0).normal(1.5, 1, (500, 25))
+    stored = store.replace("pairs", similarity.all_pairs(table(spark, "movie_factors", vectors)))
+    expected = true_pairs(vectors)
+    assert_rows(stored, expected)
+    size = sum(file.stat().st_size for file in Path(store.root).rglob("*.parquet"))
+    assert size < 6.5 * len(expected)
+
+
 def test_the_threshold_is_strict_and_scale_does_not_matter(spark):
     vectors = [[1, 0], [3, 4], [4e200, 3e200], [0, 0], [-1e-200, 0]]
     expected = [(0, 2, 0.8), (2, 0, 0.8), (1, 2, 0.96), (2, 1, 0.96)]
