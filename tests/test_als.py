@@ -159,6 +159,37 @@ def test_indexed_blocks_are_not_shuffled_when_vectors_are_shared(spark, planted,
             assert max(per_task.values()) <= als._BLOCKS_PER_PASS
 
 
+def test_laying_out_ratings_takes_few_bytes_for_each(spark, monkeypatch):
+    triples = spark.range(200_000).selectExpr(
+        "pmod(xxhash64(id, 1), 4000) as user_id",
+        "pmod(xxhash64(id, 2), 2000) + 4294967000 as movie_id",
+        "pmod(xxhash64(id, 3), 10) / 2d as rating",
+    )
+    by_block, shuffled = als.RatingMatrix._by_block, []
+
+    def weighing(matrix, rows):
+        shuffled.append(rows.toArrow().nbytes)
+        return by_block(matrix, rows)
+
+    monkeypatch.setattr(als.RatingMatrix, "_by_block", weighing)
+    with als.RatingMatrix(triples, cells_per_block=50_000) as matrix:
+        cached = [blocks.toArrow().nbytes for blocks in matrix._blocks.values()]
+    assert len(shuffled) == 2 and max(shuffled + cached) < 7 * 200_000
+
+
+def test_extreme_ids_many_repeats_and_odd_ratings_lose_no_digit(spark):
+    numbers, ids = np.random.default_rng(6), [-(2**63), -1, 0, 2**53 + 1, 2**63 - 1, *range(1, 36)]
+    triples = [(user, movie, numbers.uniform(-1, 10)) for user in ids for movie in ids]
+    triples += [(-1, 0, 3.7)] * 200 + [(0, -1, 0.0)] * 300
+    start = {user: numbers.normal(size=3) for user in ids}
+    given = frame(spark, "user_factors", [(user, x.tolist()) for user, x in start.items()])
+    fit = als.train(frame(spark, SCHEMA, triples), 3, iterations=2, start=given)
+    users, movies, progress = alternate(triples, start, 2)
+    assert_vectors(fit.model.users, users)
+    assert_vectors(fit.model.movies, movies)
+    assert_rows(fit.progress, progress)
+
+
 def test_starting_vectors_are_shared_without_a_shuffle(spark, planted, monkeypatch, capsys):
     with als.RatingMatrix(frame(spark, SCHEMA, planted), cells_per_block=800) as matrix:
         monkeypatch.setattr(als, "ScratchTable", lambda messages: messages.explain())
