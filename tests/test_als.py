@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from reelwise.plans.shared_sql import VALID_EVENTS, VECTORS
 from reelwise.plans.training_sql import SPLIT_TRIPLES, TRIPLES
 from reelwise.sources import scratch
 from reelwise.sources.scratch import materialize
-from tests.support import assert_rows, frame, rows_of, run_sql, vectors_of
+from tests.support import assert_rows, frame, rows_of, run_sql, vectors_of, write_tables
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double"
 USER, MOVIE = 0, 1
@@ -361,6 +362,15 @@ def test_tuning_marks_the_lowest_test_error(spark, sample_dir):
     assert all(t.train_rmse < t.test_rmse < 0.8 * t.baseline_rmse for t in trials)
 
 
+def test_tuning_keeps_no_vectors_of_scored_candidates(spark, planted, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", {"ratings": [(*triple, 0) for triple in planted]})
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    (trial,) = training.tune_als(spark, data_dir, ranks=(2,), penalties=(PENALTY,)).collect()
+    assert trial.test_rmse < trial.baseline_rmse / 2
+    left = [pq.read_schema(file).names for file in (tmp_path / "shared").rglob("*.parquet")]
+    assert left and not any("numbers" in columns for columns in left)
+
+
 def test_a_saved_model_predicts_later_events(spark, sample_dir):
     rows = training.predict_events_saved_model(spark, sample_dir).collect()
     users, movies, ratings = zip(*history(sample_dir))
