@@ -178,6 +178,19 @@ def test_laying_out_ratings_takes_few_bytes_for_each(spark, monkeypatch):
     assert len(shuffled) == 2 and max(shuffled + cached) < 7 * 200_000
 
 
+def test_a_hot_user_costs_no_second_count_or_copy_of_the_ratings(spark, planted, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(als, "materialize", recording)
+    with als.RatingMatrix(frame(spark, SCHEMA, planted), cells_per_block=800) as matrix:
+        assert [table.count() for table in stored] == [len({row[:2] for row in planted}), 4]
+        assert matrix.hot_ids is stored[1]
+
+
 def test_extreme_ids_many_repeats_and_odd_ratings_lose_no_digit(spark):
     numbers, ids = np.random.default_rng(6), [-(2**63), -1, 0, 2**53 + 1, 2**63 - 1, *range(1, 36)]
     triples = [(user, movie, numbers.uniform(-1, 10)) for user in ids for movie in ids]
