@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelwise.operators import online, skew
 from reelwise.operators.ratings import newest, seen
 from reelwise.plans import scoring
+from reelwise.plans.scoring_sql import RANKINGS_BY_HISTORY
 from reelwise.plans.statements import STATEMENTS
 from reelwise.sources.scratch import materialize
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, setting, write_tables
@@ -117,6 +118,40 @@ def test_no_event_is_shuffled_with_a_list(spark, nothing_is_small, monkeypatch,
     assert_rows(found, expected)
 
 
+def test_dense_lists_are_scored_without_storing_or_shuffling_evidence(
+    spark, tmp_path, nothing_is_small, monkeypatch, capsys
+):
+    """Most movies are neighbours, though not both ways alike. User 0 has a third of the events."""
+    cosines = np.random.default_rng(0).uniform(0.55, 1, (60, 60)).round(2)
+    pairs = [(m, f) for m, f in np.argwhere(cosines > 0.6).tolist() if m != f]
+    tables = {
+        "movie_neighbours": [(*pair, cosines[pair]) for pair in pairs],
+        "ratings": [(n // 8, n * 7 % 62, 1.0 + n % 5, n) for n in range(400)],
+        "rating_events": [(n, n % 53 if n % 3 else 0, n % 61, 4.0, "", 0) for n in range(200)],
+    }
+    data_dir, stored = write_tables(tmp_path, tables), []
+
+    def watched(rows):
+        rows.explain("formatted")
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(online, "materialize", watched)
+    evidence = scoring._evidence_from_history(spark, data_dir, online.EVENT)
+    ranked = assert_matches_sql(online.rankings(evidence), RANKINGS_BY_HISTORY, data_dir)
+    assert max(rows.count() for rows in stored) == ranked < evidence.count() / 3
+    shuffles = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in node]
+    assert shuffles and not any("event_id" in s and "film_id" in s for s in shuffles)
+    for job in (scoring.candidate_evidence, scoring.candidate_scores):
+        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+
+
+def test_long_lists_that_seldom_overlap_do_not_multiply_the_events(spark, nothing_is_small):
+    table = spark.range(5_000).selectExpr("id % 50 movie_id", "id film_id", "0.9d similarity")
+    rated = spark.range(2_000).selectExpr("id % 50 movie_id", "id % 49 recent_movie_id")
+    assert online._film_block_count(rated, materialize(online.neighbour_lists(table))) is None
+
+
 def test_longer_lists_are_dealt_to_more_tiles(spark, nothing_is_small, monkeypatch):
     monkeypatch.setattr(skew, "_LOOKUP_VALUES_PER_TILE", 1_000, raising=False)
     films = spark.range(100).select("id", F.sequence(F.lit(1), F.lit(200)).alias("films"))
