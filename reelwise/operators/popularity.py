trending_movies_stream: fan hours out after the shuffle

Symptom: The job shuffled about twenty times the bytes that it read.
Evidence: Each hourly count was copied to its 24 windows before the shuffle that sums them. On 200,000 events (3.4 MB) that shuffle was 57 of 67 MB.
Fix: Shuffle the hourly counts by movie, then fan out, sum and cut to the top ten in the same task. The number of tasks follows the fanned-out rows.
Effect: at 1 GB of input CPU 856 -> 769 s, shuffle 0.71 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 2822 -> 1595 s, shuffle 3.98 -> 0.87 GB, spill 2.04 -> 0.00 GB, read 0.45 -> 0.58 GB, longest task 66 -> 7 s, peak JVM execution memory of a task 889 -> 168 MB; with hot keys, at 1 GB of input CPU 753 -> 745 s, shuffle 0.63 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -10,6 +10,8 @@ from reelwise.defaults import CHART_LENGTH, DAY, HOUR
 from reelwise.functions.calendar import year_month
 from reelwise.functions.numbers import finite
 from reelwise.operators.ranking import top_k
+from reelwise.operators.skew import reusable
+from reelwise.session import tasks_for
 
 
 def most_rated_first() -> list[Column]:
@@ -75,17 +77,21 @@ def monthly_charts(ratings: DataFrame, movies: DataFrame, k: int = CHART_LENGTH)
 def trending_charts(hourly: DataFrame, changed: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     """The ``k`` most-rated movies of every day-long window that holds a ``changed`` hour_start.
 
-    ``hourly`` is (hour_start, movie_id, rating_count). Only the hours inside those windows fan out
-    and are shuffled. Times have at most ten digits, so there are under three million hours, and
-    any set of them can be broadcast.
+    ``hourly`` is (hour_start, movie_id, rating_count). The hours inside those windows are shuffled
+    by movie, and only then fan out to their windows, which are summed and cut to ``k`` in place.
+    Times have at most ten digits, so there are under three million hours. Any set of them can be
+    broadcast, and even a hot movie has just one row for each.
     """
     hour, end, step = F.col("hour_start"), F.col("window_end"), F.lit(HOUR)
     windows_of_hour = F.explode(F.sequence(hour + HOUR, hour + DAY, step)).alias("window_end")
     hours_of_window = F.explode(F.sequence(end - DAY, end - HOUR, step)).alias("hour_start")
     windows = changed.select(hour).distinct().select(windows_of_hour).distinct()
     hours = windows.select(hours_of_window).distinct()
+    in_windows = reusable(hourly.join(F.broadcast(hours), "hour_start", "left_semi"))
+    # Spark would size the tasks by the shuffled rows, not by the many that they fan out into.
+    tasks = tasks_for(hourly.sparkSession, in_windows.count() * (DAY // HOUR))
     totals = (
-        hourly.join(F.broadcast(hours), "hour_start", "left_semi")
+        in_windows.repartition(tasks, "movie_id")
         .select(windows_of_hour, "movie_id", "rating_count")
         .join(F.broadcast(windows), "window_end", "left_semi")
         .groupBy("window_end", "movie_id")
