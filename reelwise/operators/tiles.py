recommend_unseen: shuffle only the ratings that can change a list

Symptom: The job shuffled nearly twice the bytes that it read.
Evidence: Every user's whole history was shuffled twice on its way to the search tiles, 53 of 92 MB on 51 MB of input, although most of it concerns movies that are in nobody's top list.
Fix: Draw lists twice as long without the history, then strike out seen movies using only ratings of listed movies. Users who lose over half of their list are searched again the old way, so lists stay exact; that takes a second scan of ratings.
Effect: at 1 GB of input CPU 762 -> 793 s, shuffle 1.42 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.05 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 157 -> 172 MB; at 6 GB of input CPU 8531 -> 7892 s, shuffle 32.99 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 16.65 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 680 -> 732 s, shuffle 1.27 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 1.03 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 157 -> 172 MB.

@@ -13,13 +13,14 @@ from collections.abc import Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import top_k
-from reelwise.operators.skew import prune
+from reelwise.operators.skew import prune, reusable
 from reelwise.operators.tile_products import best_in_tile, linked_in_tile, similar_in_tile
 from reelwise.session import parallelism
+from reelwise.sources.scratch import materialize
 
 BLOCK_SIZE = 20_000
 
@@ -27,6 +28,9 @@ BLOCK_SIZE = 20_000
 # Larger blocks mean fewer copies.
 SEARCH_BLOCK_SIZE = 75_000
 
+# Lists are drawn so many times as long as asked for, before banned items are struck from them.
+_OVERDRAW = 2
+
 _MIN_BLOCK_SIZE = 200
 _LINKS_PER_BLOCK = 5_000_000
 _TILES_PER_TASK = 8
@@ -127,24 +131,7 @@ def best_matches(
     an array per query and block of items. If queries have a ``floor``, items that score below it
     may be left out.
     """
-    blocks, other_blocks = F.col("blocks"), F.col("other_blocks")
-    queries = queries.withColumn("other", _each_block(other_blocks))
-    queries = queries.withColumn("banned", F.array().cast("array<bigint>"))
-    if banned is not None:
-        item_block = block_of("item_id", other_blocks).alias("other")
-        per_tile = banned.groupBy("group", "blocks", "other_blocks", "id", item_block)
-        bans = per_tile.agg(F.collect_set("item_id").alias("banned"), F.array().alias("features"))
-        queries = queries.unionByName(bans, allowMissingColumns=True)
-    queries = queries.withColumn("tile", block_of("id", blocks) * other_blocks + F.col("other"))
-    items = items.withColumn("other", _each_block(other_blocks))
-    items = items.withColumn("tile", F.col("other") * blocks + block_of("id", blocks))
-    query_tiles, item_tiles = (
-        _by_tile(rows.drop("blocks", "other_blocks", "other"), tiles) for rows in (queries, items)
-    )
-    winners = query_tiles.cogroup(item_tiles).applyInArrow(
-        lambda query_rows, item_rows: best_in_tile(query_rows, item_rows, k), _MATCH_SCHEMA
-    )
-    return ranked(winners, k)
+    return ranked(_best_in_tiles(queries, items, k, tiles, banned), k)
 
 
 def ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -163,37 +150,122 @@ def best_of_all(
 ) -> DataFrame:
     """``best_matches`` between two plain (id, features) tables, whose row ``counts`` are known.
 
-    ``banned`` is (id, item_id). Bans have to be dealt to single tiles, and the vectors with them.
-    Without bans, each vector of a large catalogue is shuffled once however many tiles need it.
+    Each vector of a large catalogue is shuffled once however many tiles need it.
+
+    ``banned`` is (id, item_id). Most bans are on items that would not have won anyway. So the tiles
+    draw longer lists without them, and only bans on items in some list are shuffled, to be struck
+    out. Queries that lose too many items are searched again, with their bans dealt to the tiles.
     """
     query_count, item_count = counts
     item_blocks = block_count(item_count, block_size)
     wanted = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / item_blocks)
     query_blocks = block_count(query_count, block_size, wanted)
-    if banned is None and item_blocks > 1:
-        return ranked(_best_in_product(queries, query_blocks, items, item_blocks, k), k)
-    if banned is not None:
-        item_ids = items.select(F.col("id").alias("item_id"))
-        banned = prune(banned, item_ids, "item_id").select(
-            F.lit(0).alias("group"),
-            F.lit(query_blocks).alias("blocks"),
-            F.lit(item_blocks).alias("other_blocks"),
-            F.col("id").cast("bigint"),
-            F.col("item_id").cast("bigint"),
-        )
+    sides = queries, query_blocks, items, item_blocks
+    if banned is None:
+        if item_blocks > 1:
+            return ranked(_best_in_product(*sides, k), k)
+        return best_matches(*_facing(*sides), k, query_blocks)
+
+    length = _OVERDRAW * k
+    if item_blocks > 1:
+        winners = _best_in_product(*sides, length)
+    else:
+        winners = _best_in_tiles(*_facing(*sides), length, query_blocks)
+    lists = materialize(_struck_out(materialize(winners), banned, length, k))
+    full = lists.where("is_full").drop("is_full")
+    short = reusable(lists.where(~F.col("is_full")).select("id").distinct())
+    # As many blocks as before, so that the queries with the most bans do not crowd a few tiles.
+    blocks = block_count(short.count(), block_size, query_blocks)
+    retried = materialize(prune(queries, short, "id").join(short, "id", "left_semi"))
+    bans = prune(banned, short, "id")
+    return full.unionByName(_best_with_bans(retried, blocks, items, item_blocks, k, bans))
+
+
+def block_of(id_column: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(id_column), blocks)
+
+
+def _facing(
+    queries: DataFrame, query_blocks: int, items: DataFrame, item_blocks: int
+) -> tuple[DataFrame, DataFrame]:
+    """Plain queries and items in the shape that ``best_matches`` takes."""
     queries = as_one_group(queries, query_blocks, copies=item_blocks)
     items = as_one_group(items, item_blocks, copies=query_blocks)
-    return best_matches(
+    return (
         queries.withColumn("other_blocks", F.lit(item_blocks)),
         items.withColumn("other_blocks", F.lit(query_blocks)),
-        k,
-        query_blocks * item_blocks,
-        banned,
     )
 
 
-def block_of(id_column: str, blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(id_column), blocks)
+def _struck_out(winners: DataFrame, banned: DataFrame, length: int, k: int) -> DataFrame:
+    """The first ``k`` of each query's ``length`` best winners that are not banned, ranked anew.
+
+    A list ``is_full`` if it lost so few that no item beyond ``length`` can belong in it. The rows
+    of other lists serve only to name their query.
+    """
+    winning_items = reusable(winners.select("item_id").distinct())
+    bans = (
+        prune(banned, winning_items, "item_id")
+        .groupBy(F.col("id").cast("bigint").alias("id"))
+        .agg(F.collect_set("item_id").alias("banned"))
+    )
+    rank, is_banned = F.col("rank"), F.array_contains("banned", F.col("item_id"))
+    struck_above = F.size(F.filter("struck_ranks", lambda struck: struck < rank))
+    is_full = F.size("struck_ranks") <= length - k
+    return (
+        ranked(winners, length)
+        .join(bans, "id", "left")
+        .select("id", "rank", "item_id", "score", F.when(is_banned, rank).alias("struck_rank"))
+        .withColumn("struck_ranks", F.collect_list("struck_rank").over(Window.partitionBy("id")))
+        .where(F.isnull("struck_rank") | ~is_full)
+        .withColumn("rank", rank - struck_above)
+        .where(rank <= k)
+        .select("id", "rank", "item_id", "score", is_full.alias("is_full"))
+    )
+
+
+def _best_with_bans(
+    queries: DataFrame,
+    query_blocks: int,
+    items: DataFrame,
+    item_blocks: int,
+    k: int,
+    banned: DataFrame,
+) -> DataFrame:
+    """The ranked lists from tiles that get the bans too, and so a copy of each vector they need."""
+    item_ids = items.select(F.col("id").alias("item_id"))
+    banned = prune(banned, item_ids, "item_id").select(
+        F.lit(0).alias("group"),
+        F.lit(query_blocks).alias("blocks"),
+        F.lit(item_blocks).alias("other_blocks"),
+        F.col("id").cast("bigint"),
+        F.col("item_id").cast("bigint"),
+    )
+    sides = _facing(queries, query_blocks, items, item_blocks)
+    return best_matches(*sides, k, query_blocks * item_blocks, banned)
+
+
+def _best_in_tiles(
+    queries: DataFrame, items: DataFrame, k: int, tiles: int, banned: DataFrame | None = None
+) -> DataFrame:
+    """The winners of every tile of ``best_matches``."""
+    blocks, other_blocks = F.col("blocks"), F.col("other_blocks")
+    queries = queries.withColumn("other", _each_block(other_blocks))
+    queries = queries.withColumn("banned", F.array().cast("array<bigint>"))
+    if banned is not None:
+        item_block = block_of("item_id", other_blocks).alias("other")
+        per_tile = banned.groupBy("group", "blocks", "other_blocks", "id", item_block)
+        bans = per_tile.agg(F.collect_set("item_id").alias("banned"), F.array().alias("features"))
+        queries = queries.unionByName(bans, allowMissingColumns=True)
+    queries = queries.withColumn("tile", block_of("id", blocks) * other_blocks + F.col("other"))
+    items = items.withColumn("other", _each_block(other_blocks))
+    items = items.withColumn("tile", F.col("other") * blocks + block_of("id", blocks))
+    query_tiles, item_tiles = (
+        _by_tile(rows.drop("blocks", "other_blocks", "other"), tiles) for rows in (queries, items)
+    )
+    return query_tiles.cogroup(item_tiles).applyInArrow(
+        lambda query_rows, item_rows: best_in_tile(query_rows, item_rows, k), _MATCH_SCHEMA
+    )
 
 
 def _best_in_product(

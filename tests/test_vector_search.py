@@ -176,6 +176,36 @@ def test_seen_movies_reach_their_tiles_without_a_shuffled_join(spark, nothing_is
     assert_rows(found, true_lists(users, movies, 5, seen))
 
 
+@pytest.mark.parametrize("block_size", [60, 20_000])
+def test_tiles_get_seen_movies_only_of_users_who_saw_most_of_their_best(
+    spark, nothing_is_small, monkeypatch, block_size
+):
+    """Each user has seen their worst twenty movies, and user n also their best n."""
+    users, movies = crowd(9, 4, seed=23), crowd(100, 4, seed=24)
+    ranking = true_lists(users, movies, 100)
+    seen = [(user, movie) for user, rank, movie, _ in ranking if rank <= user or rank > 80]
+    search, dealt = tiles.best_matches, set()
+
+    def recording(*arguments):
+        dealt.update(row.id for row in arguments[-1].collect())
+        return search(*arguments)
+
+    monkeypatch.setattr(tiles, "best_matches", recording)
+    odd = [(None, seen[0][1]), (1, None), (None, None), (999, 5)]
+    ratings = frame(spark, "user_id int, movie_id int", [*seen, *seen, *odd])
+    found = recommend.for_users(model_of(spark, users, movies), 5, ratings, block_size)
+    assert_rows(found, true_lists(users, movies, 5, seen))
+    assert dealt == {6, 7, 8}
+
+
+@pytest.mark.parametrize("seen", [[], [(user, n) for user in range(8) for n in range(user)]])
+def test_unseen_lists_from_a_catalogue_that_runs_out(spark, seen):
+    users, movies = crowd(8, 4, seed=25), crowd(7, 4, seed=26)
+    ratings = frame(spark, "user_id bigint, movie_id bigint", seen)
+    found = recommend.for_users(model_of(spark, users, movies), 5, ratings)
+    assert_rows(found, true_lists(users, movies, 5, seen))
+
+
 def test_users_who_lean_one_way_retire_early_with_exact_lists(spark, monkeypatch):
     """One user points the other way, one nowhere, and one has seen all the leading movies."""
     numbers = np.random.default_rng(9)
